@@ -34,7 +34,7 @@ SYMBOL = r"[^A-Za-z0-9 ]"
 REPEAT_GATE = r"([a-z])\1([a-z])\2|([a-z])\3\3"
 # A run of one repeated letter.
 LETTER_RUN = r"([a-z])\1+"
-ONLY_LOWER = r"^[a-z]+$"
+ONLY_LOWER = r"^[a-z]+\z"
 SUPPLEMENTARY = r"[^\x{10000}-\x{10FFFF}]"
 
 
@@ -87,7 +87,7 @@ def replace_symbols(c: Column | str) -> Column:
 
 def collapse_spaces(c: Column | str) -> Column:
     """Collapse runs of U+0020 to one and drop trailing ones; a leading run keeps one space."""
-    return F.regexp_replace(F.regexp_replace(_col(c), " +", " "), " $", "")
+    return F.regexp_replace(F.regexp_replace(_col(c), " +", " "), " \\z", "")
 
 
 def utf16_length(c: Column) -> Column:
