@@ -77,8 +77,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table's folder of Parquet files as a stream with its declared schema."""
+    """Read one table as a stream with its declared schema.
+
+    The table may be one Parquet file or a folder of them; files added later
+    are picked up by the next micro-batch.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    # A one-letter character class makes the path a glob that matches exactly
+    # this table, which lets the file source take a single file as well as a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
