@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.edits import change_ratio, with_edit_distance
+from feedlens.session import work_root
 
 KEYS = ["site_url", "url"]
 DEFAULT_TTL_MS = 30 * 60 * 1000
@@ -44,6 +45,8 @@ def _successors(snaps: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize a doubling step in the shared checkpoint folder, cutting its growing lineage."""
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

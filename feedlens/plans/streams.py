@@ -18,7 +18,9 @@ from feedlens.ml import sentiment as ml
 from feedlens.operators import report as rp
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
+from feedlens.plans.pages import site_settings
 from feedlens.streaming import feeds as fs
+from feedlens.streaming import pages as ps
 
 SCORED_SCHEMA = (
     "poll_id long, position int, feed_url string, polled_ms long, text string, prediction double, "
@@ -191,3 +193,17 @@ def feed_stream_resume(spark: SparkSession, data_dir: str, restart: int | None =
     return b.join(a, ["poll_id", "position"], "left_anti").dropDuplicates(["poll_id", "position"]).select(
         "poll_id", "position", "feed_url", F.lit("fresh_state").alias("restart_kind")
     )
+
+
+WATCH_SCHEMA = (
+    "snap_id long, crawl_id long, site_url string, url string, polled_ms long, html string, reason string, batch long"
+)
+
+
+def watch_sites_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch configured sites through the stored crawls, emitting new, expired and changed pages."""
+    settings = site_settings(read_table(spark, data_dir, "watched_sites"))
+    work = new_work_dir(spark, "watch_sites_stream")
+    source = read_stream(spark, data_dir, "page_snapshots")
+    _stop_when_done(ps.run_watch_stream(spark, source, settings, f"{work}/checkpoint", f"{work}/emitted"))
+    return _read_partitions(spark, f"{work}/emitted", WATCH_SCHEMA, ps.EMITTED_COLUMNS)

@@ -112,3 +112,33 @@ def test_report_blocks_and_lines(spark, small_dir):
     for b in blocks:
         per.setdefault(b.batch_start_ms, []).append(b)
     assert sum(len(v) - 5 for v in per.values()) == len(scored)
+
+
+def test_watch_stream_equals_batch(spark, mid_dir):
+    from feedlens.plans import pages as page_plans
+
+    got = rows_of(streams.watch_sites_stream(spark, mid_dir))
+    want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
+    assert len(got) == len(want) and same_rows(got, want)
+
+
+def test_watch_stream_in_two_parts_equals_batch(spark, mid_dir):
+    from feedlens.plans import pages as page_plans
+    from feedlens.streaming import pages as ps
+
+    snaps = read_table(spark, mid_dir, "page_snapshots")
+    crawl_start = snaps.groupBy("crawl_id").agg(F.min("polled_ms").alias("start"))
+    cut = crawl_start.agg(F.percentile_approx("start", 0.5)).first()[0]
+    tagged = snaps.join(crawl_start, "crawl_id").select(*snaps.columns, "start")
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/in/page_snapshots.parquet"
+    settings = page_plans.site_settings(read_table(spark, mid_dir, "watched_sites"))
+    tagged.filter(F.col("start") <= cut).drop("start").write.parquet(table)
+    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings,
+                        f"{work}/ck", f"{work}/out").awaitTermination()
+    tagged.filter(F.col("start") > cut).drop("start").write.mode("append").parquet(table)
+    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings,
+                        f"{work}/ck", f"{work}/out").awaitTermination()
+    got = rows_of(spark.read.parquet(f"{work}/out").select(*ps.EMITTED_COLUMNS))
+    want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
+    assert len(got) == len(want) and same_rows(got, want)
