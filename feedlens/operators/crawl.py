@@ -63,4 +63,4 @@ def one_hop(snapshots: DataFrame, links: DataFrame) -> DataFrame:
     first = both.groupBy("crawl_id", "url").agg(F.min(F.struct("depth", "snap_id")).alias("k"))
     return both.join(
         first.select("crawl_id", "url", F.col("k.snap_id").alias("snap_id")), ["crawl_id", "url", "snap_id"]
-    ).select(*cols, F.col("depth").cast("int").alias("depth"))
+    ).select("crawl_id", "url", "site_url", "snap_id", "polled_ms", F.col("depth").cast("int").alias("depth"), "html")
