@@ -112,22 +112,18 @@ def changes(assigned: DataFrame) -> DataFrame:
     """Emitted snapshots: baselines ('new' or 'expired') and those changed beyond their threshold.
 
     ``assigned`` comes from ``periods`` and carries a ``threshold`` column.
-    A ratio is strictly above the threshold exactly when the distance is above
-    ``floor(threshold * total length)``, so the bounded distance decides and
-    the exact distance is computed for changed snapshots only.
+    A snapshot whose text equals its baseline's has ratio 0 (or none, when
+    both are empty) and is never a change, so only differing texts reach the
+    edit-distance stage.
     """
     bases = assigned.filter("is_baseline").select(
         *assigned.columns, F.lit(None).cast("double").alias("ratio"),
         F.when(F.col("is_first"), "new").otherwise("expired").alias("reason"),
     )
-    compared = assigned.filter(~F.col("is_baseline"))
-    total = F.char_length("baseline_text") + F.char_length("text")
-    bound = F.floor(F.col("threshold") * total)
-    compared = with_edit_distance(compared, "baseline_text", "text", "bounded", bound)
-    changed = compared.filter((total > 0) & (F.col("bounded") == -1)).drop("bounded")
-    changed = with_edit_distance(changed, "baseline_text", "text", "distance")
-    changed = changed.select(
-        *assigned.columns, change_ratio(F.col("distance"), F.col("baseline_text"), F.col("text")).alias("ratio"),
-        F.lit("changed").alias("reason"),
+    compared = assigned.filter(~F.col("is_baseline") & ~F.col("text").eqNullSafe(F.col("baseline_text")))
+    compared = with_edit_distance(compared, "baseline_text", "text", "distance")
+    ratio = change_ratio(F.col("distance"), F.col("baseline_text"), F.col("text"))
+    changed = compared.withColumn("ratio", ratio).filter(F.col("ratio") > F.col("threshold")).select(
+        *assigned.columns, "ratio", F.lit("changed").alias("reason"),
     )
     return bases.unionByName(changed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,8 +90,15 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with html and their body text.
+
+    Parsing is the costly Python step and the change rule reads its input
+    several times, so the parsed rows are kept (spilling to disk) rather than
+    parsed again for every branch of the plan.
+    """
     snaps, read = _read(spark, data_dir)
-    return snaps.filter(F.col("html").isNotNull()).join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
+    texts = snaps.filter(F.col("html").isNotNull()).join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
+    return texts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def page_change_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +174,7 @@ def watched_changes(snaps: DataFrame, sites: DataFrame) -> DataFrame:
     # The site table is configuration, one row per watched site.
     cand = cand.join(F.broadcast(site_settings(sites)), "site_url")
     cand = cand.filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
-    texts = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
+    texts = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").persist(StorageLevel.MEMORY_AND_DISK)
     a = bl.periods(texts.select("snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "text", "ttl_ms", "threshold"))
     return bl.changes(a).select("snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "reason")
 
