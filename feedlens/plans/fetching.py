@@ -96,7 +96,7 @@ def crawl_sites(spark: SparkSession, sites: DataFrame, out: str, transport=None)
         "http_status", F.when(F.col("error").isNull(), F.col("body")).alias("html"), "error",
     ).withColumn("snap_id", F.abs(F.xxhash64("crawl_id", "url", "polled_ms")))
     links = cr.root_links(roots, pg.read_pages(roots))
-    deep = F.broadcast(settings.filter(F.col("max_depth") >= 1).select("site_url"))
+    deep = settings.filter(F.col("max_depth") >= 1).select("site_url")
     targets = cr.followed_targets(links).join(deep, "site_url")
     headers = sites.select("site_url", F.col("request_headers").alias("headers"))
     kids_req = targets.join(headers, "site_url").select(

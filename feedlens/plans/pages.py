@@ -171,8 +171,9 @@ def watched_changes(snaps: DataFrame, sites: DataFrame) -> DataFrame:
     read = pg.read_pages(snaps)
     links = cr.root_links(snaps, read)
     cand = cr.one_hop(snaps, links)
-    # The site table is configuration, one row per watched site.
-    cand = cand.join(F.broadcast(site_settings(sites)), "site_url")
+    # The site table grows with the number of watched sites; the join is left to
+    # adaptive execution, which broadcasts it only when its measured size is small.
+    cand = cand.join(site_settings(sites), "site_url")
     cand = cand.filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
     texts = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").persist(StorageLevel.MEMORY_AND_DISK)
     a = bl.periods(texts.select("snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "text", "ttl_ms", "threshold"))

@@ -49,7 +49,7 @@ def emitted_in_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame,
     """Judge one batch of snapshots; write the new page state and return the emitted pages."""
     read = pg.read_pages(snaps).persist()
     links = cr.root_links(snaps, read)
-    cand = cr.one_hop(snaps, links).join(F.broadcast(settings), "site_url")
+    cand = cr.one_hop(snaps, links).join(settings, "site_url")
     cand = cand.filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
     rows = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").select(
         "snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "text", "ttl_ms", "threshold",
