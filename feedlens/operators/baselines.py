@@ -9,8 +9,9 @@ baseline stays (a hit never extends it).
 The baselines form a chain: each baseline's successor is the first snapshot
 later than its expiry. The chain is found without gathering a page's
 snapshots in one place: each snapshot first gets its would-be successor
-(a running value over a time-sorted scan), then the chain from the first
-snapshot is followed by pointer doubling, a logarithmic number of joins.
+(a two-level scan over time buckets, ``feedlens.operators.sequence``), then
+the chain from the first snapshot is followed by pointer doubling, a
+logarithmic number of joins.
 Every snapshot then finds its period by an equi-join on time buckets as wide
 as the TTL, so a busy page is spread over many buckets.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.edits import change_ratio, with_edit_distance
+from feedlens.operators.sequence import first_after
 from feedlens.session import work_root
 
 KEYS = ["site_url", "url"]
@@ -30,18 +32,9 @@ DEFAULT_THRESHOLD = 0.10
 
 def _successors(snaps: DataFrame) -> DataFrame:
     """``(src, nxt)``: for each snapshot the first one strictly later than its expiry."""
-    points = snaps.select(*KEYS, F.col("polled_ms").alias("t"), F.lit(0).alias("kind"),
-                          F.col("snap_id").alias("sid"), F.lit(None).cast("long").alias("src"))
-    probes = snaps.select(*KEYS, (F.col("polled_ms") + F.col("ttl_ms")).alias("t"), F.lit(1).alias("kind"),
-                          F.lit(None).cast("long").alias("sid"), F.col("snap_id").alias("src"))
-    # Scanning backwards, the last snapshot seen is the first one after the probe.
-    back = (
-        Window.partitionBy(*KEYS)
-        .orderBy(F.desc("t"), F.desc("kind"), F.desc_nulls_last("sid"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    u = points.unionByName(probes).withColumn("nxt", F.last("sid", ignorenulls=True).over(back))
-    return u.filter(F.col("kind") == 1).select("src", "nxt")
+    points = snaps.select(*KEYS, F.col("polled_ms").alias("t"), F.col("snap_id").alias("sid"))
+    probes = snaps.select(*KEYS, (F.col("polled_ms") + F.col("ttl_ms")).alias("t"), F.col("snap_id").alias("src"))
+    return first_after(points, probes, KEYS)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import baselines as bl
 from feedlens.operators import crawl as cr
 from feedlens.operators.edits import change_ratio, with_edit_distance
+from feedlens.operators.sequence import previous
 from feedlens.sources import pages as pg
 from feedlens.sources.tables import read_table
 
@@ -104,12 +105,16 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_change_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit distance and change ratio of each page's text against its previous fetch."""
     t = _texts(spark, data_dir)
-    w = Window.partitionBy("site_url", "url").orderBy("polled_ms", "snap_id")
-    pairs = t.select(
-        "snap_id", "text", F.lag("snap_id").over(w).alias("prev_snap_id"), F.lag("text").over(w).alias("prev_text")
-    ).filter(F.col("prev_snap_id").isNotNull())
+    rows = t.select("site_url", "url", F.col("polled_ms").alias("t"), F.col("snap_id").alias("sid"))
+    pairs = previous(rows, ["site_url", "url"]).filter(F.col("prev").isNotNull())
+    pairs = pairs.join(t.select(F.col("snap_id").alias("sid"), "text"), "sid").join(
+        t.select(F.col("snap_id").alias("prev"), F.col("text").alias("prev_text")), "prev"
+    )
     d = with_edit_distance(pairs, "prev_text", "text", "distance")
-    return d.select("snap_id", "prev_snap_id", "distance", change_ratio(F.col("distance"), F.col("prev_text"), F.col("text")).alias("ratio"))
+    return d.select(
+        F.col("sid").alias("snap_id"), F.col("prev").alias("prev_snap_id"), "distance",
+        change_ratio(F.col("distance"), F.col("prev_text"), F.col("text")).alias("ratio"),
+    )
 
 
 def _assigned(texts: DataFrame, ttl_ms, threshold) -> DataFrame:
