@@ -35,9 +35,18 @@ def blocks(scored: DataFrame, batch_col: str, time_col: str) -> DataFrame:
     ``scored`` holds feed_url, polled_ms, poll_id, position, prediction, text,
     the batch key ``batch_col`` and the batch time ``time_col`` (epoch ms).
     """
-    order = Window.partitionBy(batch_col).orderBy("feed_url", "polled_ms", "poll_id", "position")
-    body = scored.select(
-        F.col(batch_col).alias("batch"), (F.row_number().over(order) + 2).alias("line_no"),
+    # Line numbers without one batch in one task: rows are counted per poll (one
+    # feed document, a small unit), each poll's offset is a running sum over the
+    # batch's polls (one short row per poll), and rows are numbered within their poll.
+    poll_keys = [batch_col, "feed_url", "polled_ms", "poll_id"]
+    per_poll = scored.groupBy(*poll_keys).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy(batch_col).orderBy("feed_url", "polled_ms", "poll_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_poll.select(*poll_keys, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*poll_keys).orderBy("position")
+    body = scored.withColumn("n_in_poll", F.row_number().over(within)).join(offsets, poll_keys).select(
+        F.col(batch_col).alias("batch"), (F.col("offset") + F.col("n_in_poll") + 2).alias("line_no"),
         report_line(F.col("prediction"), F.col("text")).alias("line"),
     )
     heads = scored.groupBy(F.col(batch_col).alias("batch")).agg(
