@@ -26,8 +26,14 @@ BUCKET_MS = 3_600_000
 
 
 def distinct_entries(items: DataFrame) -> DataFrame:
-    """Rows equal in (poll_id, position) are copies of one entry listing: keep one."""
-    return items.dropDuplicates(["poll_id", "position"])
+    """Rows equal in (poll_id, position) are copies of one entry listing: keep one.
+
+    Rows are placed by ``poll_id`` (one feed document, a small unit, never a hot
+    key). That one shuffle serves the deduplication, the per-poll aggregation of
+    the mark rule and the join of entries with their poll's mark, none of which
+    then moves the entry rows again.
+    """
+    return items.repartition("poll_id").dropDuplicates(["poll_id", "position"])
 
 
 def entry_date(published_ms: Column | str = "published_ms", updated_ms: Column | str = "updated_ms",
@@ -63,8 +69,11 @@ def poll_marks(dated: DataFrame, prior_marks: DataFrame | None = None, bucket_ms
         .orderBy("polled_ms", "poll_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    polls = polls.withColumn("inside_before", F.max("poll_mark_ms").over(inside))
-    buckets = polls.groupBy("feed_url", "bucket").agg(F.max("poll_mark_ms").alias("bucket_mark"))
+    whole = Window.partitionBy("feed_url", "bucket")
+    polls = polls.withColumn("inside_before", F.max("poll_mark_ms").over(inside)).withColumn(
+        "bucket_mark", F.max("poll_mark_ms").over(whole)
+    )
+    buckets = polls.groupBy("feed_url", "bucket").agg(F.max("bucket_mark").alias("bucket_mark"))
     across = Window.partitionBy("feed_url").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("feed_url", "bucket", F.max("bucket_mark").over(across).alias("buckets_before"))
     polls = polls.join(buckets, ["feed_url", "bucket"], "left")
