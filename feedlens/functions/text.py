@@ -117,9 +117,10 @@ def shrink_repeats(c: Column | str) -> Column:
 # A run of characters other than ASCII letters, digits and space. Inside the
 # full cleaning a run may become one space: only the pieces matter there.
 SYMBOL_RUN = r"[^A-Za-z0-9 ]+"
-# After symbols are replaced only ASCII letters, digits and spaces are left; a
-# kept token is a whole space-separated piece of three or more letters.
-LETTER_TOKEN = r"\b[A-Za-z]{3,}\b"
+# After symbols are replaced and the text is lower-cased only a-z, digits and
+# spaces are left; a kept token is a whole space-separated piece of three or
+# more letters.
+LETTER_TOKEN = r"\b[a-z]{3,}\b"
 
 
 def normalize_tokens(c: Column | str, markers: Sequence[str] = LINK_MARKERS) -> Column:
@@ -127,26 +128,15 @@ def normalize_tokens(c: Column | str, markers: Sequence[str] = LINK_MARKERS) ->
 
     Once only ASCII letters, digits and spaces are left, lower-casing changes
     no length, so keeping pieces of three or more characters and then pieces
-    made only of letters is one extraction of whole letter pieces, lower-cased
-    afterwards. The per-token repeat rule runs only on texts where some piece
-    shows a repeat.
+    made only of a-z is one extraction of whole letter pieces. Each kept piece
+    then gets the repeat rule.
     """
-    words = _kept_words(_col(c), markers)
-    return F.when(words == "", F.array().cast("array<string>")).otherwise(_shrunk(F.split(words, " ")))
-
-
-def _kept_words(c: Column, markers: Sequence[str]) -> Column:
-    """The kept pieces, lower-cased and joined by single spaces, before the repeat rule."""
-    stripped = remove_links(remove_mentions(remove_tags(remove_apostrophes(c))), markers)
+    stripped = remove_links(remove_mentions(remove_tags(remove_apostrophes(_col(c)))), markers)
     spaced = F.regexp_replace(stripped, SYMBOL_RUN, " ")
-    return F.lower(F.array_join(F.regexp_extract_all(spaced, F.lit(LETTER_TOKEN), 0), " "))
-
-
-def _shrunk(words: Column) -> Column:
+    words = F.regexp_extract_all(F.lower(spaced), F.lit(LETTER_TOKEN), 0)
     return F.transform(words, lambda t: F.when(t.rlike(REPEAT_GATE), F.regexp_replace(t, LETTER_RUN, "$1")).otherwise(t))
 
 
 def normalize(c: Column | str, markers: Sequence[str] = LINK_MARKERS) -> Column:
     """Full cleaning of post text into lower-case ASCII word tokens joined by single spaces."""
-    words = _kept_words(_col(c), markers)
-    return F.when(words.rlike(REPEAT_GATE), F.array_join(_shrunk(F.split(words, " ")), " ")).otherwise(words)
+    return _join(normalize_tokens(c, markers))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -251,7 +252,9 @@ def term_weights(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def documents_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on shared documents with ``1 - toxic`` standing in for sentiment; tag every document."""
+    # Cleaned once and kept: training and scoring both read every cleaned document.
     docs = read_table(spark, data_dir, "documents").select("doc_id", tx.normalize(F.col("text")).alias("text"))
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("toxic")).cast("double").alias("label"))
     train = docs.join(labels, "doc_id").filter(F.col("text").isNotNull() & F.col("label").isNotNull())
     model = ml.fit(train)
