@@ -3,18 +3,19 @@
 Each micro-batch runs the batch rule of ``feedlens.operators.marks`` with the
 marks left by earlier batches. The per-feed marks and the ids of polls already
 seen live as tables inside the query's checkpoint folder, one partition per
-batch id:
+batch id (see ``feedlens.streaming.state``):
 
-    <checkpoint>/marks/batch=N   (feed_url, mark_ms) for feeds touched by batch N
+    <checkpoint>/marks/batch=N   (feed_url, mark_ms) of every feed seen up to batch N
     <checkpoint>/polls/batch=N   (poll_id) of polls processed by batch N
 
-Batch N reads only partitions below N, and every write of batch N overwrites
-its own partition, so a batch that is replayed after a failure produces the
-same rows again. A restart with the same checkpoint resumes with the marks; a
-new checkpoint starts with no marks. Keeping the state per feed (not per
-entry) lets the judging itself run as ordinary shuffles: entries are reduced
-to one row per poll before the per-feed scan, so a busy feed does not become
-one large task.
+The marks partition is the whole state, one short row per feed, so batch N
+reads only the latest completed marks partition below N. Every write of batch
+N overwrites its own partition, so a batch that is replayed after a failure
+produces the same rows again. A restart with the same checkpoint resumes with
+the marks; a new checkpoint starts with no marks. Keeping the state per feed
+(not per entry) lets the judging itself run as ordinary shuffles: entries are
+reduced to one row per poll before the per-feed scan, so a busy feed does not
+become one large task.
 
 A poll is assumed to arrive whole in one micro-batch (one poll's rows are
 written together); a poll re-delivered in a later batch is ignored.
@@ -27,21 +28,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.operators import marks as mk
+from feedlens.streaming import state as st
 
-MARKS_SCHEMA = "feed_url string, mark_ms long, batch long"
-POLLS_SCHEMA = "poll_id long, batch long"
-
-
-def _history(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolves the path
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch") < batch_id).drop("batch")
+MARKS_SCHEMA = "feed_url string, mark_ms long"
+POLLS_SCHEMA = "poll_id long"
 
 
 def judge_batch(spark: SparkSession, rows: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
@@ -50,19 +42,15 @@ def judge_batch(spark: SparkSession, rows: DataFrame, checkpoint: str, batch_id:
     Returns the judged entries (all input columns plus ``entry_date_ms``,
     ``mark_value_ms``, ``mark_before_ms`` and ``passes``).
     """
-    seen = _history(spark, f"{checkpoint}/polls", POLLS_SCHEMA, batch_id)
-    prior_rows = _history(spark, f"{checkpoint}/marks", MARKS_SCHEMA, batch_id)
+    polls_path, marks_path = f"{checkpoint}/polls", f"{checkpoint}/marks"
+    seen = st.partitions(spark, polls_path, POLLS_SCHEMA, [i for i in st.written_batches(spark, polls_path) if i < batch_id])
+    prior, _ = st.latest_full(spark, marks_path, MARKS_SCHEMA, batch_id)
     if seen is not None:
         rows = rows.join(seen, "poll_id", "left_anti")
-    prior = None
-    if prior_rows is not None:
-        prior = prior_rows.groupBy("feed_url").agg(F.max("mark_ms").alias("mark_ms"))
     judged, marks = mk.judged_entries(rows, prior)
     judged = judged.persist()
-    marks.groupBy("feed_url").agg(F.max("mark_after_ms").alias("mark_ms")).write.mode("overwrite").parquet(
-        f"{checkpoint}/marks/batch={batch_id}"
-    )
-    rows.select("poll_id").distinct().write.mode("overwrite").parquet(f"{checkpoint}/polls/batch={batch_id}")
+    mk.final_marks(marks, prior).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
+    rows.select("poll_id").distinct().write.mode("overwrite").parquet(f"{polls_path}/batch={batch_id}")
     return judged
 
 

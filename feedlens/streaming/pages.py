@@ -3,9 +3,14 @@
 Each micro-batch holds whole crawls (a root and the pages fetched from its
 links). Candidates are the crawl's one-hop pages of configured sites. The
 state of each page, its current baseline (snapshot id, time, text and TTL),
-lives in a table inside the checkpoint folder, one partition per batch id:
+lives in tables inside the checkpoint folder, one partition per batch id
+(see ``feedlens.streaming.state``):
 
-    <checkpoint>/baselines/batch=N   pages touched by batch N and their baseline after it
+    <checkpoint>/baselines/batch=N        pages touched by batch N and their baseline after it
+    <checkpoint>/baselines_full/batch=N   every page's baseline after batch N, every few batches
+
+A batch reads the latest full partition below its id and the deltas written
+after it, so the history it reads stays short however long the stream runs.
 
 A batch seeds each page with its baseline from earlier batches and then runs
 the batch change rule (``feedlens.operators.baselines``): with the seed as the
@@ -22,31 +27,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.operators import baselines as bl
 from feedlens.operators import crawl as cr
 from feedlens.sources import pages as pg
+from feedlens.streaming import state as st
 
-STATE_SCHEMA = (
-    "site_url string, url string, baseline_snap_id long, baseline_ms long, baseline_text string, "
-    "ttl_ms long, batch long"
-)
+STATE_SCHEMA = "site_url string, url string, baseline_snap_id long, baseline_ms long, baseline_text string, ttl_ms long"
+STATE_COLUMNS = ["site_url", "url", "baseline_snap_id", "baseline_ms", "baseline_text", "ttl_ms"]
 EMITTED_COLUMNS = ["snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "reason"]
 
 
+def _latest_per_page(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(*bl.KEYS).agg(F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text", "ttl_ms")).alias("s"))
+    return latest.select(*bl.KEYS, "s.*").select(*STATE_COLUMNS)
+
+
 def _prior_state(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame | None:
-    try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(f"{checkpoint}/baselines")
-    except AnalysisException:
+    full, full_id = st.latest_full(spark, f"{checkpoint}/baselines_full", STATE_SCHEMA, batch_id)
+    deltas = st.deltas_between(spark, f"{checkpoint}/baselines", STATE_SCHEMA, full_id, batch_id)
+    parts = [p for p in (full, deltas) if p is not None]
+    if not parts:
         return None
-    rows = rows.filter(F.col("batch") < batch_id)
-    latest = rows.groupBy(*bl.KEYS).agg(F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text", "ttl_ms")).alias("s"))
-    return latest.select(*bl.KEYS, "s.*")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest_per_page(rows)
 
 
-def emitted_in_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
-    """Judge one batch of snapshots; write the new page state and return the emitted pages."""
+def emitted_in_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame, checkpoint: str, batch_id: int,
+                     table: str) -> None:
+    """Judge one batch of snapshots; write the new page state and the emitted pages to ``table``."""
     read = pg.read_pages(snaps).persist()
     links = cr.root_links(snaps, read)
     cand = cr.one_hop(snaps, links).join(settings, "site_url")
@@ -66,11 +75,16 @@ def emitted_in_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame,
         rows = rows.unionByName(seeds)
     assigned = bl.periods(rows).persist()
     emitted = bl.changes(assigned).filter(~F.col("seed")).select(*EMITTED_COLUMNS)
-    state = assigned.groupBy(*bl.KEYS).agg(
-        F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text", "ttl_ms")).alias("s")
-    ).select(*bl.KEYS, "s.*")
+    state = _latest_per_page(assigned)
     state.write.mode("overwrite").parquet(f"{checkpoint}/baselines/batch={batch_id}")
-    return emitted
+    if batch_id % st.COMPACT_EVERY == 0:
+        written = spark.read.schema(STATE_SCHEMA).parquet(f"{checkpoint}/baselines/batch={batch_id}")
+        full = written if prior is None else _latest_per_page(prior.unionByName(written))
+        full.write.mode("overwrite").parquet(f"{checkpoint}/baselines_full/batch={batch_id}")
+    emitted.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    # A long-running stream must not keep every batch's cached rows.
+    assigned.unpersist()
+    read.unpersist()
 
 
 def run_watch_stream(spark: SparkSession, source: DataFrame, settings: DataFrame, checkpoint: str,
@@ -82,8 +96,7 @@ def run_watch_stream(spark: SparkSession, source: DataFrame, settings: DataFrame
         try:
             if df.isEmpty():
                 return
-            emitted = emitted_in_batch(spark, df, settings, checkpoint, batch_id)
-            emitted.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            emitted_in_batch(spark, df, settings, checkpoint, batch_id, table)
         finally:
             df.unpersist()
 

@@ -1,0 +1,59 @@
+"""State tables of the streams: one partition per batch id, read back without the whole history.
+
+State lives as Parquet partitions ``<path>/batch=N`` under a stream's
+checkpoint folder. A partition counts once its write has completed (its
+``_SUCCESS`` marker exists), so a batch that failed half-way is invisible and
+its replay simply writes the partition again.
+
+Two shapes are used:
+
+- *full* partitions hold the whole state after batch N; a reader needs only
+  the latest one below its own batch id;
+- *delta* partitions hold only the keys a batch touched; a reader combines the
+  latest full snapshot with the deltas written after it, and a full snapshot
+  is written every ``COMPACT_EVERY`` batches so that this stays short.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+COMPACT_EVERY = 16
+
+
+def written_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids with a completed partition under ``path``, in ascending order."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
+def partitions(spark: SparkSession, path: str, schema: str, ids: list[int]) -> DataFrame | None:
+    """The union of the given batch partitions, or None when there are none."""
+    if not ids:
+        return None
+    return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
+
+
+def latest_full(spark: SparkSession, path: str, schema: str, below: int) -> tuple[DataFrame | None, int]:
+    """The latest full partition with a batch id below ``below`` and that id (-1 if none)."""
+    ids = [i for i in written_batches(spark, path) if i < below]
+    if not ids:
+        return None, -1
+    return partitions(spark, path, schema, ids[-1:]), ids[-1]
+
+
+def deltas_between(spark: SparkSession, path: str, schema: str, after: int, below: int) -> DataFrame | None:
+    """Delta partitions with ``after < batch id < below``."""
+    ids = [i for i in written_batches(spark, path) if after < i < below]
+    return partitions(spark, path, schema, ids)

@@ -142,3 +142,51 @@ def test_watch_stream_in_two_parts_equals_batch(spark, mid_dir):
     got = rows_of(spark.read.parquet(f"{work}/out").select(*ps.EMITTED_COLUMNS))
     want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)
+
+
+def _parts_by_time(df, time_col: str, parts: int):
+    """Split rows into ``parts`` consecutive ranges of ``time_col`` (whole groups stay together)."""
+    cuts = df.agg(F.percentile_approx(time_col, [i / parts for i in range(1, parts)])).first()[0]
+    bounds = [None, *cuts, None]
+    out = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(time_col) > lo)
+        if hi is not None:
+            cond = cond & (F.col(time_col) <= hi)
+        out.append(df.filter(cond))
+    return out
+
+
+def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir):
+    items = read_table(spark, mid_dir, "feed_items")
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/in/feed_items.parquet"
+    for part in _parts_by_time(items, "polled_ms", 8):
+        part.coalesce(1).write.mode("append").parquet(table)
+    source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
+    streams.new_entries_table(spark, source, f"{work}/ck", f"{work}/out").awaitTermination()
+    assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
+
+
+def test_watch_stream_over_many_batches_with_compaction_equals_batch(spark, mid_dir, monkeypatch):
+    from feedlens.plans import pages as page_plans
+    from feedlens.streaming import pages as ps
+    from feedlens.streaming import state
+
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+    snaps = read_table(spark, mid_dir, "page_snapshots")
+    crawl_start = snaps.groupBy("crawl_id").agg(F.min("polled_ms").alias("start"))
+    tagged = snaps.join(crawl_start, "crawl_id").select(*snaps.columns, "start")
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/in/page_snapshots.parquet"
+    for part in _parts_by_time(tagged, "start", 8):
+        part.drop("start").coalesce(1).write.mode("append").parquet(table)
+    settings = page_plans.site_settings(read_table(spark, mid_dir, "watched_sites"))
+    source = read_stream(spark, f"{work}/in", "page_snapshots", max_files_per_trigger=1)
+    ps.run_watch_stream(spark, source, settings, f"{work}/ck", f"{work}/out").awaitTermination()
+    assert state.written_batches(spark, f"{work}/ck/baselines_full")[:2] == [0, 2]
+    got = rows_of(spark.read.parquet(f"{work}/out").select(*ps.EMITTED_COLUMNS))
+    want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
+    assert len(got) == len(want) and same_rows(got, want)
