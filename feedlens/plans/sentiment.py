@@ -286,6 +286,27 @@ def scored_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("poll_id", "position", "feed_url", "polled_ms", "text", "prediction", "p_positive", "sentiment")
 
 
+def entry_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sentiment per distinct entry ``(feed_url, uri)``, scored on its newest version.
+
+    Feeds list the same entry in many polls, so scoring every listing repeats
+    the work and weights an entry by how often it was listed. Entries are first
+    reduced to their newest version (an associative maximum per key, partially
+    aggregated before the shuffle), then each description is cleaned and
+    scored once. Entries without an id or whose newest version has no
+    description value give no row.
+    """
+    from feedlens.plans.entries import entry_versions
+
+    v = entry_versions(read_table(spark, data_dir, "feed_items"))
+    texts = v.filter(F.col("v.description_value").isNotNull()).select(
+        "feed_url", "uri", "polls", F.col("v.polled_ms").alias("version_polled_ms"),
+        tx.normalize(F.col("v.description_value")).alias("text"),
+    )
+    scored = ml.score(ml.saved_model(spark, data_dir), texts)
+    return scored.select("feed_url", "uri", "polls", "version_polled_ms", "text", "prediction", "p_positive", "sentiment")
+
+
 def feed_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of positive scored new entries per feed and hour."""
     s = scored_new_entries(spark, data_dir).withColumn(

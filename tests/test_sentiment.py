@@ -143,3 +143,18 @@ def test_documents_and_conversations(spark, small_dir, trained):
     assert docs.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
     conv = plans.conversation_sentiment(spark, small_dir).collect()
     assert conv and all(0 <= r.share_positive <= 1 and r.positive_turns <= r.turns for r in conv)
+
+
+def test_entry_sentiment_scores_each_newest_version_once(spark, small_dir):
+    from feedlens.functions import text as tx
+    from feedlens.ml import sentiment as ml
+    from feedlens.plans import entries as entry_plans
+
+    got = plans.entry_sentiment(spark, small_dir).collect()
+    keys = [(r.feed_url, r.uri) for r in got]
+    assert len(keys) == len(set(keys))
+    # The newest version per entry is the entries-table row; score its description directly.
+    upsert = entry_plans.entry_upsert(spark, small_dir).filter(F.col("description_value").isNotNull())
+    texts = upsert.select("feed_url", "uri", tx.normalize(F.col("description_value")).alias("text"))
+    want = ml.score(ml.saved_model(spark, small_dir), texts).select("feed_url", "uri", "text", "prediction").collect()
+    assert sorted((r.feed_url, r.uri, r.text, r.prediction) for r in got) == sorted(tuple(r) for r in want)
