@@ -11,10 +11,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedlens") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "feedlens",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI.
+
+    ``checkpoint_dir`` is the shared work folder (``spark.checkpoint.dir``);
+    on a cluster it must be a folder every executor can reach.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -27,21 +35,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (a folder every executor can reach). Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    local-mode session without the setting gets a fresh folder of its own,
+    kept for the life of its SparkContext.
     """
-    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    value = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
         return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running feedlens jobs on {master}")
-    value = tempfile.mkdtemp(prefix="feedlens-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running feedlens jobs on {sc.master}")
+    value = _LOCAL_ROOTS.get(sc.applicationId)
+    if value is None:
+        value = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="feedlens-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
     return value
 
 
