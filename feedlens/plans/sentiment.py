@@ -108,7 +108,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all usable labelled posts, save (overwriting), reload and report training accuracy."""
-    rows = _labelled(spark, data_dir)
+    # Cleaned once and kept: the drop count, the fit and the accuracy all read these rows.
+    rows = _labelled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     dropped = rows.filter(~ml.usable()).count()
     model, _ = ml.train_and_save(spark, data_dir)
     acc = ml.score(model, rows.filter(ml.usable())).agg(
@@ -126,7 +127,7 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions before a save and after a reload, compared on every training row."""
-    used = ml.training_rows(spark, data_dir).select("text", "label")
+    used = ml.training_rows(spark, data_dir).select("text", "label").persist(StorageLevel.MEMORY_AND_DISK)
     model = ml.fit(used)
     path = new_work_dir(spark, "model_roundtrip")
     ml.save(model, path)
