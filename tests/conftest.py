@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,28 +44,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck(data_dir: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the named tables registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_rows(a: list[tuple], b: list[tuple], digits: int = 9) -> bool:
-    """Multiset equality of rows, with doubles rounded."""
-
-    def norm(row):
-        return tuple(round(v, digits) if isinstance(v, float) else v for v in row)
-
-    def key(r):
-        return tuple((x is None, str(x)) for x in r)
-
-    return sorted(map(norm, a), key=key) == sorted(map(norm, b), key=key)

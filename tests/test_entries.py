@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, same_rows
+from support import duck, rows_of, same_rows
 from feedlens.operators import marks as mk
 from feedlens.plans import entries as plans
 from feedlens.sources.tables import FEED_ITEMS

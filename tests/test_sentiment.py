@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, same_rows
+from support import duck, rows_of, same_rows
 from feedlens.ml import sentiment as ml
 from feedlens.plans import sentiment as plans
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_rows
+from support import rows_of, same_rows
 from feedlens.operators import marks as mk
 from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import duck, rows_of, same_rows
+from support import duck, rows_of, same_rows
 from feedlens.functions import text as tx
 from feedlens.plans import text as plans
 
