@@ -8,6 +8,8 @@ from feedlens.plans import feeds as plans
 from feedlens.sources import feeds as fd
 from feedlens.sources.tables import FEED_POLLS
 
+# Made-up feed documents for the test: invented hosts, names and addresses. TRUNCATED and
+# HTML_BROKEN are deliberately malformed, HTML_PAGE is an invented cookie page.
 RSS2 = """
 <?xml version="1.0" encoding="UTF-8"?>
 <rss version="2.0" xmlns:dc="http://purl.org/dc/elements/1.1/" xmlns:content="http://purl.org/rss/1.0/modules/content/">

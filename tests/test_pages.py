@@ -11,6 +11,7 @@ from feedlens.operators import baselines as bl
 from feedlens.operators import crawl as cr
 from feedlens.plans import pages as plans
 
+# An invented site; the pages below are made up for the test.
 SITE = "http://example.com:8080/blog"
 RESOLVE_CASES = [
     ("https://example.com/a", "https://example.com/a", "followed"),

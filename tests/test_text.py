@@ -11,6 +11,7 @@ from feedlens.functions import text as tx
 from feedlens.plans import text as plans
 
 # Input, expected full cleaning, what the case pins.
+# Made-up social-media posts for the test (invented handles, links and words).
 NORMALIZE_CASES = [
     ("I don't like Mondays", "dont like mondays", "apostrophe, short tokens, lower-case"),
     ("don’t stop", "don stop", "a curly apostrophe splits the word"),
