@@ -199,33 +199,45 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(train_m["n"], m["n"], m["acc"], auc, majority, train_m["acc"])], schema)
 
 
-def sentiment_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_tune(spark: SparkSession, data_dir: str, parallelism: int = 3) -> DataFrame:
     """Three-fold cross-validation of the penalty over 0.1, 1 and 10 by ROC area.
 
     Features (vocabulary and IDF) are fitted once per fold on that fold's
-    training part and shared by the three penalties.
+    training part and shared by the three penalties. The nine fits are
+    independent Spark jobs and run ``parallelism`` at a time, as
+    ``CrossValidator`` does with its parallelism setting.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml import Pipeline
 
     rows = ml.training_rows(spark, data_dir).select(
         "text", "label", F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 1), "item_id"), F.lit(FOLDS)).alias("fold")
-    ).persist()
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     featurizer = Pipeline(stages=ml.pipeline().getStages()[:3])
-    totals = {p: [] for p in PENALTIES}
+    folds = []
     for k in range(FOLDS):
         train = rows.filter(F.col("fold") != k)
         test = rows.filter(F.col("fold") == k)
         feats = featurizer.fit(train)
-        ftrain = feats.transform(train).select("features", "label").persist()
-        ftest = feats.transform(test).select("features", "label").persist()
-        for p in PENALTIES:
-            lr = ml.pipeline(p).getStages()[3].fit(ftrain)
-            pred = lr.transform(ftest)
-            ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
-            totals[p].append(float(ev.evaluate(pred)))
+        ftrain = feats.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        ftest = feats.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        folds.append((ftrain, ftest))
+
+    def area(task: tuple[float, int]) -> tuple[float, float]:
+        p, k = task
+        ftrain, ftest = folds[k]
+        lr = ml.pipeline(p).getStages()[3].fit(ftrain)
+        ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
+        return p, float(ev.evaluate(lr.transform(ftest)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(area, [(p, k) for k in range(FOLDS) for p in PENALTIES]))
+    for ftrain, ftest in folds:
         ftrain.unpersist()
         ftest.unpersist()
     rows.unpersist()
+    totals = {p: [a for q, a in results if q == p] for p in PENALTIES}
     means = {p: sum(v) / len(v) for p, v in totals.items()}
     best = max(means.values())
     best_p = min(p for p, v in means.items() if v == best)
