@@ -10,6 +10,7 @@ from feedlens.operators import baselines as bl
 from feedlens.operators import crawl as cr
 from feedlens.operators.edits import change_ratio, with_edit_distance
 from feedlens.operators.sequence import previous
+from feedlens.session import new_work_dir
 from feedlens.sources import pages as pg
 from feedlens.sources.tables import read_table
 
@@ -135,19 +136,20 @@ def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's current baseline after all snapshots, with the count of its emitted changes."""
-    a = _assigned(_texts(spark, data_dir), F.lit(bl.DEFAULT_TTL_MS), F.lit(bl.DEFAULT_THRESHOLD)).persist()
-    emitted = bl.changes(a).groupBy(*bl.KEYS).agg(F.count(F.lit(1)).alias("emitted"))
-    state = a.groupBy(*bl.KEYS).agg(
-        F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text")).alias("b"),
-        F.max("polled_ms").alias("last_seen_ms"),
-    )
-    return state.join(emitted, bl.KEYS, "left").select(
-        *bl.KEYS, F.col("b.baseline_snap_id").alias("baseline_snap_id"), F.col("b.baseline_ms").alias("baseline_ms"),
-        F.col("b.baseline_text").alias("baseline_text"),
-        (F.col("b.baseline_ms") + bl.DEFAULT_TTL_MS).alias("expires_ms"),
-        "last_seen_ms", F.coalesce(F.col("emitted"), F.lit(0)).alias("emitted"),
-    )
+    """Each page's current baseline, last sight and emitted-change count, merged batch by batch.
+
+    ``page_snapshots`` is read as a stream; every micro-batch upserts the
+    pages it touched into the page-state table (see
+    ``feedlens.streaming.page_state``), and the final table is returned.
+    """
+    from feedlens.sources.tables import read_stream
+    from feedlens.streaming import page_state
+
+    work = new_work_dir(spark, "page_state_merge")
+    query = page_state.run_page_state_stream(spark, read_stream(spark, data_dir, "page_snapshots"), work)
+    query.awaitTermination()
+    query.stop()
+    return page_state.current_pages(spark, work)
 
 
 def page_fetch_latency_by_site(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -1,0 +1,95 @@
+"""The page-state table, merged batch by batch in any order of arrival.
+
+Each page ``(site_url, url)`` has one row of state: its current baseline
+(snapshot id, time and text), when that baseline expires, when the page was
+last seen and how many of its snapshots the change rule emitted. The rows are
+upserted batch by batch under a state folder:
+
+    <state>/snapshots/batch=N   the snapshots with html that batch N brought, with their text
+    <state>/pages/batch=N       the new state row of every page batch N touched
+
+The change rule depends on a page's snapshots in time order, so a snapshot
+that arrives late (older than snapshots already merged) can move every later
+baseline of its page. A batch therefore recomputes the pages it touched from
+their whole stored history plus the new rows: the periods the late rows fall
+into are re-opened and everything after them is judged again. Pages the batch
+did not touch keep their rows. The final table is the same whatever the
+grouping or order of the batches. A replayed batch overwrites its own
+partitions; a snapshot delivered twice is counted once (by ``snap_id``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedlens.operators import baselines as bl
+from feedlens.sources import pages as pg
+from feedlens.streaming import state as st
+
+HISTORY_SCHEMA = "site_url string, url string, snap_id long, polled_ms long, text string"
+PAGE_SCHEMA = (
+    "site_url string, url string, baseline_snap_id long, baseline_ms long, baseline_text string, "
+    "expires_ms long, last_seen_ms long, emitted long"
+)
+PAGE_COLUMNS = ["site_url", "url", "baseline_snap_id", "baseline_ms", "baseline_text", "expires_ms",
+                "last_seen_ms", "emitted"]
+
+
+def page_rows(texts: DataFrame, ttl_ms: int = bl.DEFAULT_TTL_MS, threshold: float = bl.DEFAULT_THRESHOLD) -> DataFrame:
+    """State rows of the pages in ``texts`` (site_url, url, snap_id, polled_ms, text), from their snapshots."""
+    a = bl.periods(texts.withColumn("ttl_ms", F.lit(ttl_ms)).withColumn("threshold", F.lit(threshold)))
+    emitted = bl.changes(a).groupBy(*bl.KEYS).agg(F.count(F.lit(1)).alias("emitted"))
+    state = a.groupBy(*bl.KEYS).agg(
+        F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text")).alias("b"),
+        F.max("polled_ms").alias("last_seen_ms"),
+    )
+    return state.join(emitted, bl.KEYS, "left").select(
+        *bl.KEYS, F.col("b.baseline_snap_id").alias("baseline_snap_id"), F.col("b.baseline_ms").alias("baseline_ms"),
+        F.col("b.baseline_text").alias("baseline_text"), (F.col("b.baseline_ms") + F.lit(ttl_ms)).alias("expires_ms"),
+        "last_seen_ms", F.coalesce(F.col("emitted"), F.lit(0)).cast("long").alias("emitted"),
+    )
+
+
+def merge_batch(spark: SparkSession, snaps: DataFrame, state_dir: str, batch_id: int,
+                ttl_ms: int = bl.DEFAULT_TTL_MS, threshold: float = bl.DEFAULT_THRESHOLD) -> None:
+    """Merge one batch of ``page_snapshots`` rows into the page-state table under ``state_dir``."""
+    history_path, pages_path = f"{state_dir}/snapshots", f"{state_dir}/pages"
+    read = pg.read_pages(snaps).select("snap_id", F.col("body_text").alias("text"))
+    new = snaps.filter(F.col("html").isNotNull()).select(*bl.KEYS, "snap_id", "polled_ms").join(read, "snap_id")
+    new.select(*bl.KEYS, "snap_id", "polled_ms", "text").write.mode("overwrite").parquet(f"{history_path}/batch={batch_id}")
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{history_path}/batch={batch_id}")
+    earlier = st.partitions(spark, history_path, HISTORY_SCHEMA,
+                            [i for i in st.written_batches(spark, history_path) if i < batch_id])
+    touched = stored.select(*bl.KEYS).distinct()
+    rows = stored if earlier is None else stored.unionByName(earlier.join(touched, bl.KEYS, "left_semi"))
+    rows = rows.dropDuplicates(["snap_id"])
+    page_rows(rows, ttl_ms, threshold).write.mode("overwrite").parquet(f"{pages_path}/batch={batch_id}")
+
+
+def current_pages(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The page-state table: for every page, the row of the latest batch that touched it."""
+    pages_path = f"{state_dir}/pages"
+    ids = st.written_batches(spark, pages_path)
+    if not ids:
+        return spark.createDataFrame([], PAGE_SCHEMA)
+    rows = spark.read.schema(PAGE_SCHEMA + ", batch long").parquet(pages_path)
+    rows = rows.filter(F.col("batch").isin(ids))
+    newest = Window.partitionBy(*bl.KEYS).orderBy(F.desc("batch"))
+    return rows.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select(*PAGE_COLUMNS)
+
+
+def run_page_state_stream(spark: SparkSession, source: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge a stream of page snapshots into the page-state table, one upsert per micro-batch."""
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                merge_batch(spark, df, state_dir, batch_id)
+        finally:
+            df.unpersist()
+
+    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/offsets")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -188,3 +188,28 @@ def test_state_merge_law(spark, mid_dir):
     assert {(s.site_url, s.url): s.baseline_snap_id for s in state} == {k: v.baseline_snap_id for k, v in last.items()}
     changes = plans.page_changes(spark, mid_dir).count()
     assert sum(s.emitted for s in state) == changes
+
+
+def test_state_merge_any_batch_order_equals_whole_table(spark, mid_dir):
+    import random
+    import tempfile
+
+    from feedlens.sources.tables import read_stream, read_table
+    from feedlens.streaming import page_state
+    from support import rows_of, same_rows
+
+    snaps = read_table(spark, mid_dir, "page_snapshots")
+    crawls = sorted(r.crawl_id for r in snaps.select("crawl_id").distinct().collect())
+    random.Random(5).shuffle(crawls)
+    groups = [crawls[i::6] for i in range(6)]
+    work = tempfile.mkdtemp(prefix="run-")
+    table = f"{work}/in/page_snapshots.parquet"
+    # Crawls arrive in shuffled order, six files, one per micro-batch; the first file is delivered twice.
+    for g in [*groups, groups[0]]:
+        snaps.filter(F.col("crawl_id").isin(g)).coalesce(1).write.mode("append").parquet(table)
+    source = read_stream(spark, f"{work}/in", "page_snapshots", max_files_per_trigger=1)
+    page_state.run_page_state_stream(spark, source, f"{work}/state").awaitTermination()
+    got = rows_of(page_state.current_pages(spark, f"{work}/state"))
+    texts = plans._texts(spark, mid_dir).select("site_url", "url", "snap_id", "polled_ms", "text")
+    want = rows_of(page_state.page_rows(texts))
+    assert len(got) == len(want) and same_rows(got, want)
