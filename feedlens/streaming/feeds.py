@@ -7,6 +7,7 @@ batch id (see ``feedlens.streaming.state``):
 
     <checkpoint>/marks/batch=N   (feed_url, mark_ms) of every feed seen up to batch N
     <checkpoint>/polls/batch=N   (poll_id) of polls processed by batch N
+    <checkpoint>/polls_full/batch=N   every poll id processed up to batch N, every few batches
 
 The marks partition is the whole state, one short row per feed, so batch N
 reads only the latest completed marks partition below N. Every write of batch
@@ -42,8 +43,11 @@ def judge_batch(spark: SparkSession, rows: DataFrame, checkpoint: str, batch_id:
     Returns the judged entries (all input columns plus ``entry_date_ms``,
     ``mark_value_ms``, ``mark_before_ms`` and ``passes``).
     """
-    polls_path, marks_path = f"{checkpoint}/polls", f"{checkpoint}/marks"
-    seen = st.partitions(spark, polls_path, POLLS_SCHEMA, [i for i in st.written_batches(spark, polls_path) if i < batch_id])
+    polls_path, full_path, marks_path = f"{checkpoint}/polls", f"{checkpoint}/polls_full", f"{checkpoint}/marks"
+    seen_full, full_id = st.latest_full(spark, full_path, POLLS_SCHEMA, batch_id)
+    seen_recent = st.deltas_between(spark, polls_path, POLLS_SCHEMA, full_id, batch_id)
+    parts = [p for p in (seen_full, seen_recent) if p is not None]
+    seen = None if not parts else parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     prior, _ = st.latest_full(spark, marks_path, MARKS_SCHEMA, batch_id)
     if seen is not None:
         rows = rows.join(seen, "poll_id", "left_anti")
@@ -51,6 +55,11 @@ def judge_batch(spark: SparkSession, rows: DataFrame, checkpoint: str, batch_id:
     judged = judged.persist()
     mk.final_marks(marks, prior).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
     rows.select("poll_id").distinct().write.mode("overwrite").parquet(f"{polls_path}/batch={batch_id}")
+    if batch_id % st.COMPACT_EVERY == 0:
+        # Every few batches all seen poll ids go into one partition, so a batch opens few files.
+        written = spark.read.schema(POLLS_SCHEMA).parquet(f"{polls_path}/batch={batch_id}")
+        full = written if seen is None else seen.unionByName(written).distinct()
+        full.write.mode("overwrite").parquet(f"{full_path}/batch={batch_id}")
     return judged
 
 

@@ -159,7 +159,10 @@ def _parts_by_time(df, time_col: str, parts: int):
     return out
 
 
-def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir):
+def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir, monkeypatch):
+    from feedlens.streaming import state
+
+    monkeypatch.setattr(state, "COMPACT_EVERY", 3)
     items = read_table(spark, mid_dir, "feed_items")
     work = tempfile.mkdtemp(prefix="run-")
     table = f"{work}/in/feed_items.parquet"
@@ -168,6 +171,12 @@ def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir):
     source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
     streams.new_entries_table(spark, source, f"{work}/ck", f"{work}/out").awaitTermination()
     assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
+    assert state.written_batches(spark, f"{work}/ck/polls_full")[:3] == [0, 3, 6]
+    # The whole input delivered again in one more file: every poll was seen, nothing passes twice.
+    items.coalesce(1).write.mode("append").parquet(table)
+    source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
+    streams.new_entries_table(spark, source, f"{work}/ck", f"{work}/out").awaitTermination()
+    assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
 
 
 def test_watch_stream_over_many_batches_with_compaction_equals_batch(spark, mid_dir, monkeypatch):
