@@ -9,7 +9,8 @@ up to the exact budget.
 The order is never sorted as a whole: sums over ranges of the key give running
 totals, which name the one range per source where the budget ends, and only that
 range is sorted. Each document then decides by comparing its own key with its
-source's cut, so texts are never shuffled. Reruns give the same mix.
+source's cut, so texts are not shuffled while the table of sources is small enough to
+broadcast. Reruns give the same mix.
 
 Defined results: a null text has no words; the null source is a source, last in
 order; rows repeated in full share what falls to their common key evenly; an
@@ -30,6 +31,7 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_PASSES = 2
 RANGE_BITS = 12
+BROADCAST_ROWS = 100_000
 
 
 def targets(totals: DataFrame, weights: Sequence[int], budget: float, max_passes: int) -> DataFrame:
@@ -52,6 +54,11 @@ def targets(totals: DataFrame, weights: Sequence[int], budget: float, max_passes
     return leveled.select("source", "source_size", F.least(F.col("level") * F.col("weight"), "room").alias("target"))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """A broadcast hint for a stored table of at most ``BROADCAST_ROWS`` rows; a larger one is shuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def mix(
     docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGET, max_passes: int = MAX_PASSES, seed: int = 7
 ) -> DataFrame:
@@ -75,10 +82,11 @@ def mix(
         sums.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
         .join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("size")))
-        .select("s", F.col("part").alias("p"), F.col("rest") - F.col("before") + 0)
+        .select("s", F.col("part").alias("p"), F.col("rest") - F.col("before"))
         .toDF("s", "p", "left")
+        .checkpoint()
     )
-    last = keyed.join(ends, F.col("source").eqNullSafe(F.col("s")) & (part == F.col("p")))
+    last = keyed.join(_small(ends), F.col("source").eqNullSafe(F.col("s")) & (part == F.col("p")))
     last = last.groupBy("s", "left", "_key").agg(F.sum(word_count(F.col("text"))).alias("size"))
     inside = Window.partitionBy("s").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     last = last.withColumn("left", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
@@ -93,7 +101,7 @@ def mix(
         F.col("_key") == F.col("cut"), F.round(F.col("_size") * F.col("share")).cast("long")
     ).otherwise(F.lit(0))
     return (
-        keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+        keyed.join(_small(plan), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_size", word_count(F.col("text")))
         .withColumn("_taken", (F.col("passes") * F.col("_size") + rest).cast("long"))
         .drop("_key", "_source", "passes", "cut", "share")
