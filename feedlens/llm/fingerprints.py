@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.words import let, words
 
-SIZE = 128
+SIZE = 256
 SHINGLE = 5
 _SPAN = float(2**64)
 

@@ -27,8 +27,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     sketched = (
-        placed.withColumn("fp", fingerprints.sketch(F.col("text")))
-        .withColumn("next_text", F.lead("text").over(order))
+        placed.withColumn("next_text", F.lead("text").over(order))
+        .withColumn("fp", fingerprints.sketch(F.col("text")))  # after the shuffle, which then carries texts only
         .withColumn("next_fp", F.lead("fp").over(order))
         .filter(~F.col("_copy"))
         .select(
