@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, mixing
+from feedlens.llm import fingerprints, mixing, simhash
 from feedlens.llm.neighbours import in_key_order
 
 
@@ -55,3 +55,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"), F.col("_taken").alias("taken"),
     )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near-duplicates? One row each, with its fingerprint and group."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
