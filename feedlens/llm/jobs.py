@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, mixing, simhash
+from feedlens.llm import fingerprints, knn, mixing, simhash
 from feedlens.llm.neighbours import in_key_order
 
 
@@ -61,3 +61,14 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near-duplicates? One row each, with its fingerprint and group."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most similar vectors for every twentieth vector, by inner product of components in 64ths."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    x = F.col("embedding")
+    sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    vectors = rows.filter(F.col("vec_id").isNotNull() & x.isNotNull() & sound).select(
+        F.col("vec_id").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("v")
+    )
+    return knn.top_k(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
