@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, mixing, simhash
+from feedlens.llm import fingerprints, knn, mixing, packing, simhash, warc
 from feedlens.llm.neighbours import in_key_order
+from feedlens.session import new_work_dir, work_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,18 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("v")
     )
     return knn.top_k(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each piece of each tokenized document lie in the training sequences?"""
+    work_root(spark)
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint())
+
+
+def warc_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives every page, reads the archives back and lists their records."""
+    folder = new_work_dir(spark, "warc")
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    index = warc.write(warc.with_roles(pages), folder)
+    return warc.read(index, folder).drop("payload", "url")
