@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, mixing, packing, simhash, warc
+from feedlens.llm import fingerprints, knn, language, mixing, packing, simhash, warc
 from feedlens.llm.neighbours import in_key_order
 from feedlens.session import new_work_dir, work_root
 
@@ -88,3 +88,16 @@ def warc_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     index = warc.write(warc.with_roles(pages), folder)
     return warc.read(index, folder).drop("payload", "url")
+
+
+def _fold(n: int = 5):
+    """The part of the data a document belongs to, from its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which language is each document in? A fifth of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.filter(_fold() != 0))
+    found = language.predict(docs, model)
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")

@@ -31,7 +31,6 @@ WINDOW = 2048
 END_ID = 1
 GRAINS = 128
 PIECES_PER_PART = 4096
-CACHED_WORDS = 300_000
 #: How a text is split before its parts are encoded; it belongs to the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -42,35 +41,12 @@ def default_vocabulary() -> str:
 
 
 def encoder(ranks: bytes) -> Callable[[str], bytes]:
-    """A function from text to token ids as little-endian unsigned 32-bit integers.
-
-    No token reaches across a single space that stands between other characters,
-    so words are encoded once and remembered.
-    """
+    """A function from text to token ids as little-endian unsigned 32-bit integers."""
     import tiktoken
 
     vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-
-    def encode(text: str) -> bytes:
-        return np.array(bpe.encode_ordinary(text), "<u4").tobytes()
-
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            ids = self[word] = encode(" " + word)
-            return ids
-
-    known = Words()
-
-    def encode_text(text: str) -> bytes:
-        if "  " in text:
-            return encode(text)
-        first, *rest = text.split(" ")
-        return encode(first) + b"".join([known[w] for w in rest])
-
-    return encode_text
+    return lambda text: bpe.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 LEAST_SHARED = 1000
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
+FRAMES_PER_TASK = 16
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, bundle string, frame int, offset long, length long"
@@ -181,6 +182,9 @@ def write(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
 def read(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` names, each frame read once."""
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    # A frame's row is tiny but its data is not, so the number of tasks follows the number of frames.
+    tasks = max(1, index.select("bundle", "frame").distinct().count() // FRAMES_PER_TASK)
+    frames = frames.repartition(tasks, "bundle", "frame")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
