@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, language, mixing, packing, simhash, warc
+from feedlens.llm import fingerprints, knn, language, mixing, packing, simhash, toxicity, warc
 from feedlens.llm.neighbours import in_key_order
 from feedlens.session import new_work_dir, work_root
 
@@ -101,3 +101,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.filter(_fold() != 0))
     found = language.predict(docs, model)
     return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def _toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = _table(spark, data_dir, "labels").filter(F.col("toxic").isin(0, 1))
+    return labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic is each document? A fifth of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs.join(_toxic_labels(spark, data_dir).filter(_fold() != 0), "doc_id"))
+    found = toxicity.scores(docs, model)
+    return found.select(
+        "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
