@@ -55,10 +55,13 @@ def lexicon(labelled: DataFrame) -> list[tuple[str, bool]]:
         words(F.lower("text")),
         lambda w: F.transform(w, lambda x, i: F.struct(F.btrim(x, F.lit(MARKS)).alias("word"), around(w, i).alias("around"))),
     )
-    seen = labelled.select("toxic", F.inline(uses)).distinct()
+    # Copies of a text share their surroundings, which count for one of them; repeats within a text count once.
+    text = F.struct(F.xxhash64("text").alias("id"), "toxic").alias("text")
+    seen = labelled.select(text, F.inline(uses)).filter(F.length("word") >= min(STEMS))
+    seen = seen.groupBy("word", "around").agg(F.min("text").alias("text")).select("word", "text.*").distinct()
     toxic, clean = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
-    counts = seen.filter(F.length("word") >= min(STEMS)).groupBy("word").agg(toxic, clean).checkpoint()
-    total = counts.agg(toxic, clean).first()
+    counts = seen.groupBy("word").agg(toxic, clean).checkpoint()
+    total = counts.agg(toxic, F.sum("clean").alias("clean")).first()
     if not total["toxic"]:
         return []
     # A word that does not care about toxicity turns up in toxic texts only, this often, by a chance of CHANCE.
