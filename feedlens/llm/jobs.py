@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, language, mixing, packing, simhash, toxicity, warc
+from feedlens.llm import fingerprints, knn, language, likelihood, mixing, packing, simhash, toxicity, warc
 from feedlens.llm.neighbours import in_key_order
 from feedlens.session import new_work_dir, work_root
 
@@ -116,3 +116,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable is each document to a model of the others? A fifth is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return likelihood.scores(docs, _fold() != 1).withColumn("held_out", _fold() == 1)
