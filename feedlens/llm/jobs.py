@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, language, likelihood, mixing, packing, simhash, toxicity, warc
+from feedlens.llm import fingerprints, knn, language, likelihood, mixing, packing, personal, simhash, toxicity, warc
 from feedlens.llm.neighbours import in_key_order
 from feedlens.session import new_work_dir, work_root
 
@@ -122,3 +122,16 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable is each document to a model of the others? A fifth is held out from learning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return likelihood.scores(docs, _fold() != 1).withColumn("held_out", _fold() == 1)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each document hold personal data? Counts and a digest cover the certain spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = docs.select("doc_id", personal.spans(F.col("text"), personal.fit(docs)).alias("spans"))
+    sure = F.filter("spans", lambda s: s["certain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )

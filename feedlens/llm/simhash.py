@@ -152,7 +152,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def deduplicated(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id`` (rows without an id stay)."""
-    found = near_duplicates(docs, shingle, radius)
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+
+    Documents without an id stay. Rows that repeat both id and text stay once.
+    """
+    found = near_duplicates(docs, shingle, radius).checkpoint()
     dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    repeated = found.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)

@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -215,17 +216,35 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return Model(entries, ordinary, _logistic(x, counted["toxic"].to_numpy()))
 
 
+def _scorer(model: Model) -> Callable[[list[str | None]], np.ndarray]:
+    count = _hits(model.entries, model.ordinary)
+
+    def score(texts: list[str | None]) -> np.ndarray:
+        if model.weights is None:
+            return np.zeros(len(texts))
+        x = np.log1p(np.array([count(t)[:2] for t in texts]).reshape(-1, 2))
+        return 1 / (1 + np.exp(-np.clip(model.weights[0] + x @ model.weights[1:], -30, 30)))
+
+    return score
+
+
 def scores(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score``, 0 to 1."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = _hits(model.entries, model.ordinary)
+        score = _scorer(model)
         for b in batches:
-            if model.weights is None:
-                yield pd.DataFrame({"doc_id": b["doc_id"], "score": 0.0})
-                continue
-            x = np.log1p(np.array([count(t)[:2] for t in b["text"]]).reshape(-1, 2))
-            z = np.clip(model.weights[0] + x @ model.weights[1:], -30, 30)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": 1 / (1 + np.exp(-z))})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "score": score(b["text"].tolist())})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+
+
+def acceptable(docs: DataFrame, model: Model, below: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, whatever their other columns, whose text scores below a limit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(model)
+        for b in batches:
+            yield b.filter(pa.array(score(b.column("text").to_pylist()) < below))
+
+    return docs.mapInArrow(run, docs.schema)
