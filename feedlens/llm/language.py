@@ -18,7 +18,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ FLOOR = 1e-8
 FIT_TASKS = 48
 #: Marks at the ends of words, which tell nothing about the language.
 MARKS = ".,;:!?()\""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -97,7 +98,7 @@ class Model:
     """Piece probabilities per language; its size is that of the vocabulary times the languages."""
 
     def __init__(self, languages: list[str], pieces: list[bytes], chances: np.ndarray):
-        self.languages, self.pieces, self.chances = languages, pieces, chances
+        self.languages, self.pieces, self.chances, self.key = languages, pieces, chances, uuid.uuid4().hex
 
 
 def fit(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE, rounds: int = ROUNDS) -> Model:
@@ -125,7 +126,7 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE
     return Model(languages, pieces, np.stack([chances[lang] for lang in languages], axis=1))
 
 
-def _word_scores(model: Model):
+def _word_scores(model: Model) -> Callable[[str], np.ndarray]:
     """A function from a text's words to their log probability in each language."""
     number, longest = {p: i for i, p in enumerate(model.pieces)}, max(map(len, model.pieces))
     rows = [tuple(r) for r in model.chances.tolist()]
@@ -174,11 +175,22 @@ def _word_scores(model: Model):
     return text_score
 
 
+#: The scorer of the latest model, which a worker keeps from task to task with the words it has met.
+_latest: dict[str, Callable[[str], np.ndarray]] = {}
+
+
+def _kept_scorer(model: Model) -> Callable[[str], np.ndarray]:
+    if model.key not in _latest:
+        _latest.clear()
+        _latest[model.key] = _word_scores(model)
+    return _latest[model.key]
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score``, the probability of that language among those learned."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        text_score = _word_scores(model) if model.languages else None
+        text_score = _kept_scorer(model) if model.languages else None
         for b in batches:
             found = []
             for text in b["text"]:
