@@ -13,7 +13,8 @@ ZONE_OFFSETS = {
     "MST": "-0700", "MDT": "-0600",
     "PST": "-0800", "PDT": "-0700",
 }
-RFC822_PATTERNS = ("d MMM yyyy HH:mm:ss Z", "d MMM yyyy HH:mm Z")
+# Two-digit years are years of this century.
+RFC822_PATTERNS = ("d MMM yyyy HH:mm:ss Z", "d MMM yyyy HH:mm Z", "d MMM yy HH:mm:ss Z", "d MMM yy HH:mm Z")
 ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})\z"
 
 

@@ -23,8 +23,9 @@ DC = "http://purl.org/dc/elements/1.1/"
 CONTENT = "http://purl.org/rss/1.0/modules/content/"
 BOM = "﻿"
 
+ANY = "*"
 XHTML_CONTENT = re.compile(
-    r"<(?:[\w.-]+:)?content\b[^>]*\btype\s*=\s*[\"']xhtml[\"'][^>]*>(.*?)</(?:[\w.-]+:)?content\s*>", re.S
+    r"<(?:[\w.-]+:)?content\b[^>]*\btype\s*=\s*[\"']xhtml[\"'][^>]*(?<!/)>(?!\s*</)(.*?)</(?:[\w.-]+:)?content\s*>", re.S
 )
 
 
@@ -47,18 +48,15 @@ def _text(el: ET.Element | None) -> str | None:
 
 
 def _first(parent: ET.Element, local: str, ns: str | None = None) -> ET.Element | None:
-    for child in parent:
-        uri, name = _ns(child.tag) if isinstance(child.tag, str) else ("", "")
-        if name == local and (ns is None or uri == ns):
-            return child
-    return None
+    return next(iter(_all(parent, local, ns)), None)
 
 
 def _all(parent: ET.Element, local: str, ns: str | None = None) -> list[ET.Element]:
-    out = []
+    """Children by name; without ``ns``, those in the parent's own namespace, so ``media:title`` is no ``title``."""
+    ns, out = _ns(parent.tag)[0] if ns is None else ns, []
     for child in parent:
         uri, name = _ns(child.tag) if isinstance(child.tag, str) else ("", "")
-        if name == local and (ns is None or uri == ns):
+        if name == local and ns in (uri, ANY):
             out.append(child)
     return out
 
@@ -146,10 +144,11 @@ def _alternate(links: list[ET.Element]) -> str | None:
     return None
 
 
-def _atom_text(el: ET.Element, xhtml: list[str]) -> dict:
+def _atom_content(el: ET.Element, xhtml: list[str]) -> dict:
+    """An xhtml content has its inner markup as value; one without markup, such as a mere link, has none in ``xhtml``."""
     kind = (el.get("type") or "text").strip()
     if kind == "xhtml":
-        value = xhtml.pop(0).strip() if xhtml else "".join(ET.tostring(c, encoding="unicode") for c in el).strip()
+        value = xhtml.pop(0).strip() if xhtml and (len(el) or (el.text or "").strip()) else _text(el)
     else:
         value = _text(el)
     return {"content_type": kind, "mode": None, "value": value}
@@ -162,8 +161,10 @@ def _atom_entry(entry: ET.Element, xhtml: list[str]) -> dict:
         {"href": _attr(link, "href"), "title": link.get("title")} for link in link_els
     ]
     summary = _first(entry, "summary", ATOM)
-    content = [_atom_text(c, xhtml) for c in _all(entry, "content", ATOM)]
-    description = _atom_text(summary, []) if summary is not None else None
+    content = [_atom_content(c, xhtml) for c in _all(entry, "content", ATOM)]
+    description = None
+    if summary is not None:
+        description = {"content_type": (summary.get("type") or "text").strip(), "mode": None, "value": _text(summary)}
     enclosures = [
         {"url": _attr(link, "href"), "enclosure_type": _attr(link, "type"), "length": _attr(link, "length")}
         for link in link_els if (link.get("rel") or "").strip() == "enclosure"
@@ -195,15 +196,15 @@ def read_feed(body: str | None, error: str | None) -> dict:
         }
         return {"status": "parsed", "feed": feed, "entries": [_atom_entry(e, xhtml) for e in _all(root, "entry", ATOM)]}
     if local == "RDF":
-        channel = _first(root, "channel")
+        channel = _first(root, "channel", ANY)
         feed = {
             "feed_type": "rss_1.0",
             "title": _text(_first(channel, "title")) if channel is not None else None,
             "description": _text(_first(channel, "description")) if channel is not None else None,
             "link": _text(_first(channel, "link")) if channel is not None else None,
         }
-        return {"status": "parsed", "feed": feed, "entries": [_rss_entry(i, True) for i in _all(root, "item")]}
-    channel = _first(root, "channel")
+        return {"status": "parsed", "feed": feed, "entries": [_rss_entry(i, True) for i in _all(root, "item", ANY)]}
+    channel = _first(root, "channel", ANY)
     version = (root.get("version") or "").strip()
     feed = {
         "feed_type": f"rss_{version}",
@@ -211,5 +212,5 @@ def read_feed(body: str | None, error: str | None) -> dict:
         "description": _text(_first(channel, "description")) if channel is not None else None,
         "link": _text(_first(channel, "link")) if channel is not None else None,
     }
-    items = (_all(channel, "item") if channel is not None else []) + _all(root, "item")
+    items = (_all(channel, "item") if channel is not None else []) + _all(root, "item", ANY)
     return {"status": "parsed", "feed": feed, "entries": [_rss_entry(i, False) for i in items]}

@@ -31,6 +31,9 @@ def collapse(text: str) -> str:
     return " ".join(text.split())
 
 
+HEAD_TAGS = {"head", "title", "base", "link", "meta", "style", "script", "noscript", "template", "object"}
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -57,6 +60,8 @@ class _PageReader(HTMLParser):
             self._anchor.append(s)
 
     def handle_starttag(self, tag, attrs):
+        if self._in_head and tag not in HEAD_TAGS:  # an unclosed head ends at the first element of the body
+            self._in_head = False
         if tag in HIDDEN_TAGS:
             self._hidden += 1
         elif tag == "head":
@@ -93,6 +98,8 @@ class _PageReader(HTMLParser):
             self._emit(" ")
 
     def handle_data(self, data):
+        if self._in_head and not self._in_title and not self._hidden and data.strip():
+            self._in_head = False
         self._emit(data)
 
 

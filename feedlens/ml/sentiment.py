@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import normalize
-from feedlens.session import work_root
+from feedlens.session import path_exists, work_root
 from feedlens.sources.tables import read_table
 
 VOCAB_SIZE = 262_144
@@ -107,10 +107,7 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, s
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The model saved for this data folder, trained and saved first if there is none."""
     path = model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return train_and_save(spark, data_dir)[0]
+    return PipelineModel.load(path) if path_exists(spark, path) else train_and_save(spark, data_dir)[0]
 
 
 def score(model: PipelineModel, df: DataFrame, keep_words: bool = False) -> DataFrame:

@@ -41,8 +41,8 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _root_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    snaps, read = _read(spark, data_dir)
-    return snaps, cr.root_links(snaps, read)
+    snaps = _snapshots(spark, data_dir)
+    return snaps, cr.root_links(snaps, pg.read_pages(snaps.filter(cr.is_root())))  # only roots are parsed
 
 
 def link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,14 +265,14 @@ def term_weights(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def documents_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on shared documents with ``1 - toxic`` standing in for sentiment; tag every document."""
-    # Cleaned once and kept: training and scoring both read every cleaned document.
-    docs = read_table(spark, data_dir, "documents").select("doc_id", tx.normalize(F.col("text")).alias("text"))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    raw = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("toxic")).cast("double").alias("label"))
-    train = docs.join(labels, "doc_id").filter(F.col("text").isNotNull() & F.col("label").isNotNull())
-    model = ml.fit(train)
-    scored = ml.score(model, docs.filter(F.col("text").isNotNull()))
-    return scored.select("doc_id", "text", "prediction", "sentiment")
+    labelled = raw.join(labels, "doc_id").filter(F.col("text").isNotNull() & F.col("label").isNotNull())
+    model = ml.fit(labelled.select(tx.normalize(F.col("text")).alias("text"), "label"))
+    # A missing text is scored as one without known terms: cleaned texts hold letters only, never the digit.
+    clean = tx.normalize(F.col("text"))
+    scored = ml.score(model, raw.select("doc_id", F.coalesce(clean, F.lit("0")).alias("text"), F.col("text").isNull().alias("missing")))
+    return scored.select("doc_id", F.when(~F.col("missing"), F.col("text")).alias("text"), "prediction", "sentiment")
 
 
 def conversation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

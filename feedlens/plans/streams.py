@@ -27,7 +27,6 @@ SCORED_SCHEMA = (
     "p_positive double, sentiment string, batch long"
 )
 REPORT_SCHEMA = "line_no int, line string, batch long"
-CONSOLE_LINES = 20
 
 
 def _stop_when_done(query) -> None:
@@ -66,8 +65,8 @@ def scoring_stream(spark: SparkSession, source: DataFrame, model, checkpoint: st
 
     The model is loaded once, before the stream starts. A batch with no scored
     row writes nothing. The block goes to a text folder per batch id (written by
-    many tasks, lines in order across part files) and its first lines to the
-    console.
+    many tasks, lines in order across part files) and, one partition at a time, to
+    the console.
     """
 
     def handle(new: DataFrame, batch_id: int) -> None:
@@ -87,8 +86,8 @@ def scoring_stream(spark: SparkSession, source: DataFrame, model, checkpoint: st
             fs.append_partition(block, report_table, batch_id)
             block.orderBy("line_no").select("line").write.mode("overwrite").text(f"{report_text}/batch={batch_id}")
             if console:
-                head = [r.line for r in block.orderBy("line_no").limit(CONSOLE_LINES).collect()]
-                print("\n".join(head))
+                for r in block.orderBy("line_no").select("line").toLocalIterator():
+                    print(r.line)
             block.unpersist()
         finally:
             scored.unpersist()

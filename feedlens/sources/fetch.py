@@ -14,6 +14,7 @@ body, error)``; the default uses the standard library and also reads
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.urls import host
 
-Transport = Callable[[str, list, float], tuple]
+Transport = Callable[[str, list, float, float], tuple]
 
 RESPONSE_SCHEMA = "request_id long, url string, polled_ms long, http_status int, body string, error string"
 DEFAULT_CONNECT_MS = 1000
@@ -36,11 +37,34 @@ def _decode(raw: bytes, charset: str | None) -> str:
     return raw.decode(charset or "utf-8", errors="replace")
 
 
-def http_get(url: str, headers: list, timeout_s: float) -> tuple:
-    """GET with headers and a timeout, following redirects; failures become an error text."""
+def _with_read_timeout(connection: type, read_s: float) -> type:
+    """A connection class that waits ``read_s`` for data, whatever its timeout for connecting."""
+
+    class Connection(connection):
+        def connect(self):
+            super().connect()
+            self.sock.settimeout(read_s)
+
+    return Connection
+
+
+def _opener(read_s: float) -> urllib.request.OpenerDirector:
+    class Http(urllib.request.HTTPHandler):
+        def http_open(self, req):
+            return self.do_open(_with_read_timeout(http.client.HTTPConnection, read_s), req)
+
+    class Https(urllib.request.HTTPSHandler):
+        def https_open(self, req):
+            return self.do_open(_with_read_timeout(http.client.HTTPSConnection, read_s), req)
+
+    return urllib.request.build_opener(Http, Https)
+
+
+def http_get(url: str, headers: list, connect_s: float, read_s: float) -> tuple:
+    """GET with headers and timeouts for connecting and reading, following redirects; failures become an error text."""
     req = urllib.request.Request(url, headers={h["name"]: h["value"] for h in headers or [] if h["name"]})
     try:
-        with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+        with _opener(read_s).open(req, timeout=connect_s) as resp:
             status = getattr(resp, "status", None) or 200
             return status, _decode(resp.read(), resp.headers.get_content_charset()), None
     except urllib.error.HTTPError as e:
@@ -61,14 +85,17 @@ def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int |
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                timeout = max(r.connect_ms or DEFAULT_CONNECT_MS, r.read_ms or DEFAULT_READ_MS) / 1000.0
                 headers = list(r.headers) if r.headers is not None else []
                 polled = int(time.time() * 1000)
-                status, body, error = get(r.url, headers, timeout)
+                status, body, error = get(r.url, headers, r.connect_ms / 1000, r.read_ms / 1000)
                 out.append((r.request_id, r.url, polled, status, body, error))
             yield pd.DataFrame(out, columns=["request_id", "url", "polled_ms", "http_status", "body", "error"]).astype(
                 {"http_status": "Int32"}
             )
 
+    # Defaults are set here, as a missing number reaches the workers as NaN.
+    requests = requests.withColumns({
+        "connect_ms": F.coalesce("connect_ms", F.lit(DEFAULT_CONNECT_MS)), "read_ms": F.coalesce("read_ms", F.lit(DEFAULT_READ_MS)),
+    })
     spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, host(F.col("url")))
     return spread.mapInPandas(run, RESPONSE_SCHEMA)

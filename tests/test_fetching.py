@@ -7,7 +7,8 @@ from feedlens.sources.tables import FEED_SOURCES, WATCHED_SITES
 
 
 def _transport(pages):
-    def get(url, headers, timeout_s):
+    def get(url, headers, connect_s, read_s):
+        assert 0 < connect_s < 60 and 0 < read_s < 60
         if url not in pages:
             return None, None, "ConnectionError: unreachable"
         status, body = pages[url]
