@@ -44,20 +44,20 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def baseline_ids(snaps: DataFrame) -> DataFrame:
-    """``(snap_id)`` of every baseline. ``snaps``: site_url, url, snap_id, polled_ms, ttl_ms."""
+    """``(snap_id, is_first)`` of every baseline. ``snaps``: site_url, url, snap_id, polled_ms, ttl_ms."""
     heads = snaps.groupBy(*KEYS).agg(F.min(F.struct("polled_ms", "snap_id")).alias("h")).select(
-        F.col("h.snap_id").alias("sid")
+        F.col("h.snap_id").alias("sid"), F.lit(True).alias("is_first")
     )
     jumps = _checkpointed(_successors(snaps).filter(F.col("nxt").isNotNull()))
     found = _checkpointed(heads)
     while not jumps.isEmpty():
-        reached = found.join(jumps, found.sid == jumps.src).select(F.col("nxt").alias("sid"))
+        reached = found.join(jumps, found.sid == jumps.src).select(F.col("nxt").alias("sid"), F.lit(False).alias("is_first"))
         found = _checkpointed(found.unionByName(reached))
         a, b = jumps.alias("a"), jumps.alias("b")
         jumps = _checkpointed(
             a.join(b, F.col("a.nxt") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.nxt").alias("nxt"))
         )
-    return found.select(F.col("sid").alias("snap_id"))
+    return found.withColumnRenamed("sid", "snap_id")
 
 
 def _bucket(t: Column, width: Column) -> Column:
@@ -74,20 +74,16 @@ def periods(snaps: DataFrame) -> DataFrame:
     width = F.greatest(F.col("ttl_ms"), F.lit(1))
     bases = snaps.join(ids, "snap_id").select(
         *KEYS, F.col("snap_id").alias("baseline_snap_id"), F.col("polled_ms").alias("baseline_ms"),
-        F.col("text").alias("baseline_text"), F.col("ttl_ms").alias("b_ttl"),
+        F.col("text").alias("baseline_text"), F.col("ttl_ms").alias("b_ttl"), "is_first",
         F.explode(F.array(_bucket(F.col("polled_ms"), width), _bucket(F.col("polled_ms"), width) + 1)).alias("bucket"),
     )
     rows = snaps.withColumn("bucket", _bucket(F.col("polled_ms"), width))
     joined = rows.join(bases, [*KEYS, "bucket"]).filter(
         (F.col("polled_ms") >= F.col("baseline_ms")) & (F.col("polled_ms") <= F.col("baseline_ms") + F.col("b_ttl"))
     )
-    first = snaps.groupBy(*KEYS).agg(F.min(F.struct("polled_ms", "snap_id")).alias("h")).select(
-        *KEYS, F.col("h.snap_id").alias("first_snap_id")
-    )
-    return joined.join(first, KEYS).select(
+    return joined.select(
         *snaps.columns, "baseline_snap_id", "baseline_ms", "baseline_text",
-        (F.col("snap_id") == F.col("baseline_snap_id")).alias("is_baseline"),
-        (F.col("baseline_snap_id") == F.col("first_snap_id")).alias("is_first"),
+        (F.col("snap_id") == F.col("baseline_snap_id")).alias("is_baseline"), "is_first",
     )
 
 

@@ -53,41 +53,40 @@ def with_dates(entries: DataFrame) -> DataFrame:
     return entries.withColumn("entry_date_ms", entry_date()).withColumn("mark_value_ms", mark_value())
 
 
-def poll_marks(dated: DataFrame, prior_marks: DataFrame | None = None, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """One row per poll: ``feed_url, poll_id, polled_ms, entries, poll_mark_ms, mark_before_ms, mark_after_ms``.
-
-    ``dated`` holds deduplicated entries with ``mark_value_ms`` (see
-    ``with_dates``). ``prior_marks`` optionally holds ``(feed_url, mark_ms)``:
-    the marks left by polls processed earlier (a stream's state).
-    """
-    polls = dated.groupBy("feed_url", "poll_id", "polled_ms").agg(
+def poll_values(dated: DataFrame) -> DataFrame:
+    """One row per poll with its number of entries and greatest mark value (``poll_mark_ms``)."""
+    return dated.groupBy("feed_url", "poll_id", "polled_ms").agg(
         F.count(F.lit(1)).alias("entries"), F.max("mark_value_ms").alias("poll_mark_ms")
     )
+
+
+def with_greatest_before(polls: DataFrame, values: dict[str, str], bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Adds, for each ``{new column: value column}``, the greatest value of the feed's earlier polls."""
     polls = polls.withColumn("bucket", F.floor(F.col("polled_ms") / F.lit(bucket_ms)))
     inside = (
         Window.partitionBy("feed_url", "bucket")
         .orderBy("polled_ms", "poll_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    whole = Window.partitionBy("feed_url", "bucket")
-    polls = polls.withColumn("inside_before", F.max("poll_mark_ms").over(inside)).withColumn(
-        "bucket_mark", F.max("poll_mark_ms").over(whole)
-    )
-    buckets = polls.groupBy("feed_url", "bucket").agg(F.max("bucket_mark").alias("bucket_mark"))
     across = Window.partitionBy("feed_url").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("feed_url", "bucket", F.max("bucket_mark").over(across).alias("buckets_before"))
-    polls = polls.join(buckets, ["feed_url", "bucket"], "left")
-    before = F.greatest(F.col("inside_before"), F.col("buckets_before"))
-    if prior_marks is not None:
-        polls = polls.join(prior_marks.select("feed_url", F.col("mark_ms").alias("prior_mark")), "feed_url", "left")
-        before = F.greatest(before, F.col("prior_mark"))
-    return polls.select(
-        "feed_url", "poll_id", "polled_ms", "entries", "poll_mark_ms",
-        before.alias("mark_before_ms"),
-        F.greatest(before, F.col("poll_mark_ms")).alias("mark_after_ms"),
+    buckets = polls.groupBy("feed_url", "bucket").agg(*[F.max(v).alias(f"{n}_bucket") for n, v in values.items()])
+    buckets = buckets.select("feed_url", "bucket", *[F.max(f"{n}_bucket").over(across).alias(f"{n}_across") for n in values])
+    columns = [c for c in polls.columns if c != "bucket"]
+    polls = polls.select("*", *[F.max(v).over(inside).alias(f"{n}_inside") for n, v in values.items()])
+    return polls.join(buckets, ["feed_url", "bucket"], "left").select(
+        *columns, *[F.greatest(f"{n}_inside", f"{n}_across").alias(n) for n in values]
     )
 
 
+def poll_marks(dated: DataFrame) -> DataFrame:
+    """One row per poll: ``feed_url, poll_id, polled_ms, entries, poll_mark_ms, mark_before_ms, mark_after_ms``.
+
+    ``dated`` holds deduplicated entries with ``mark_value_ms`` (see ``with_dates``).
+    """
+    polls = with_greatest_before(poll_values(dated), {"mark_before_ms": "poll_mark_ms"})
+    return polls.withColumn("mark_after_ms", F.greatest("mark_before_ms", "poll_mark_ms"))
+
+
 def judge_entries(dated: DataFrame, marks: DataFrame) -> DataFrame:
     """Attach ``mark_before_ms`` and ``passes`` to every deduplicated entry."""
     m = marks.select("poll_id", "mark_before_ms")
@@ -97,23 +96,14 @@ def judge_entries(dated: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def judged_entries(items: DataFrame, prior_marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def judged_entries(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deduplicate, date and judge entries. Returns ``(judged entries, poll marks)``."""
     dated = with_dates(distinct_entries(items))
-    marks = poll_marks(dated, prior_marks)
+    marks = poll_marks(dated)
     return judge_entries(dated, marks), marks
 
 
-def new_entries(items: DataFrame, prior_marks: DataFrame | None = None) -> DataFrame:
+def new_entries(items: DataFrame) -> DataFrame:
     """The entries that pass the new-entry rule, with every input column kept."""
-    judged, _ = judged_entries(items, prior_marks)
+    judged, _ = judged_entries(items)
     return judged.filter("passes")
-
-
-def final_marks(marks: DataFrame, prior_marks: DataFrame | None = None) -> DataFrame:
-    """Each feed's mark after all given polls: ``(feed_url, mark_ms)``."""
-    latest = marks.groupBy("feed_url").agg(F.max("mark_after_ms").alias("mark_ms"))
-    if prior_marks is None:
-        return latest
-    both = latest.unionByName(prior_marks.select("feed_url", "mark_ms"))
-    return both.groupBy("feed_url").agg(F.max("mark_ms").alias("mark_ms"))

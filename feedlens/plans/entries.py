@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from feedlens.functions import text as tx
 from feedlens.functions.urls import host_or_empty
 from feedlens.operators import marks as mk
-from feedlens.sources.tables import read_table
+from feedlens.session import new_work_dir
+from feedlens.sources.tables import read_stream, read_table
+from feedlens.streaming import entry_table
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
@@ -110,33 +112,11 @@ def entry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entry_versions(items: DataFrame) -> DataFrame:
-    """Reduce entry rows to one row per ``(feed_url, uri)``: the newest version and its history.
-
-    The kept version is the row with the greatest (updated_ms, else
-    published_ms; then polled_ms, poll_id, position). The reduction is
-    associative and commutative, so merging batches in any order gives the
-    same table; see ``feedlens.streaming.entry_table`` for the streaming merge.
-    """
-    rows = items.filter(F.col("uri").isNotNull())
-    version = F.struct(
-        F.coalesce("updated_ms", "published_ms").isNotNull().alias("dated"),
-        F.coalesce("updated_ms", "published_ms").alias("when"),
-        "polled_ms", "poll_id", "position",
-        "title", F.col("description.value").alias("description_value"), "published_ms", "updated_ms",
-    )
-    return rows.groupBy("feed_url", "uri").agg(
-        F.max(version).alias("v"),
-        F.min("polled_ms").alias("first_seen_ms"),
-        F.max("polled_ms").alias("last_seen_ms"),
-        F.count_distinct("poll_id").alias("polls"),
-    )
-
-
 def entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries table keyed by (feed_url, uri) after merging all polled rows."""
-    v = entry_versions(_items(spark, data_dir))
-    return v.select(
+    """The entries table keyed by (feed_url, uri): every micro-batch of polled rows is merged into it."""
+    work = new_work_dir(spark, "entry_upsert")
+    entry_table.run_entry_table_stream(spark, read_stream(spark, data_dir, "feed_items"), work).awaitTermination()
+    return entry_table.current_entries(spark, work).select(
         "feed_url", "uri", "v.title", "v.description_value", "v.published_ms", "v.updated_ms",
         "first_seen_ms", "last_seen_ms", "polls",
     )

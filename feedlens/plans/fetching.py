@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,24 +22,39 @@ from feedlens.sources import fetch as ft
 from feedlens.sources import pages as pg
 from feedlens.sources.tables import FEED_POLLS, PAGE_SNAPSHOTS, read_table
 
+TICK_MS = 60_000
+
 
 def _written(df: DataFrame, path: str, schema) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def feed_requests(sources: DataFrame, due_at_ms: int | None = None, tick_s: int = 60) -> DataFrame:
+def _period_seconds() -> Column:
+    """Seconds between polls of a source: at least one, a minute unless set."""
+    return F.greatest(F.coalesce("poll_seconds", F.lit(TICK_MS // 1000)), F.lit(1))
+
+
+def _due(since: Column, now: Column, first: Column) -> Column:
+    """Whether a poll is planned after ``since`` and not after ``now``; polls are planned from ``first`` on."""
+    period = _period_seconds().cast("long") * 1000
+    return F.floor((now - first) / period) > F.floor((since - first) / period)
+
+
+def feed_requests(sources: DataFrame, due_at_ms: int | None = None, since_ms: int | None = None) -> DataFrame:
     """One request per distinct polled URL (the lowest source id's settings).
 
-    With ``due_at_ms`` only sources whose poll period (at least one second)
-    has a boundary within the last tick are kept.
+    With ``due_at_ms`` only sources with a poll planned since ``since_ms`` (by
+    default one minute earlier) are kept.
     """
-    urls = feed_urls(sources).filter(F.col("distinct_url_rank") == 1).select("source_id", "feed_url")
+    urls = feed_urls(sources).select("source_id", "feed_url")
     req = urls.join(sources.select("source_id", "request_headers", "connect_timeout_ms", "read_timeout_ms", "poll_seconds"), "source_id")
     if due_at_ms is not None:
-        period = F.greatest(F.coalesce(F.col("poll_seconds"), F.lit(tick_s)), F.lit(1)).cast("long") * 1000
-        now, before = F.lit(due_at_ms), F.lit(due_at_ms - tick_s * 1000)
-        req = req.filter(F.floor(now / period) > F.floor(before / period))
+        since = due_at_ms - TICK_MS if since_ms is None else since_ms
+        req = req.filter(_due(F.lit(since), F.lit(due_at_ms), F.lit(0)))
+    # Of the sources that are due with the same URL, one fetches it.
+    lowest = Window.partitionBy("feed_url").orderBy("source_id")
+    req = req.withColumn("_r", F.row_number().over(lowest)).filter("_r = 1")
     return req.select(
         F.col("source_id").alias("request_id"), F.col("feed_url").alias("url"),
         F.col("request_headers").alias("headers"),
@@ -47,6 +62,23 @@ def feed_requests(sources: DataFrame, due_at_ms: int | None = None, tick_s: int
     )
 
 
+def feed_poll_schedule(spark: SparkSession, data_dir: str, start_ms: int = 1_772_409_600_000, ticks: int = 1440) -> DataFrame:
+    """Which sources are due at each one-minute tick after ``start_ms``, and which of them fetches a shared URL.
+
+    Polls are planned from one second after the start. A source is due at a tick
+    when at least one of its polls was planned since the tick before.
+    """
+    sources = read_table(spark, data_dir, "feed_sources")
+    tick = F.explode(F.sequence(F.lit(start_ms + TICK_MS), F.lit(start_ms + ticks * TICK_MS), F.lit(TICK_MS)))
+    due = sources.select("*", tick.alias("tick_ms")).filter(_due(F.col("tick_ms") - TICK_MS, F.col("tick_ms"), F.lit(start_ms + 1000)))
+    return due.join(feed_urls(sources).select("source_id", "feed_url"), "source_id").select(
+        "source_id", "tick_ms", "feed_url", _period_seconds().cast("int").alias("period_seconds"),
+        F.coalesce("connect_timeout_ms", F.lit(5000)).alias("connect_timeout_ms"),
+        F.coalesce("read_timeout_ms", F.lit(5000)).alias("read_timeout_ms"),
+        (F.col("source_id") == F.min("source_id").over(Window.partitionBy("feed_url", "tick_ms"))).alias("fetch"),
+    )
+
+
 def poll_rows(responses: DataFrame) -> DataFrame:
     """Responses as ``feed_polls`` rows; the poll id is a hash of URL and poll time."""
     return responses.select(
@@ -55,9 +87,10 @@ def poll_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def poll_feeds(spark: SparkSession, sources: DataFrame, out: str, transport=None, due_at_ms=None) -> DataFrame:
+def poll_feeds(spark: SparkSession, sources: DataFrame, out: str, transport=None, due_at_ms=None,
+               since_ms=None) -> DataFrame:
     """One fetch round over the configured feeds, written to ``out`` as ``feed_polls`` rows."""
-    responses = ft.fetch(feed_requests(sources, due_at_ms), transport)
+    responses = ft.fetch(feed_requests(sources, due_at_ms, since_ms), transport)
     return _written(poll_rows(responses), out, FEED_POLLS)
 
 
@@ -68,12 +101,19 @@ def fetch_feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_feed_polls(spark: SparkSession, sources: DataFrame, table: str, checkpoint: str,
                         every: str = "60 seconds", transport=None) -> StreamingQuery:
-    """Poll the feeds that are due on every tick of a processing-time trigger, appending poll rows."""
+    """Poll the feeds that are due on every tick of a processing-time trigger, appending poll rows.
+
+    A source is due when a poll was planned since the tick before, however late
+    this tick comes. At the first tick after a start every source is due.
+    """
+    previous = 0
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def on_tick(df: DataFrame, batch_id: int) -> None:
+        nonlocal previous
         now = int(time.time() * 1000)
-        poll_feeds(spark, sources, f"{table}/batch={batch_id}", transport, due_at_ms=now)
+        poll_feeds(spark, sources, f"{table}/batch={batch_id}", transport, due_at_ms=now, since_ms=previous)
+        previous = now
 
     return (ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).start())

@@ -309,7 +309,7 @@ def entry_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored once. Entries without an id or whose newest version has no
     description value give no row.
     """
-    from feedlens.plans.entries import entry_versions
+    from feedlens.operators.versions import entry_versions
 
     v = entry_versions(read_table(spark, data_dir, "feed_items"))
     texts = v.filter(F.col("v.description_value").isNotNull()).select(

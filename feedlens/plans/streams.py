@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions import text as tx
 from feedlens.ml import sentiment as ml
+from feedlens.operators import marks as mk
 from feedlens.operators import report as rp
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
@@ -24,8 +25,9 @@ from feedlens.streaming import pages as ps
 
 SCORED_SCHEMA = (
     "poll_id long, position int, feed_url string, polled_ms long, text string, prediction double, "
-    "p_positive double, sentiment string, batch long"
+    "p_positive double, sentiment string, entry_date_ms long, change int, batch long"
 )
+SCORED_COLUMNS = ["poll_id", "position", "feed_url", "polled_ms", "text", "prediction", "p_positive", "sentiment"]
 REPORT_SCHEMA = "line_no int, line string, batch long"
 
 
@@ -35,20 +37,29 @@ def _stop_when_done(query) -> None:
 
 
 def new_entries_table(spark: SparkSession, source: DataFrame, checkpoint: str, table: str, trigger=None):
-    """Append each batch's passing entries, with all entry columns, to ``table``."""
+    """Append each batch's passing entries, with all entry columns, to ``table``.
 
-    def handle(new: DataFrame, batch_id: int) -> None:
+    ``new_entries_in`` reads the table without the entries that late polls withdrew.
+    """
+
+    def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
         fs.append_partition(new.select(*FEED_ITEMS.fieldNames()), table, batch_id)
 
     return fs.run_entry_stream(spark, source, checkpoint, handle, trigger)
 
 
+def new_entries_in(spark: SparkSession, checkpoint: str, table: str) -> DataFrame:
+    """The entries table as it stands after all polls processed so far."""
+    schema = T.StructType(FEED_ITEMS.fields + [T.StructField("batch", T.LongType())])
+    rows = _read_partitions(spark, table, schema, FEED_ITEMS.fieldNames()).withColumn("_date", mk.entry_date())
+    return fs.standing(rows, fs.raised_polls(spark, checkpoint), "_date").drop("_date")
+
+
 def new_entries_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new entries of every feed into an entries table; marks survive restarts."""
     work = new_work_dir(spark, "new_entries_to_table")
     _stop_when_done(new_entries_table(spark, read_stream(spark, data_dir, "feed_items"), f"{work}/checkpoint", f"{work}/entries"))
-    schema = T.StructType(FEED_ITEMS.fields + [T.StructField("batch", T.LongType())])
-    return _read_partitions(spark, f"{work}/entries", schema, FEED_ITEMS.fieldNames())
+    return new_entries_in(spark, f"{work}/checkpoint", f"{work}/entries")
 
 
 def _read_partitions(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
@@ -64,22 +75,29 @@ def scoring_stream(spark: SparkSession, source: DataFrame, model, checkpoint: st
     """Score each batch's new entries, append them, and write the batch's report block.
 
     The model is loaded once, before the stream starts. A batch with no scored
-    row writes nothing. The block goes to a text folder per batch id (written by
+    row writes nothing. Scored rows are appended with ``change`` 1; when a late
+    poll shows that entries scored before were not new, they are appended again
+    with ``change`` -1, so sums over the table are right at any time. The block goes to a text folder per batch id (written by
     many tasks, lines in order across part files) and, one partition at a time, to
     the console.
     """
 
-    def handle(new: DataFrame, batch_id: int) -> None:
+    def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
         texts = new.filter(F.col("description.value").isNotNull()).select(
-            "poll_id", "position", "feed_url", "polled_ms", tx.normalize(F.col("description.value")).alias("text")
+            "poll_id", "position", "feed_url", "polled_ms", tx.normalize(F.col("description.value")).alias("text"), "entry_date_ms"
         )
-        scored = ml.score(model, texts).select(
-            "poll_id", "position", "feed_url", "polled_ms", "text", "prediction", "p_positive", "sentiment"
-        ).persist()
+        scored = ml.score(model, texts).select(*SCORED_COLUMNS, "entry_date_ms", F.lit(1).alias("change")).persist()
         try:
+            changes = scored
+            if raised is not None:
+                earlier = _read_partitions(spark, scored_table, SCORED_SCHEMA, [*scored.columns, "batch"])
+                earlier = earlier.filter((F.col("batch") < batch_id) & (F.col("change") == 1)).drop("batch")
+                changes = scored.unionByName(fs.withdrawn(earlier, raised).withColumn("change", F.lit(-1)))
+            if changes.isEmpty():
+                return
+            fs.append_partition(changes, scored_table, batch_id)
             if scored.isEmpty():
                 return
-            fs.append_partition(scored, scored_table, batch_id)
             block = rp.blocks(scored.withColumn("b", F.lit(batch_id)), "b", "polled_ms").drop("batch")
             # The block's time is the latest poll time of the batch, so a replayed batch writes the same block.
             block = block.persist()
@@ -113,8 +131,8 @@ def _run_scoring(spark: SparkSession, data_dir: str, kind: str) -> str:
 def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the entry stream, keep new entries, clean and score each description, report each batch."""
     work = _run_scoring(spark, data_dir, "score_feed_stream")
-    cols = ["poll_id", "position", "feed_url", "polled_ms", "text", "prediction", "p_positive", "sentiment"]
-    return _read_partitions(spark, f"{work}/scored", SCORED_SCHEMA, cols)
+    rows = _read_partitions(spark, f"{work}/scored", SCORED_SCHEMA, [*SCORED_COLUMNS, "entry_date_ms", "change"])
+    return fs.standing(rows.filter("change = 1"), fs.raised_polls(spark, f"{work}/checkpoint")).select(*SCORED_COLUMNS)
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +142,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_MS = 600_000
+WINDOW_SCHEMA = "feed_url string, window_start_ms long, scored long, positive long, batch long"
 
 
 def sentiment_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,23 +150,23 @@ def sentiment_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The scoring stream appends scored rows to a table; a second stream reads
     that table and keeps the counts as a streaming aggregation. No watermark is
-    set, so no row is dropped as late; the counts table is rewritten each batch.
+    set, so no row is dropped as late. Entries withdrawn by late polls are taken
+    off again. Each batch writes only the windows it changed; the newest count of a window holds.
     """
     work = _run_scoring(spark, data_dir, "sentiment_window_stream")
     scored = spark.readStream.schema(SCORED_SCHEMA).parquet(f"{work}/scored")
     counts = scored.groupBy(
         "feed_url", (F.floor(F.col("polled_ms") / WINDOW_MS) * WINDOW_MS).alias("window_start_ms")
-    ).agg(F.count(F.lit(1)).alias("scored"), F.count(F.when(F.col("prediction") > 0, 1)).alias("positive"))
-    counts = counts.withColumn("negative", F.col("scored") - F.col("positive"))
+    ).agg(F.sum("change").alias("scored"), F.sum(F.when(F.col("prediction") > 0, F.col("change")).otherwise(0)).alias("positive"))
     table = f"{work}/window_counts"
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(table)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write)
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: fs.append_partition(df, table, batch_id))
          .option("checkpointLocation", f"{work}/window_checkpoint").trigger(availableNow=True).start())
     _stop_when_done(q)
-    return spark.read.parquet(table)
+    keys, values = ["feed_url", "window_start_ms"], ["scored", "positive"]
+    rows = _read_partitions(spark, table, WINDOW_SCHEMA, [*keys, *values, "batch"])
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("n")).filter("n.scored > 0")
+    return newest.select(*keys, *[f"n.{v}" for v in values], (F.col("n.scored") - F.col("n.positive")).alias("negative"))
 
 
 def restart_poll(items: DataFrame) -> int:
@@ -161,48 +180,36 @@ def feed_stream_resume(spark: SparkSession, data_dir: str, restart: int | None =
     """Entries a fresh restart after poll ``restart`` passes again, compared with a resumed run.
 
     Run A processes the polls up to the restart poll, stops, and resumes from
-    its checkpoint for the rest; it equals the batch rule. Run B processes the
-    second part with a new checkpoint, so its marks start empty and the backlog
-    passes again. The rows that pass in B but not in A are returned.
+    its checkpoint for the rest; it equals the batch rule. Run B is the same up
+    to there and then processes the rest with a new checkpoint, so its marks
+    start empty and the backlog passes again. The rows that pass in B but not in
+    A are returned; they can only come from the second part.
     """
     items = read_table(spark, data_dir, "feed_items")
     r = restart if restart is not None else restart_poll(items)
     r_ms = items.filter(F.col("poll_id") == r).agg(F.min("polled_ms")).first()[0]
     first = (F.col("polled_ms") < r_ms) | ((F.col("polled_ms") == r_ms) & (F.col("poll_id") <= r))
     work = new_work_dir(spark, "feed_stream_resume")
-    parts = {"a": f"{work}/input_a/feed_items.parquet", "b1": f"{work}/input_b1/feed_items.parquet",
-             "b2": f"{work}/input_b2/feed_items.parquet"}
-    items.filter(first).write.mode("overwrite").parquet(parts["a"])
-    items.filter(first).write.mode("overwrite").parquet(parts["b1"])
-    items.filter(~first).write.mode("overwrite").parquet(parts["b2"])
-
-    def run(input_dir: str, checkpoint: str, table: str) -> None:
-        _stop_when_done(new_entries_table(spark, read_stream(spark, input_dir, "feed_items"), checkpoint, table))
-
-    run(f"{work}/input_a", f"{work}/ck_a", f"{work}/out_a")
-    items.filter(~first).write.mode("append").parquet(parts["a"])
-    run(f"{work}/input_a", f"{work}/ck_a", f"{work}/out_a")
-    run(f"{work}/input_b1", f"{work}/ck_b1", f"{work}/out_b")
-    run(f"{work}/input_b2", f"{work}/ck_b2", f"{work}/out_b2")
-    schema = "poll_id long, position int, feed_url string, batch long"
-    a = _read_partitions(spark, f"{work}/out_a", schema, ["poll_id", "position", "feed_url"])
-    b = _read_partitions(spark, f"{work}/out_b", schema, ["poll_id", "position", "feed_url"]).unionByName(
-        _read_partitions(spark, f"{work}/out_b2", schema, ["poll_id", "position", "feed_url"])
-    )
+    items.filter(first).write.parquet(f"{work}/resumed/feed_items.parquet")
+    items.filter(~first).write.parquet(f"{work}/fresh/feed_items.parquet")
+
+    def run(kind: str) -> DataFrame:
+        source, checkpoint, table = read_stream(spark, f"{work}/{kind}", "feed_items"), f"{work}/{kind}_state", f"{work}/{kind}_out"
+        _stop_when_done(new_entries_table(spark, source, checkpoint, table))
+        return new_entries_in(spark, checkpoint, table)
+
+    run("resumed")
+    items.filter(~first).write.mode("append").parquet(f"{work}/resumed/feed_items.parquet")
+    a, b = run("resumed"), run("fresh")
     return b.join(a, ["poll_id", "position"], "left_anti").dropDuplicates(["poll_id", "position"]).select(
         "poll_id", "position", "feed_url", F.lit("fresh_state").alias("restart_kind")
     )
 
 
-WATCH_SCHEMA = (
-    "snap_id long, crawl_id long, site_url string, url string, polled_ms long, html string, reason string, batch long"
-)
-
-
 def watch_sites_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch configured sites through the stored crawls, emitting new, expired and changed pages."""
     settings = site_settings(read_table(spark, data_dir, "watched_sites"))
     work = new_work_dir(spark, "watch_sites_stream")
     source = read_stream(spark, data_dir, "page_snapshots")
     _stop_when_done(ps.run_watch_stream(spark, source, settings, f"{work}/checkpoint", f"{work}/emitted"))
-    return _read_partitions(spark, f"{work}/emitted", WATCH_SCHEMA, ps.EMITTED_COLUMNS)
+    return ps.emitted_pages(spark, f"{work}/emitted")

@@ -1,25 +1,24 @@
-"""The entry stream: new entries per feed, kept across restarts by checkpointed state.
-
-Each micro-batch runs the batch rule of ``feedlens.operators.marks`` with the
-marks left by earlier batches. The per-feed marks and the ids of polls already
-seen live as tables inside the query's checkpoint folder, one partition per
-batch id (see ``feedlens.streaming.state``):
-
-    <checkpoint>/marks/batch=N   (feed_url, mark_ms) of every feed seen up to batch N
-    <checkpoint>/polls/batch=N   (poll_id) of polls processed by batch N
-    <checkpoint>/polls_full/batch=N   every poll id processed up to batch N, every few batches
-
-The marks partition is the whole state, one short row per feed, so batch N
-reads only the latest completed marks partition below N. Every write of batch
-N overwrites its own partition, so a batch that is replayed after a failure
-produces the same rows again. A restart with the same checkpoint resumes with
-the marks; a new checkpoint starts with no marks. Keeping the state per feed
-(not per entry) lets the judging itself run as ordinary shuffles: entries are
-reduced to one row per poll before the per-feed scan, so a busy feed does not
-become one large task.
+"""The entry stream: new entries per feed, the same whatever the order and grouping of the polls.
+
+Each micro-batch runs the rule of ``feedlens.operators.marks``. What earlier
+batches left is one short row per poll, kept inside the query's checkpoint folder:
+
+    <checkpoint>/polls   (feed_url, poll_id, polled_ms, poll_mark_ms) of every poll processed
+
+A poll is judged against the greatest mark value of all polls before it in
+poll time. Of the feed's stored polls, those older than the batch's own are
+reduced to one mark; only later ones take part in the scan, so a batch in time
+order scans its own polls alone.
+
+A poll that arrives after later polls of its feed can raise the marks of these.
+Marks only rise, so entries that passed can turn out not to be new, never the
+reverse. Such polls are handed on as *raised* polls ``(poll_id, mark_was_ms,
+mark_before_ms)``, and ``standing`` leaves out the entries that they withdraw.
 
 A poll is assumed to arrive whole in one micro-batch (one poll's rows are
-written together); a poll re-delivered in a later batch is ignored.
+written together); a poll delivered again in a later batch is ignored. A
+replayed batch overwrites its own partitions. A restart with the same
+checkpoint resumes with the marks; a new checkpoint starts without any.
 """
 
 from __future__ import annotations
@@ -33,59 +32,84 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators import marks as mk
 from feedlens.streaming import state as st
 
-MARKS_SCHEMA = "feed_url string, mark_ms long"
-POLLS_SCHEMA = "poll_id long"
+POLLS_SCHEMA = "feed_url string, poll_id long, polled_ms long, poll_mark_ms long"
+RAISED_SCHEMA = "poll_id long, mark_was_ms long, mark_before_ms long"
 
 
-def judge_batch(spark: SparkSession, rows: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
-    """Judge one micro-batch against the marks of earlier batches and record the new state.
+def judge_batch(rows: DataFrame, polls: st.StateTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Judge one micro-batch and record its polls. Returns ``(judged entries, raised polls)``.
 
-    Returns the judged entries (all input columns plus ``entry_date_ms``,
-    ``mark_value_ms``, ``mark_before_ms`` and ``passes``).
+    Judged entries have all input columns plus ``entry_date_ms``,
+    ``mark_value_ms``, ``mark_before_ms`` and ``passes``.
     """
-    polls_path, full_path, marks_path = f"{checkpoint}/polls", f"{checkpoint}/polls_full", f"{checkpoint}/marks"
-    seen_full, full_id = st.latest_full(spark, full_path, POLLS_SCHEMA, batch_id)
-    seen_recent = st.deltas_between(spark, polls_path, POLLS_SCHEMA, full_id, batch_id)
-    parts = [p for p in (seen_full, seen_recent) if p is not None]
-    seen = None if not parts else parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    prior, _ = st.latest_full(spark, marks_path, MARKS_SCHEMA, batch_id)
-    if seen is not None:
-        rows = rows.join(seen, "poll_id", "left_anti")
-    judged, marks = mk.judged_entries(rows, prior)
-    judged = judged.persist()
-    mk.final_marks(marks, prior).write.mode("overwrite").parquet(f"{marks_path}/batch={batch_id}")
-    rows.select("poll_id").distinct().write.mode("overwrite").parquet(f"{polls_path}/batch={batch_id}")
-    if batch_id % st.COMPACT_EVERY == 0:
-        # Every few batches all seen poll ids go into one partition, so a batch opens few files.
-        written = spark.read.schema(POLLS_SCHEMA).parquet(f"{polls_path}/batch={batch_id}")
-        full = written if seen is None else seen.unionByName(written).distinct()
-        full.write.mode("overwrite").parquet(f"{full_path}/batch={batch_id}")
-    return judged
+    known = polls.before(batch_id)
+    dated = mk.with_dates(mk.distinct_entries(rows.join(known, "poll_id", "left_anti")))
+    new = polls.write(mk.poll_values(dated).drop("entries"), batch_id)
+    starts = new.groupBy("feed_url").agg(F.min("polled_ms").alias("start_ms"))
+    known = known.join(starts, "feed_url")
+    older = known.filter("polled_ms < start_ms").groupBy("feed_url").agg(F.max("poll_mark_ms").alias("older_ms"))
+    later = known.filter("polled_ms >= start_ms").drop("start_ms").withColumn("known_mark_ms", F.col("poll_mark_ms"))
+    scanned = new.withColumn("known_mark_ms", F.lit(None).cast("long")).unionByName(later)
+    scanned = mk.with_greatest_before(scanned, {"now_ms": "poll_mark_ms", "was_ms": "known_mark_ms"})
+    marks = scanned.join(older, "feed_url", "left").select(
+        "poll_id", F.col("known_mark_ms").isNotNull().alias("known"),
+        F.greatest("was_ms", "older_ms").alias("mark_was_ms"), F.greatest("now_ms", "older_ms").alias("mark_before_ms"),
+    )
+    raised = marks.filter(F.col("known") & ~F.col("mark_was_ms").eqNullSafe(F.col("mark_before_ms"))).drop("known")
+    return mk.judge_entries(dated, marks.filter(~F.col("known"))), raised
+
+
+def standing(entries: DataFrame, raised: DataFrame, date: str = "entry_date_ms") -> DataFrame:
+    """The entries that passed and that no poll raised later has withdrawn."""
+    highest = raised.groupBy("poll_id").agg(F.max("mark_before_ms").alias("_mark"))
+    kept = entries.join(highest, "poll_id", "left").filter(F.col("_mark").isNull() | (F.col(date) > F.col("_mark")))
+    return kept.select(*entries.columns)
+
+
+def withdrawn(entries: DataFrame, raised: DataFrame) -> DataFrame:
+    """The entries that stood until the polls ``raised`` by one batch withdrew them."""
+    date, was = F.col("entry_date_ms"), F.col("mark_was_ms")
+    gone = entries.join(raised, "poll_id").filter((date <= F.col("mark_before_ms")) & (was.isNull() | (date > was)))
+    return gone.select(*entries.columns)
+
+
+def raised_polls(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Every poll whose mark a late poll raised, over all batches so far."""
+    path = f"{checkpoint}/raised"
+    found = st.partitions(spark, path, RAISED_SCHEMA, st.written_batches(spark, path))
+    return spark.createDataFrame([], RAISED_SCHEMA) if found is None else found
 
 
 def run_entry_stream(
     spark: SparkSession,
     source: DataFrame,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, DataFrame | None, int], None],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the entry stream; ``handle(new_entries, batch_id)`` receives each batch's passing entries.
+    """Start the entry stream; ``handle(new_entries, raised, batch_id)`` receives each batch's passing entries.
 
-    ``trigger`` defaults to ``{"availableNow": True}``; a service would pass
-    ``{"processingTime": "60 seconds"}``.
+    ``raised`` holds the stored polls whose mark the batch raised, or is None
+    when there are none, as in any batch in time order. ``trigger`` defaults to
+    ``{"availableNow": True}``; a service would pass ``{"processingTime": "60 seconds"}``.
     """
+    polls = st.StateTable(spark, f"{checkpoint}/polls", POLLS_SCHEMA)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
             if df.isEmpty():
                 return
-            judged = judge_batch(spark, df, checkpoint, batch_id)
+            judged, raised = judge_batch(df, polls, batch_id)
+            judged, raised = judged.persist(), raised.persist()
             try:
-                handle(judged.filter("passes"), batch_id)
+                late = not raised.isEmpty()
+                if late:
+                    raised.write.mode("overwrite").parquet(f"{checkpoint}/raised/batch={batch_id}")
+                handle(judged.filter("passes"), raised if late else None, batch_id)
             finally:
                 judged.unpersist()
+                raised.unpersist()
         finally:
             df.unpersist()
 

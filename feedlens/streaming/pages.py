@@ -1,25 +1,25 @@
-"""Watching sites as a stream: emit pages that are new, expired or changed, with per-page state.
-
-Each micro-batch holds whole crawls (a root and the pages fetched from its
-links). Candidates are the crawl's one-hop pages of configured sites. The
-state of each page, its current baseline (snapshot id, time, text and TTL),
-lives in tables inside the checkpoint folder, one partition per batch id
-(see ``feedlens.streaming.state``):
-
-    <checkpoint>/baselines/batch=N        pages touched by batch N and their baseline after it
-    <checkpoint>/baselines_full/batch=N   every page's baseline after batch N, every few batches
-
-A batch reads the latest full partition below its id and the deltas written
-after it, so the history it reads stays short however long the stream runs.
-
-A batch seeds each page with its baseline from earlier batches and then runs
-the batch change rule (``feedlens.operators.baselines``): with the seed as the
-first row, later baselines of the page come out as 'expired' and pages
-without a seed as 'new'. Emitted pages are appended to a table partition per
-batch id; a replayed batch overwrites its own partitions, and a restart from
-the checkpoint continues from the stored baselines, so no page is emitted
-twice. Snapshots are expected to arrive in time order per page; a snapshot
-older than its page's stored baseline is judged against that baseline.
+"""Watching sites as a stream: emit pages that are new, expired or changed, in any order of arrival.
+
+Candidates are the one-hop pages of each crawl of configured sites. The state
+lives in tables inside the checkpoint folder, one partition per batch id (see
+``feedlens.streaming.state``):
+
+    <checkpoint>/fetched/batch=N   the fetched snapshots of batch N, with their text
+    <checkpoint>/links/batch=N     the links to follow from the roots of batch N
+    <checkpoint>/baselines         every page's current baseline (snapshot id, time, text)
+
+In time order, a batch seeds each page with its baseline and runs the batch
+change rule (``feedlens.operators.baselines``) over its own snapshots alone:
+with the seed as the first row, later baselines come out as 'expired' and pages
+without a seed as 'new'. Two things reopen a page, which is then judged again
+from all its stored snapshots: a snapshot no later than the page's baseline, and
+a crawl whose snapshots arrive in several batches.
+
+The emitted table gets one partition per batch id. A reopened page's snapshots
+are all written again, with a null reason when they are no longer emitted, and
+``emitted_pages`` keeps each snapshot's newest row. A replayed batch overwrites
+its own partitions, so no page is emitted twice. Thresholds and cache times are
+those of the current settings, also after a restart with others.
 """
 
 from __future__ import annotations
@@ -33,70 +33,97 @@ from feedlens.operators import crawl as cr
 from feedlens.sources import pages as pg
 from feedlens.streaming import state as st
 
-STATE_SCHEMA = "site_url string, url string, baseline_snap_id long, baseline_ms long, baseline_text string, ttl_ms long"
-STATE_COLUMNS = ["site_url", "url", "baseline_snap_id", "baseline_ms", "baseline_text", "ttl_ms"]
+BASELINE_SCHEMA = "site_url string, url string, version long, baseline_ms long, baseline_snap_id long, baseline_text string"
+FETCHED_SCHEMA = "snap_id long, crawl_id long, site_url string, url string, polled_ms long, html string, text string"
+LINK_SCHEMA = "crawl_id long, site_url string, resolved_url string, follow boolean"
 EMITTED_COLUMNS = ["snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "reason"]
+EMITTED_SCHEMA = (
+    "snap_id long, crawl_id long, site_url string, url string, polled_ms long, html string, reason string, batch long"
+)
 
 
-def _latest_per_page(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy(*bl.KEYS).agg(F.max(F.struct("baseline_ms", "baseline_snap_id", "baseline_text", "ttl_ms")).alias("s"))
-    return latest.select(*bl.KEYS, "s.*").select(*STATE_COLUMNS)
+def _newest_baselines(rows: DataFrame) -> DataFrame:
+    value = F.struct("version", "baseline_ms", "baseline_snap_id", "baseline_text")
+    return rows.groupBy(*bl.KEYS).agg(F.max(value).alias("s")).select(*bl.KEYS, "s.*")
 
 
-def _prior_state(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame | None:
-    full, full_id = st.latest_full(spark, f"{checkpoint}/baselines_full", STATE_SCHEMA, batch_id)
-    deltas = st.deltas_between(spark, f"{checkpoint}/baselines", STATE_SCHEMA, full_id, batch_id)
-    parts = [p for p in (full, deltas) if p is not None]
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _latest_per_page(rows)
+def _stored(spark: SparkSession, rows: DataFrame, path: str, schema: str, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch's rows; returns them as read back, and those of earlier batches."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    earlier = [i for i in st.written_batches(spark, path) if i < batch_id]
+    return st.partitions(spark, path, schema, [batch_id]), st.partitions(spark, path, schema, earlier)
 
 
-def emitted_in_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame, checkpoint: str, batch_id: int,
-                     table: str) -> None:
-    """Judge one batch of snapshots; write the new page state and the emitted pages to ``table``."""
+def _reopened(new: DataFrame, earlier: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Pages to judge again from their whole history."""
+    split = earlier.select("crawl_id").join(new.select("crawl_id").distinct(), "crawl_id", "left_semi").distinct()
+    parts = new.select("crawl_id", *bl.KEYS).unionByName(earlier.select("crawl_id", *bl.KEYS)).join(split, "crawl_id", "left_semi")
+    late = new.join(baselines.select(*bl.KEYS, "baseline_ms"), bl.KEYS).filter("polled_ms <= baseline_ms")
+    return parts.select(*bl.KEYS).unionByName(late.select(*bl.KEYS)).distinct()
+
+
+def judge_batch(spark: SparkSession, snaps: DataFrame, settings: DataFrame, checkpoint: str, baselines: st.StateTable,
+                batch_id: int, table: str) -> None:
+    """Judge one batch of snapshots; write the new baselines and the emitted pages to ``table``."""
     read = pg.read_pages(snaps).persist()
-    links = cr.root_links(snaps, read)
-    cand = cr.one_hop(snaps, links).join(settings, "site_url")
-    cand = cand.filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
-    rows = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").select(
-        "snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "text", "ttl_ms", "threshold",
-        F.lit(False).alias("seed"),
+    fetched = snaps.filter(F.col("html").isNotNull()).join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
+    fetched = fetched.select("snap_id", "crawl_id", *bl.KEYS, "polled_ms", "html", "text").dropDuplicates(["snap_id"])
+    links = cr.root_links(snaps, read).filter("follow").select("crawl_id", "site_url", "resolved_url", "follow").distinct()
+    rows, earlier = _stored(spark, fetched, f"{checkpoint}/fetched", FETCHED_SCHEMA, batch_id)
+    links, earlier_links = _stored(spark, links, f"{checkpoint}/links", LINK_SCHEMA, batch_id)
+    read.unpersist()
+
+    prior, again = baselines.before(batch_id), None
+    if earlier is not None:
+        reopened = _reopened(rows, earlier, prior).persist()
+        if not reopened.isEmpty():
+            again = reopened
+            rows = rows.unionByName(earlier.join(again, bl.KEYS, "left_semi")).dropDuplicates(["snap_id"])
+            links = links.unionByName(earlier_links)
+            prior = prior.join(again, bl.KEYS, "left_anti")
+
+    pages = cr.one_hop(rows, links).join(settings, "site_url").filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
+    pages = pages.join(rows.select("snap_id", "text"), "snap_id").select(
+        "snap_id", "crawl_id", *bl.KEYS, "polled_ms", "html", "text", "ttl_ms", "threshold", F.lit(False).alias("seed"),
     )
-    prior = _prior_state(spark, checkpoint, batch_id)
-    if prior is not None:
-        touched = rows.select(*bl.KEYS, "threshold").distinct()
-        seeds = prior.join(touched, bl.KEYS).select(
-            F.col("baseline_snap_id").alias("snap_id"), F.lit(None).cast("long").alias("crawl_id"), *bl.KEYS,
-            F.col("baseline_ms").alias("polled_ms"), F.lit(None).cast("string").alias("html"),
-            F.col("baseline_text").alias("text"), "ttl_ms", "threshold", F.lit(True).alias("seed"),
-        )
-        rows = rows.unionByName(seeds)
-    assigned = bl.periods(rows).persist()
+    seeds = prior.join(pages.select(*bl.KEYS, "ttl_ms", "threshold").distinct(), bl.KEYS).select(
+        F.col("baseline_snap_id").alias("snap_id"), F.lit(None).cast("long").alias("crawl_id"), *bl.KEYS,
+        F.col("baseline_ms").alias("polled_ms"), F.lit(None).cast("string").alias("html"),
+        F.col("baseline_text").alias("text"), "ttl_ms", "threshold", F.lit(True).alias("seed"),
+    )
+    assigned = bl.periods(pages.unionByName(seeds)).persist()
+    baselines.write(_newest_baselines(assigned.withColumn("version", F.lit(batch_id).cast("long"))), batch_id)
     emitted = bl.changes(assigned).filter(~F.col("seed")).select(*EMITTED_COLUMNS)
-    state = _latest_per_page(assigned)
-    state.write.mode("overwrite").parquet(f"{checkpoint}/baselines/batch={batch_id}")
-    if batch_id % st.COMPACT_EVERY == 0:
-        written = spark.read.schema(STATE_SCHEMA).parquet(f"{checkpoint}/baselines/batch={batch_id}")
-        full = written if prior is None else _latest_per_page(prior.unionByName(written))
-        full.write.mode("overwrite").parquet(f"{checkpoint}/baselines_full/batch={batch_id}")
+    if again is not None:
+        emitted = rows.select("snap_id", "crawl_id", *bl.KEYS, "polled_ms").join(
+            emitted.select("snap_id", "html", "reason"), "snap_id", "left").select(*EMITTED_COLUMNS)
     emitted.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
     # A long-running stream must not keep every batch's cached rows.
     assigned.unpersist()
-    read.unpersist()
+    if earlier is not None:
+        reopened.unpersist()
+
+
+def emitted_pages(spark: SparkSession, table: str) -> DataFrame:
+    """The pages emitted so far, each snapshot by its newest row."""
+    ids = st.written_batches(spark, table)
+    if not ids:
+        return spark.createDataFrame([], EMITTED_SCHEMA).select(*EMITTED_COLUMNS)
+    rows = spark.read.schema(EMITTED_SCHEMA).parquet(table).filter(F.col("batch").isin(ids))
+    newest = rows.groupBy("snap_id").agg(F.max("batch").alias("batch"))
+    return rows.filter(F.col("reason").isNotNull()).join(newest, ["snap_id", "batch"]).select(*EMITTED_COLUMNS)
 
 
 def run_watch_stream(spark: SparkSession, source: DataFrame, settings: DataFrame, checkpoint: str,
                      table: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the watch stream over a stream of page snapshots; emitted pages go to ``table``."""
+    """Start the watch stream over a stream of page snapshots; emitted pages go to ``table`` (see ``emitted_pages``)."""
+    baselines = st.StateTable(spark, f"{checkpoint}/baselines", BASELINE_SCHEMA, _newest_baselines)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            if df.isEmpty():
-                return
-            emitted_in_batch(spark, df, settings, checkpoint, batch_id, table)
+            if not df.isEmpty():
+                judge_batch(spark, df, settings, checkpoint, baselines, batch_id, table)
         finally:
             df.unpersist()
 

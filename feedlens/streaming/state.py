@@ -5,17 +5,18 @@ checkpoint folder. A partition counts once its write has completed (its
 ``_SUCCESS`` marker exists), so a batch that failed half-way is invisible and
 its replay simply writes the partition again.
 
-Two shapes are used:
-
-- *full* partitions hold the whole state after batch N; a reader needs only
-  the latest one below its own batch id;
-- *delta* partitions hold only the keys a batch touched; a reader combines the
-  latest full snapshot with the deltas written after it, and a full snapshot
-  is written every ``COMPACT_EVERY`` batches so that this stays short.
+``StateTable`` keeps two kinds of partitions. A *delta* holds only what one
+batch changed. A *full* partition holds the whole state after its batch and is
+written every ``COMPACT_EVERY`` batches. A batch reads the latest full
+partition below its id and the deltas after it. Older partitions can no longer
+be asked for, because a stream replays its last batch at most; those that this
+run wrote are deleted, so a long run lists a fixed number of folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMPACT_EVERY = 16
@@ -45,15 +46,48 @@ def partitions(spark: SparkSession, path: str, schema: str, ids: list[int]) -> D
     return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
 
 
-def latest_full(spark: SparkSession, path: str, schema: str, below: int) -> tuple[DataFrame | None, int]:
-    """The latest full partition with a batch id below ``below`` and that id (-1 if none)."""
-    ids = [i for i in written_batches(spark, path) if i < below]
-    if not ids:
-        return None, -1
-    return partitions(spark, path, schema, ids[-1:]), ids[-1]
+class StateTable:
+    """State rows of one running stream, merged on read.
+
+    ``merge`` reduces the rows of several batches to the current ones (by
+    default all rows are kept). It must be associative: merged rows are merged again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark, self.path, self.full_path, self.schema = spark, path, f"{path}_full", schema
+        self.merge = merge or (lambda rows: rows)
+        self._own: set[tuple[str, int]] = set()
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The state that batches below ``batch_id`` left."""
+        full = self._latest_full(batch_id)
+        deltas = partitions(self.spark, self.path, self.schema,
+                            [i for i in written_batches(self.spark, self.path) if full < i < batch_id])
+        rows = partitions(self.spark, self.full_path, self.schema, [full] if full >= 0 else [])
+        if rows is None and deltas is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(deltas if rows is None else rows if deltas is None else rows.unionByName(deltas))
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store what batch ``batch_id`` changed and return it as read back; a replay overwrites it."""
+        self._write(rows, self.path, batch_id)
+        written = partitions(self.spark, self.path, self.schema, [batch_id])
+        if batch_id % COMPACT_EVERY == 0:
+            self._write(self.merge(self.before(batch_id).unionByName(written)), self.full_path, batch_id)
+        self._retire(self._latest_full(batch_id))
+        return written
+
+    def _latest_full(self, below: int) -> int:
+        return max((i for i in written_batches(self.spark, self.full_path) if i < below), default=-1)
 
+    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        self._own.add((path, batch_id))
 
-def deltas_between(spark: SparkSession, path: str, schema: str, after: int, below: int) -> DataFrame | None:
-    """Delta partitions with ``after < batch id < below``."""
-    ids = [i for i in written_batches(spark, path) if after < i < below]
-    return partitions(spark, path, schema, ids)
+    def _retire(self, full: int) -> None:
+        """Delete this run's partitions that the full partition ``full`` replaces."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path, i in [(p, i) for p, i in self._own if i < full or (i == full and p == self.path)]:
+            folder = jvm.org.apache.hadoop.fs.Path(f"{path}/batch={i}")
+            folder.getFileSystem(conf).delete(folder, True)
+            self._own.discard((path, i))
