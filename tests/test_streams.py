@@ -171,9 +171,9 @@ def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir, monkeypatch
     source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
     streams.new_entries_table(spark, source, f"{work}/ck", f"{work}/out").awaitTermination()
     assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
-    # Eight batches leave the latest full partitions and the changes after them, not one folder per batch.
-    assert state.written_batches(spark, f"{work}/ck/polls_full") == [3, 6]
-    assert state.written_batches(spark, f"{work}/ck/polls") == [4, 5, 6, 7] or state.written_batches(spark, f"{work}/ck/polls") == [7]
+    # Eight batches leave one full partition and the changes after it, not one folder per batch.
+    assert state.written_batches(spark, f"{work}/ck/polls_full") == [6]
+    assert state.written_batches(spark, f"{work}/ck/polls") == [7]
     # The whole input delivered again in one more file: every poll was seen, nothing passes twice.
     items.coalesce(1).write.mode("append").parquet(table)
     source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
