@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected
-from feedlens.session import work_root
+from feedlens.session import new_work_dir, work_root
 
 SHINGLE = 4
 RADIUS = 4
@@ -56,15 +57,15 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` (the 64 bits as a signed long)."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` of each row (longs) and its ``fingerprint`` (the 64 bits as a signed long)."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            fp = np.array([fingerprint(t, shingle) for t in b["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "fingerprint": fp})
+            fp = np.array([fingerprint(t, shingle) for t in b.column("text").to_pylist()], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*(b.column(k) for k in keys), pa.array(fp)], names=[*keys, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return docs.select(*keys, "text").mapInArrow(run, ", ".join(f"{k} long" for k in (*keys, "fingerprint")))
 
 
 def _near_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,30 +138,36 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     return tasks.groupBy("seg", "value", "first", "second").applyInPandas(compare, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest ``doc_id``)."""
-    work_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+def _first_of_groups(prints: DataFrame, value: Column, radius: int) -> DataFrame:
+    """Each ``fingerprint`` of the stored ``prints`` with the smallest ``value`` in its group as ``first``."""
+    nodes = prints.groupBy("fingerprint").agg(F.min(value).alias("own")).checkpoint()
     labels = connected(links(nodes.select("fingerprint"), radius))
     grouped = nodes.join(labels, nodes["fingerprint"] == labels["node"], "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fingerprint", "component_id")
+    smallest = grouped.groupBy("root").agg(F.min("own").alias("first"))
+    return grouped.join(smallest, "root").select("fingerprint", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest ``doc_id``)."""
+    work_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle).checkpoint()
+    named = _first_of_groups(prints, F.col("doc_id"), radius).withColumnRenamed("first", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def deduplicated(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group: the one with the smallest ``doc_id``, rows without an id last.
 
-    Documents without an id stay. Rows that repeat both id and text stay once.
+    Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
     """
-    found = near_duplicates(docs, shingle, radius).checkpoint()
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = found.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "near-duplicates")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    rows = spark.read.schema(numbered.schema).parquet(folder)
+    prints = fingerprints(rows, shingle, ("doc_id", "_row")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    dropped = prints.join(_first_of_groups(prints, order, radius), "fingerprint").filter(F.col("_row") != F.col("first._row"))
+    return rows.join(dropped.select("_row"), "_row", "left_anti").select(*docs.columns)
