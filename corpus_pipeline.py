@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import mixing, packing, personal, simhash, toxicity
+from feedlens.llm.sampling import text_id
 from feedlens.session import new_work_dir
 
 
@@ -24,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that a model learned from the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(F.col("toxic").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs.select("doc_id", "text", text_id()).join(labels, "doc_id"))
     return toxicity.acceptable(docs, model)
 
 

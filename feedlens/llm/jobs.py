@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import fingerprints, knn, language, likelihood, mixing, packing, personal, simhash, toxicity, warc
 from feedlens.llm.neighbours import in_key_order
+from feedlens.llm.sampling import text_id
 from feedlens.session import new_work_dir, work_root
 
 
@@ -111,7 +112,7 @@ def _toxic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic is each document? A fifth of the documents is held out from learning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit(docs.join(_toxic_labels(spark, data_dir).filter(_fold() != 0), "doc_id"))
+    model = toxicity.fit(docs.select("*", text_id()).join(_toxic_labels(spark, data_dir).filter(_fold() != 0), "doc_id"))
     found = toxicity.scores(docs, model)
     return found.select(
         "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

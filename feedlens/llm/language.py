@@ -6,8 +6,8 @@ product of their probabilities, found by the forward algorithm. A text belongs t
 the language that gives its words the highest probability.
 
 The piece probabilities are learned by expectation-maximisation from the word
-counts of labelled texts: a sample of about ``SAMPLE`` texts per language, drawn by
-a hash of the text, so that it does not depend on ids or order.
+counts of labelled texts: a sample of about ``SAMPLE`` distinct texts per language, drawn
+by a hash of the text, so that it does not depend on ids, order or copies.
 
 Defined results: a text that is null or has no letter is undetermined (``und``) with
 score 0. Without any labelled text, every text is undetermined.
@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.sampling import distinct_texts
 from feedlens.llm.words import words
 from feedlens.session import work_root
 
@@ -105,13 +106,10 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, sample: int = SAMPLE
     """Learns from ``text`` and ``lang``; rows where either is null are ignored."""
     work_root(labelled.sparkSession)
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    languages, pieces = sorted(sizes), vocabulary_pieces(vocabulary or default_vocabulary())
+    languages, drawn = distinct_texts(usable.select("text", "lang"), "lang", sample)
+    pieces = vocabulary_pieces(vocabulary or default_vocabulary())
     if not languages:
         return Model([], pieces, np.zeros((len(pieces), 0)))
-    slots = 1 << 30
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, round(slots * min(1.0, sample / sizes[lang])))))
-    drawn = usable.filter(F.pmod(F.xxhash64("text"), F.lit(slots)) < share[F.col("lang")])
     counts = drawn.select("lang", F.explode(words(F.lower("text"))).alias("word"))
     counts = counts.withColumn("word", F.btrim("word", F.lit(MARKS))).groupBy("lang", "word").agg(F.count("*").alias("n"))
     # The counts are few bytes but much work, so they are dealt over a fixed number of tasks.

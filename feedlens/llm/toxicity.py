@@ -11,8 +11,8 @@ A hit counts less if its surroundings show quotation (quotation marks, or words
 reporting) instead of address. A logistic model turns plain and quoted hits into a
 score.
 
-The lexicon and the weights are learned from a sample of about ``SAMPLE`` labelled
-texts per class, drawn by a hash of the text. Every document is then scored over its
+The lexicon and the weights are learned from a sample of about ``SAMPLE`` distinct
+labelled texts per class, drawn by a hash of the text. Every document is then scored over its
 whole text.
 
 Defined results: a null or empty text has no hits and gets the lowest score; without
@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.sampling import TEXT_ID, distinct_texts
 from feedlens.llm.words import let, words
 from feedlens.session import work_root
 
@@ -187,17 +188,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learns from rows of ``text`` and ``toxic``; rows where either is null are ignored."""
+    """Learns from rows of ``text`` and ``toxic``, perhaps with ``sampling.text_id()``; rows where either is null are ignored."""
     work_root(labelled.sparkSession)
-    usable = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int"))
-    sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    usable = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    usable = usable.select("text", F.col("toxic").cast("int"), *(c for c in labelled.columns if c == TEXT_ID))
+    classes, drawn = distinct_texts(usable, "toxic", sample)
+    if len(classes) < 2:
         return Model([], frozenset(), None)
-    slots = 1 << 30
-    share = F.when(F.col("toxic") == 1, round(slots * min(1.0, sample / sizes[1]))).otherwise(
-        round(slots * min(1.0, sample / sizes[0]))
-    )
-    drawn = usable.filter(F.pmod(F.xxhash64("text"), F.lit(slots)) < share).checkpoint()
+    drawn = drawn.checkpoint()
     entries = lexicon(drawn)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
