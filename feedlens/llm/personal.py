@@ -4,9 +4,11 @@ Strict rules find what is certain: a format, and a checksum or value range where
 kind has one. For what they miss (a phone number without its country code, an
 address spelled with "at"), wide patterns propose candidate spans, which may overlap.
 Boosted trees judge each candidate by its format and its surroundings.
-They learn from candidates that the strict rules confirm or not, in a sample of about
-``SAMPLE`` texts with candidates, and a threshold per kind keeps ``PRECISION`` of the selected ones
-right on the part of the sample that the trees have not seen.
+They learn from a sample of about ``SAMPLE`` texts with candidates. Right ones are what the strict
+rules confirm, as it stands and rewritten into the looser forms; wrong ones are candidates that fail
+the check of their kind, such as a checksum or value range. Others are not known to be either and are
+left out. A threshold per kind keeps ``PRECISION`` of the selected ones right on the part of the
+sample that the trees have not seen.
 
 The trees are then turned into one column expression, so texts are searched, judged
 and redacted in place, in the JVM, without a shuffle.
@@ -46,10 +48,15 @@ WIDE = {
     "email": r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|\x20?[(\[]at[)\]]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]{1,4}(?:[.,][0-9]{1,4}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20./-]?[0-9]{2,6}){2,4}(?![0-9])",
-    "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?(?:[\x20./-]{1,2}[0-9]{2,4}){2,4}(?![0-9])",
+    "phone": r"(?<![0-9])(?<![0-9]\.)\(?[0-9]{1,4}\)?(?:[\x20./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?!\.?[0-9])",
 }
 #: What a text must hold for a kind to be searched at all.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: Digit groups that have the length of a phone number but are dates, rows of years or IP addresses.
+NO_PHONE = (
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2})(?![0-9])"
+    r"|^(?:(?:19|20)[0-9]{2}[\x20./-]*)+$|^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
+)
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 FEATURES = ("length", "digits", "groups", "longest", "marks", "sound", "tied", "valued", "named", *KINDS)
 
@@ -98,6 +105,22 @@ def _is_sound(kind: str, found: Column) -> Column:
     return n.between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _is_plausible(kind: str, found: Column) -> Column:
+    """Whether a candidate passes the check of its kind; without its "+", a phone number must not be a date or the like."""
+    sound = _is_sound(kind, found)
+    return sound & ~found.rlike(NO_PHONE) if kind == "phone" else sound
+
+
+def _forms(kind: str, found: Column) -> list[Column]:
+    """A certain span as it stands, and as it is written where the strict rules do not find it."""
+    if kind == "email":
+        spelled = F.regexp_replace(found, r"\.(?=[^@]*$)", " [dot] ")
+        return [found, *(F.replace(f, F.lit("@"), F.lit(" [at] ")) for f in (found, spelled))]
+    if kind == "phone":
+        return [found, F.regexp_replace(found, r"^\+", "")]
+    return [found, F.translate(found, " -", "..")] if kind == "card" else [found]
+
+
 def certain(text: Column, kind: str) -> Column:
     """The spans of a kind that its strict rule confirms, in order."""
     spans = F.filter(_located(text, STRICT[kind]), lambda s: _is_sound(kind, s["found"]))
@@ -116,7 +139,7 @@ def _features(text: Column, kind: str, c: Column) -> list[Column]:
     groups = F.split(found, "[^0-9]+")
     features = [
         F.char_length(found), F.char_length(_digits(found)), F.size(groups), F.array_max(F.transform(groups, F.char_length)),
-        F.char_length(F.regexp_replace(found, "[A-Za-z0-9]", "")), _is_sound(kind, found),
+        F.char_length(F.regexp_replace(found, "[A-Za-z0-9]", "")), _is_plausible(kind, found),
         before.rlike("[A-Za-z0-9]$") | after.rlike("^[A-Za-z0-9]"), before.rlike("[=:\"'][\\x20\"']*$"),
         before.rlike(r"(?i)tel|phone|call|fax|mobile|card|visa|mail|contact|addr|host|\bip\b"), *(F.lit(kind == k) for k in KINDS),
     ]
@@ -151,20 +174,38 @@ def _nodes(node) -> object:
     return node.split().featureIndex(), float(node.split().threshold()), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
+def _examples(texts: DataFrame, kind: str) -> DataFrame:
+    """Candidates ``c`` in their ``text`` that are known to be right or wrong (``label``), a quarter of them for the ``test``."""
+    text, c, s = F.col("text"), F.col("c"), F.col("s")
+    test = lambda span: (F.pmod(F.xxhash64("text", span), F.lit(4)) == 0).alias("test")
+    failed = texts.select("text", certain(text, kind).alias("sure"), F.explode(_candidates(text, kind)).alias("c"))
+    failed = failed.filter(~_overlaps(F.col("sure"), c) & ~_is_plausible(kind, c["found"]))
+    # The surroundings that count are short, so each form is put into a short piece of the text.
+    begin = F.greatest(F.lit(0), s["start"] - 2 * AROUND)
+    pieces = texts.select("text", F.explode(certain(text, kind)).alias("s")).select(
+        test("s"), F.substring(text, begin + 1, s["start"] - begin).alias("before"),
+        F.substring(text, s["end"] + 1, F.lit(2 * AROUND)).alias("after"),
+        F.explode(F.array_distinct(F.array(*_forms(kind, s["found"])))).alias("form"),
+    )
+    at = F.char_length("before")
+    span = F.struct(at.alias("start"), (at + F.char_length("form")).alias("end"))
+    pieces = pieces.select("test", span.alias("span"), F.concat("before", "form", "after").alias("text"))
+    found = F.filter(_candidates(text, kind), lambda x: _overlaps(F.array("span"), x))
+    right = pieces.select("text", F.explode(found).alias("c"), F.lit(1.0).alias("label"), "test")
+    return right.union(failed.select("text", "c", F.lit(0.0).alias("label"), test("c")))
+
+
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learns from a sample of the texts of ``docs``."""
     work_root(docs.sparkSession)
     texts = docs.select("text").filter(F.col("text").rlike("[0-9]{2}|@"))
     slots = 1 << 30
     drawn = F.pmod(F.xxhash64("text"), F.lit(slots)) < round(slots * min(1.0, sample / max(1, texts.count())))
-    text = F.col("text")
     rows = None
     picked = texts.filter(drawn).checkpoint()
     for kind in KINDS:
-        some = picked.select("text", certain(text, kind).alias("sure"), F.explode(_candidates(text, kind)).alias("c"))
-        features = [f.alias(n) for f, n in zip(_features(text, kind, F.col("c")), FEATURES)]
-        right = _overlaps(F.col("sure"), F.col("c")).cast("double").alias("label")
-        found = some.select(F.lit(kind).alias("kind"), right, (F.pmod(F.xxhash64("text", "c"), F.lit(4)) == 0).alias("test"), *features)
+        features = [f.alias(n) for f, n in zip(_features(F.col("text"), kind, F.col("c")), FEATURES)]
+        found = _examples(picked, kind).select(F.lit(kind).alias("kind"), "label", "test", *features)
         rows = found if rows is None else rows.union(found)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).checkpoint()
     learn = rows.filter(~F.col("test"))
