@@ -8,8 +8,9 @@ made so far, and states are built as words ask for them. So one pass over a word
 finds the entry nearest to it.
 
 A hit counts less if its surroundings show quotation (quotation marks, or words of
-reporting) instead of address. A logistic model turns plain and quoted hits into a
-score.
+reporting) instead of address. A logistic model turns the exact and the misspelt
+hits, plain and quoted, into a score. It learns from each text as it is and with
+spelling errors put in, so it knows what a misspelt hit is worth.
 
 The lexicon and the weights are learned from a sample of about ``SAMPLE`` distinct
 labelled texts per class, drawn by a hash of the text. Every document is then scored over its
@@ -23,6 +24,8 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,7 +45,6 @@ LEAST_STEM_WORDS = 4
 PURITY = 0.97
 STEMS = (4, 5, 6)
 ERRORS_FROM = 5
-MISSPELT = 0.3
 CONTEXT = 6
 CACHED_WORDS = 400_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”„«»‘’"
@@ -81,7 +83,11 @@ def lexicon(labelled: DataFrame) -> list[tuple[str, bool]]:
 
 
 class Automaton:
-    """Finds the lexicon entry nearest to a word: with no error, or with one in entries long enough."""
+    """Finds the lexicon entry nearest to a word: with no error, or with one in entries long enough.
+
+    An error is a letter too many, too few or replaced, or two neighbouring letters swapped.
+    A state holds nodes with the errors made so far, or with the letter that completes a swap.
+    """
 
     def __init__(self, entries: list[tuple[str, bool]]):
         self.children: list[dict[str, int]] = [{}]
@@ -101,7 +107,7 @@ class Automaton:
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.start = self._close({(0, 0)})
 
-    def _close(self, state: set[tuple[int, int]]) -> frozenset:
+    def _close(self, state: set[tuple[int, int | str]]) -> frozenset:
         """Adds the nodes reached by leaving out a letter of the entry."""
         skipped = {(child, 1) for node, errors in state if errors == 0 for child in self.children[node].values()}
         exact = {node for node, errors in state if errors == 0}
@@ -110,11 +116,19 @@ class Automaton:
     def _step(self, state: frozenset, c: str) -> frozenset:
         after = set()
         for node, errors in state:
+            if isinstance(errors, str):
+                if c == errors:
+                    after.add((node, 1))
+                continue
             if c in self.children[node]:
                 after.add((self.children[node][c], errors))
             if errors == 0:
                 after.add((node, 1))  # a letter too many
                 after.update((child, 1) for child in self.children[node].values())  # another letter
+                after.update(
+                    (self.children[child][c], first)
+                    for first, child in self.children[node].items() if first != c and c in self.children[child]
+                )
         return self._close(after)
 
     def errors(self, word: str) -> int | None:
@@ -130,42 +144,55 @@ class Automaton:
                 return None
             if any(errors == 0 and node in self.stem for node, errors in state):
                 return 0
-        ends = [e for node, e in state if node in self.whole and (e == 0 or self.whole[node] >= ERRORS_FROM)]
+        ends = [e for node, e in state if node in self.whole and (e == 0 or e == 1 and self.whole[node] >= ERRORS_FROM)]
         return min(ends, default=None)
 
 
-def _hits(entries: list[tuple[str, bool]], ordinary: frozenset[str]) -> Callable[[str | None], tuple[float, float, set[str]]]:
-    """A function from text to its plain and quoted hits, and the misspelt words among them."""
+def _misspelt(text: str) -> str:
+    """A text with one error in each longer word: letters swapped, left out, doubled or replaced, as the word decides."""
+
+    def change(word: str) -> str:
+        bare = word.strip(MARKS)
+        if len(bare) < ERRORS_FROM:
+            return word
+        kind, place = divmod(zlib.crc32(bare.encode("utf-8", "replace")), len(bare) - 2)
+        at = place + 1
+        a, b = bare[at], bare[at + 1]
+        return word.replace(bare, bare[:at] + (b + a, b, a + a + b, b + b)[kind % 4] + bare[at + 2 :], 1)
+
+    return " ".join(map(change, text.lower().split()))
+
+
+def _hits(entries: list[tuple[str, bool]], ordinary: frozenset[str]) -> Callable[[str | None], tuple[int, int, list[str], list[str]]]:
+    """A function from text to the number of its exact hits, plain and quoted, and to its misspelt ones, plain and quoted."""
     automaton = Automaton(entries)
 
     class Known(dict):
-        def __missing__(self, word: str) -> float:
+        def __missing__(self, word: str) -> int:
             bare = word.strip(MARKS)
             errors = None if not bare or bare in ordinary else automaton.errors(bare)
-            weight = self[word] = 0.0 if errors is None else 1.0 if errors == 0 else MISSPELT
-            return weight
+            kind = self[word] = 0 if errors is None else errors + 1
+            return kind
 
     known = Known()
 
-    def count(text: str | None) -> tuple[float, float, set[str]]:
+    def count(text: str | None) -> tuple[int, int, list[str], list[str]]:
         tokens = (text or "").lower().split()
         if len(known) > CACHED_WORDS:
             known.clear()
-        weights = [known[w] for w in tokens]
-        plain = quoted = 0.0
-        misspelt = set()
-        if any(weights):
-            for i in np.flatnonzero(weights).tolist():
+        kinds = [known[w] for w in tokens]
+        exact, misspelt = [0, 0], ([], [])
+        if any(kinds):
+            for i in np.flatnonzero(kinds).tolist():
                 near = tokens[max(0, i - CONTEXT) : i + CONTEXT + 1]
                 before, after = tokens[max(0, i - CONTEXT) : i + 1], tokens[i : i + CONTEXT + 1]
                 marks = any(map(_QUOTES.search, before)) and any(map(_QUOTES.search, after))
-                if marks or not REPORTING.isdisjoint(near):
-                    quoted += weights[i]
+                quoted = marks or not REPORTING.isdisjoint(near)
+                if kinds[i] == 1:
+                    exact[quoted] += 1
                 else:
-                    plain += weights[i]
-                if weights[i] == MISSPELT:
-                    misspelt.add(tokens[i].strip(MARKS))
-        return plain, quoted, misspelt
+                    misspelt[quoted].append(tokens[i].strip(MARKS))
+        return *exact, *misspelt
 
     return count
 
@@ -201,17 +228,22 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = _hits(entries, frozenset())
         for b in batches:
-            found = [count(t) for t in b["text"]]
-            yield pd.DataFrame({
-                "toxic": b["toxic"], "plain": [f[0] for f in found], "quoted": [f[1] for f in found],
-                "misspelt": [sorted(f[2]) for f in found],
-            })
-
-    counted = drawn.mapInPandas(run, "toxic int, plain double, quoted double, misspelt array<string>").toPandas()
-    # Words near an entry that clean texts use are ordinary words, not misspelt ones.
-    ordinary = frozenset(w for ws in counted.loc[counted["toxic"] == 0, "misspelt"] for w in ws)
-    x = np.log1p(np.floor(counted[["plain", "quoted"]].to_numpy()))
-    return Model(entries, ordinary, _logistic(x, counted["toxic"].to_numpy()))
+            for changed in (False, True):
+                found = [count(_misspelt(t) if changed else t) for t in b["text"]]
+                yield pd.DataFrame(found, columns=["plain", "quoted", "near", "near_quoted"]).assign(
+                    toxic=b["toxic"].to_numpy(), changed=changed
+                )
+
+    schema = "plain int, quoted int, near array<string>, near_quoted array<string>, toxic int, changed boolean"
+    counted = drawn.mapInPandas(run, schema).toPandas()
+    # Words near an entry that clean texts use are ordinary words, not misspelt ones. To judge a clean text as
+    # one not seen before, only words of other clean texts count as ordinary in it.
+    own = (counted["toxic"] == 0) & ~counted["changed"]
+    users = Counter(w for a, b in counted.loc[own, ["near", "near_quoted"]].to_numpy() for w in {*a, *b})
+    for column in ("near", "near_quoted"):
+        counted[column] = [sum(users[w] <= one for w in ws) for ws, one in zip(counted[column], own)]
+    x = np.log1p(counted[["plain", "quoted", "near", "near_quoted"]].to_numpy(float))
+    return Model(entries, frozenset(users), _logistic(x, counted["toxic"].to_numpy()))
 
 
 def _scorer(model: Model) -> Callable[[list[str | None]], np.ndarray]:
@@ -220,7 +252,8 @@ def _scorer(model: Model) -> Callable[[list[str | None]], np.ndarray]:
     def score(texts: list[str | None]) -> np.ndarray:
         if model.weights is None:
             return np.zeros(len(texts))
-        x = np.log1p(np.array([count(t)[:2] for t in texts]).reshape(-1, 2))
+        found = [(plain, quoted, len(near), len(near_quoted)) for plain, quoted, near, near_quoted in map(count, texts)]
+        x = np.log1p(np.array(found, float).reshape(-1, 4))
         return 1 / (1 + np.exp(-np.clip(model.weights[0] + x @ model.weights[1:], -30, 30)))
 
     return score
