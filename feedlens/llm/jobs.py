@@ -5,10 +5,13 @@ Every job is ``(spark, data_dir) -> DataFrame``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import fingerprints, knn, language, likelihood, mixing, packing, personal, simhash, toxicity, warc
+from feedlens.llm import codes, fingerprints, knn, language, likelihood, links, mixing, packing, personal, simhash, toxicity, warc
+from feedlens.llm.hot_keys import join_summary
 from feedlens.llm.neighbours import in_key_order
 from feedlens.llm.sampling import text_id
 from feedlens.session import new_work_dir, work_root
@@ -65,12 +68,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _sound(x):
+    """Vectors without null, NaN or infinite components."""
+    return x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most similar vectors for every twentieth vector, by inner product of components in 64ths."""
     rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     x = F.col("embedding")
-    sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    vectors = rows.filter(F.col("vec_id").isNotNull() & x.isNotNull() & sound).select(
+    vectors = rows.filter(F.col("vec_id").isNotNull() & _sound(x)).select(
         F.col("vec_id").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("v")
     )
     return knn.top_k(vectors, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")
@@ -136,3 +143,29 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+#: Which addresses to allow or block: verdict, host, path.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used? By listed rules, else by the links between hosts."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return links.judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes for all vectors, with components in 1024ths, and how much they lose, also by label."""
+    x = F.col("embedding")
+    vectors = _table(spark, data_dir, "embeddings").filter(_sound(x)).select(
+        F.col("vec_id").alias("id"), "label", F.transform(x, lambda v: F.floor(v.cast("double") * 1024)).alias("v")
+    )
+    books = codes.codebooks(vectors)
+    work_root(spark)
+    coded = codes.encode(vectors, books).checkpoint()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")).checkpoint()
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_summary(coded, by_label, ["label"], "n", F.col("id")).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
