@@ -87,13 +87,14 @@ def poll_marks(dated: DataFrame) -> DataFrame:
     return polls.withColumn("mark_after_ms", F.greatest("mark_before_ms", "poll_mark_ms"))
 
 
+def passes() -> Column:
+    """An entry is new if its feed had no mark yet or its date is later than the mark."""
+    return F.col("mark_before_ms").isNull() | (F.col("entry_date_ms") > F.col("mark_before_ms"))
+
+
 def judge_entries(dated: DataFrame, marks: DataFrame) -> DataFrame:
     """Attach ``mark_before_ms`` and ``passes`` to every deduplicated entry."""
-    m = marks.select("poll_id", "mark_before_ms")
-    judged = dated.join(m, "poll_id", "left")
-    return judged.withColumn(
-        "passes", F.col("mark_before_ms").isNull() | (F.col("entry_date_ms") > F.col("mark_before_ms"))
-    )
+    return dated.join(marks.select("poll_id", "mark_before_ms"), "poll_id", "left").withColumn("passes", passes())
 
 
 def judged_entries(items: DataFrame) -> tuple[DataFrame, DataFrame]:

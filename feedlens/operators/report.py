@@ -16,6 +16,7 @@ START = "---start-of-stream---"
 END = "---end-of-stream---"
 POSITIVE = "[positive] "
 NEGATIVE = "[negative] "
+BATCH_MS = 60_000
 
 
 def report_line(prediction: Column, text: Column) -> Column:
@@ -29,6 +30,11 @@ def utc_time_text(ms: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
+def batch_start() -> Column:
+    """The start of the 60-second batch that a row belongs to by its poll time."""
+    return F.floor(F.col("polled_ms") / BATCH_MS) * BATCH_MS
+
+
 def blocks(scored: DataFrame, batch_col: str, time_col: str) -> DataFrame:
     """``(batch, line_no, line)`` for every batch with at least one scored row.
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from feedlens.operators import report as rp
 from feedlens.plans.sentiment import scored_new_entries
 
-BATCH_MS = 60_000
-
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored new entry as a report line with its sentiment tag."""
@@ -19,8 +17,6 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report block of each 60-second batch of poll time with scored new entries."""
-    s = scored_new_entries(spark, data_dir).withColumn(
-        "batch_start_ms", F.floor(F.col("polled_ms") / BATCH_MS) * BATCH_MS
-    )
+    s = scored_new_entries(spark, data_dir).withColumn("batch_start_ms", rp.batch_start())
     b = rp.blocks(s, "batch_start_ms", "batch_start_ms")
     return b.select(F.col("batch").alias("batch_start_ms"), "line_no", "line")

@@ -10,25 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions import text as tx
 from feedlens.ml import sentiment as ml
 from feedlens.operators import marks as mk
 from feedlens.operators import report as rp
 from feedlens.session import new_work_dir
+from feedlens.sources import feeds as fd
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
 from feedlens.plans.pages import site_settings
 from feedlens.streaming import feeds as fs
 from feedlens.streaming import pages as ps
+from feedlens.streaming import reports as rs
+from feedlens.streaming import state as st
 
 SCORED_SCHEMA = (
     "poll_id long, position int, feed_url string, polled_ms long, text string, prediction double, "
-    "p_positive double, sentiment string, entry_date_ms long, change int, batch long"
+    "p_positive double, sentiment string, uri string, entry_date_ms long, change int"
 )
 SCORED_COLUMNS = ["poll_id", "position", "feed_url", "polled_ms", "text", "prediction", "p_positive", "sentiment"]
-REPORT_SCHEMA = "line_no int, line string, batch long"
+ENTRY_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_ITEMS.fields)
 
 
 def _stop_when_done(query) -> None:
@@ -43,16 +44,15 @@ def new_entries_table(spark: SparkSession, source: DataFrame, checkpoint: str, t
     """
 
     def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
-        fs.append_partition(new.select(*FEED_ITEMS.fieldNames()), table, batch_id)
+        st.write_batch(new.select(*FEED_ITEMS.fieldNames()), table, batch_id)
 
     return fs.run_entry_stream(spark, source, checkpoint, handle, trigger)
 
 
 def new_entries_in(spark: SparkSession, checkpoint: str, table: str) -> DataFrame:
     """The entries table as it stands after all polls processed so far."""
-    schema = T.StructType(FEED_ITEMS.fields + [T.StructField("batch", T.LongType())])
-    rows = _read_partitions(spark, table, schema, FEED_ITEMS.fieldNames()).withColumn("_date", mk.entry_date())
-    return fs.standing(rows, fs.raised_polls(spark, checkpoint), "_date").drop("_date")
+    rows = st.read_batches(spark, table, ENTRY_SCHEMA).withColumn("_date", mk.entry_date())
+    return fs.standing(rows, fs.raised_polls(spark, checkpoint), "_date").select(*FEED_ITEMS.fieldNames())
 
 
 def new_entries_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,87 +62,91 @@ def new_entries_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_entries_in(spark, f"{work}/checkpoint", f"{work}/entries")
 
 
-def _read_partitions(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
-    """A table written one partition per batch id; empty when no batch wrote to it."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).select(*columns)
-
-
-def scoring_stream(spark: SparkSession, source: DataFrame, model, checkpoint: str, scored_table: str,
-                   report_table: str, report_text: str, trigger=None, console: bool = True):
-    """Score each batch's new entries, append them, and write the batch's report block.
+def scoring_stream(spark: SparkSession, source: DataFrame, model, out: str, trigger=None, console: bool = True):
+    """Score each batch's new entries, append them, and write the report blocks they belong to.
 
     The model is loaded once, before the stream starts. A batch with no scored
-    row writes nothing. Scored rows are appended with ``change`` 1; when a late
-    poll shows that entries scored before were not new, they are appended again
-    with ``change`` -1, so sums over the table are right at any time. The block goes to a text folder per batch id (written by
-    many tasks, lines in order across part files) and, one partition at a time, to
-    the console.
+    row writes nothing. Under ``out`` lie the ``checkpoint``, the ``scored`` rows and the
+    ``report`` (see ``feedlens.streaming.reports``). Scored rows are appended with ``change`` 1;
+    when a late poll shows that entries scored before were not new, they are
+    appended again with ``change`` -1, so sums over the table are right at any time.
     """
 
     def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
         texts = new.filter(F.col("description.value").isNotNull()).select(
-            "poll_id", "position", "feed_url", "polled_ms", tx.normalize(F.col("description.value")).alias("text"), "entry_date_ms"
+            "poll_id", "position", "feed_url", "polled_ms", F.col("uri"), tx.normalize(F.col("description.value")).alias("text"), "entry_date_ms"
         )
-        scored = ml.score(model, texts).select(*SCORED_COLUMNS, "entry_date_ms", F.lit(1).alias("change")).persist()
+        changes = ml.score(model, texts).select(*SCORED_COLUMNS, "uri", "entry_date_ms", F.lit(1).alias("change"))
+        if raised is not None:
+            earlier = st.read_batches(spark, f"{out}/scored", SCORED_SCHEMA).filter((F.col("batch") < batch_id) & (F.col("change") == 1))
+            changes = changes.unionByName(fs.withdrawn(earlier.drop("batch"), raised).withColumn("change", F.lit(-1)))
+        changes = changes.persist()
         try:
-            changes = scored
-            if raised is not None:
-                earlier = _read_partitions(spark, scored_table, SCORED_SCHEMA, [*scored.columns, "batch"])
-                earlier = earlier.filter((F.col("batch") < batch_id) & (F.col("change") == 1)).drop("batch")
-                changes = scored.unionByName(fs.withdrawn(earlier, raised).withColumn("change", F.lit(-1)))
             if changes.isEmpty():
                 return
-            fs.append_partition(changes, scored_table, batch_id)
-            if scored.isEmpty():
-                return
-            block = rp.blocks(scored.withColumn("b", F.lit(batch_id)), "b", "polled_ms").drop("batch")
-            # The block's time is the latest poll time of the batch, so a replayed batch writes the same block.
-            block = block.persist()
-            fs.append_partition(block, report_table, batch_id)
-            block.orderBy("line_no").select("line").write.mode("overwrite").text(f"{report_text}/batch={batch_id}")
-            if console:
-                for r in block.orderBy("line_no").select("line").toLocalIterator():
-                    print(r.line)
-            block.unpersist()
+            st.write_batch(changes, f"{out}/scored", batch_id)
+            touched = changes.select(rp.batch_start().alias("batch_start_ms")).distinct().persist()
+            rows = rs.touched_rows(scored_rows(spark, out), touched)
+            lines = rp.blocks(rows, "batch_start_ms", "batch_start_ms").withColumnRenamed("batch", "batch_start_ms")
+            rs.write_blocks(lines, touched, f"{out}/report", batch_id, console)
+            touched.unpersist()
         finally:
-            scored.unpersist()
+            changes.unpersist()
+
+    return fs.run_entry_stream(spark, source, f"{out}/checkpoint", handle, trigger)
 
-    return fs.run_entry_stream(spark, source, checkpoint, handle, trigger)
+
+def scored_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that the scoring stream wrote under ``out``, without those that late polls withdrew."""
+    rows = st.read_batches(spark, f"{out}/scored", SCORED_SCHEMA).filter("change = 1")
+    return fs.standing(rows, fs.raised_polls(spark, f"{out}/checkpoint"))
 
 
 def _run_scoring(spark: SparkSession, data_dir: str, kind: str) -> str:
-    model = ml.saved_model(spark, data_dir)
     work = new_work_dir(spark, kind)
     # An empty first partition lets readers of the scored table start before any batch is scored.
-    spark.createDataFrame([], SCORED_SCHEMA.rsplit(", batch long", 1)[0]).write.mode("overwrite").parquet(
-        f"{work}/scored/batch=-1"
-    )
-    q = scoring_stream(
-        spark, read_stream(spark, data_dir, "feed_items"), model, f"{work}/checkpoint",
-        f"{work}/scored", f"{work}/report_rows", f"{work}/report_text",
-    )
-    _stop_when_done(q)
+    st.write_batch(spark.createDataFrame([], SCORED_SCHEMA), f"{work}/scored", -1)
+    _stop_when_done(scoring_stream(spark, read_stream(spark, data_dir, "feed_items"), ml.saved_model(spark, data_dir), work))
     return work
 
 
 def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the entry stream, keep new entries, clean and score each description, report each batch."""
-    work = _run_scoring(spark, data_dir, "score_feed_stream")
-    rows = _read_partitions(spark, f"{work}/scored", SCORED_SCHEMA, [*SCORED_COLUMNS, "entry_date_ms", "change"])
-    return fs.standing(rows.filter("change = 1"), fs.raised_polls(spark, f"{work}/checkpoint")).select(*SCORED_COLUMNS)
+    return scored_rows(spark, _run_scoring(spark, data_dir, "score_feed_stream")).select(*SCORED_COLUMNS)
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report lines the scoring stream wrote, one block per non-empty batch id."""
-    work = _run_scoring(spark, data_dir, "report_sink")
-    return _read_partitions(spark, f"{work}/report_rows", REPORT_SCHEMA, ["batch", "line_no", "line"])
+    """The report lines the scoring stream wrote, one block per non-empty 60-second batch."""
+    return rs.report_rows(spark, f"{_run_scoring(spark, data_dir, 'report_sink')}/report")
+
+
+def score_documents(spark: SparkSession, polls: DataFrame, model, out: str, console: bool = True) -> None:
+    """Run the whole scoring job over a stream of fetched feed documents, as far as it reaches now.
+
+    Three queries with checkpoints of their own: documents are parsed into
+    ``<out>/parsed``, those that failed are set aside in ``<out>/rejects`` with the reason,
+    and the entries of the others are scored (``scoring_stream``).
+    """
+
+    def append(rows: DataFrame, name: str) -> None:
+        sink = rows.writeStream.format("parquet").option("path", f"{out}/{name}")
+        _stop_when_done(sink.option("checkpointLocation", f"{out}/{name}_checkpoint").trigger(availableNow=True).start())
+
+    append(fd.parse_polls(polls), "parsed")
+    parsed = spark.readStream.schema(fd.PARSED_POLL).parquet(f"{out}/parsed")
+    append(fd.rejects(parsed), "rejects")
+    _stop_when_done(scoring_stream(spark, fd.typed_entries(parsed).select(*FEED_ITEMS.fieldNames()), model, out, console=console))
+
+
+def score_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw feed documents to scored new entries, reports and rejected polls, in one job."""
+    work = new_work_dir(spark, "score_feed_documents")
+    score_documents(spark, read_stream(spark, data_dir, "feed_polls"), ml.saved_model(spark, data_dir), work)
+    return scored_rows(spark, work).select("poll_id", "position", "feed_url", "polled_ms", "uri", *SCORED_COLUMNS[4:])
 
 
 WINDOW_MS = 600_000
-WINDOW_SCHEMA = "feed_url string, window_start_ms long, scored long, positive long, batch long"
+WINDOW_SCHEMA = "feed_url string, window_start_ms long, scored long, positive long"
 
 
 def sentiment_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,17 +158,17 @@ def sentiment_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     off again. Each batch writes only the windows it changed; the newest count of a window holds.
     """
     work = _run_scoring(spark, data_dir, "sentiment_window_stream")
-    scored = spark.readStream.schema(SCORED_SCHEMA).parquet(f"{work}/scored")
+    scored = spark.readStream.schema(f"{SCORED_SCHEMA}, batch long").parquet(f"{work}/scored")
     counts = scored.groupBy(
         "feed_url", (F.floor(F.col("polled_ms") / WINDOW_MS) * WINDOW_MS).alias("window_start_ms")
     ).agg(F.sum("change").alias("scored"), F.sum(F.when(F.col("prediction") > 0, F.col("change")).otherwise(0)).alias("positive"))
     table = f"{work}/window_counts"
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: fs.append_partition(df, table, batch_id))
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: st.write_batch(df, table, batch_id))
          .option("checkpointLocation", f"{work}/window_checkpoint").trigger(availableNow=True).start())
     _stop_when_done(q)
     keys, values = ["feed_url", "window_start_ms"], ["scored", "positive"]
-    rows = _read_partitions(spark, table, WINDOW_SCHEMA, [*keys, *values, "batch"])
+    rows = st.read_batches(spark, table, WINDOW_SCHEMA)
     newest = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("n")).filter("n.scored > 0")
     return newest.select(*keys, *[f"n.{v}" for v in values], (F.col("n.scored") - F.col("n.positive")).alias("negative"))
 

@@ -1,20 +1,17 @@
 """The entry stream: new entries per feed, the same whatever the order and grouping of the polls.
 
-Each micro-batch runs the rule of ``feedlens.operators.marks``. What earlier
-batches left is one short row per poll, kept inside the query's checkpoint folder:
+Each feed's marks live in Spark's state store, keyed by feed: the newest poll with
+the greatest mark so far, and one short record per poll. A poll in time order reads
+the former alone. Only a poll that arrives after later polls of its feed reads the
+records, because it can raise the marks of these.
 
-    <checkpoint>/polls   (feed_url, poll_id, polled_ms, poll_mark_ms) of every poll processed
-
-A poll is judged against the greatest mark value of all polls before it in
-poll time. Of the feed's stored polls, those older than the batch's own are
-reduced to one mark; only later ones take part in the scan, so a batch in time
-order scans its own polls alone.
-
-A poll that arrives after later polls of its feed can raise the marks of these.
 Marks only rise, so entries that passed can turn out not to be new, never the
 reverse. Such polls are handed on as *raised* polls ``(poll_id, mark_was_ms,
 mark_before_ms)``, and ``standing`` leaves out the entries that they withdraw.
 
+Entries do not pass through the state operator. It sees their dates only and returns
+a row per judged poll; each micro-batch then joins these with its own entries.
+
 A poll is assumed to arrive whole in one micro-batch (one poll's rows are
 written together); a poll delivered again in a later batch is ignored. A
 replayed batch overwrites its own partitions. A restart with the same
@@ -23,40 +20,64 @@ checkpoint resumes with the marks; a new checkpoint starts without any.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from feedlens.operators import marks as mk
 from feedlens.streaming import state as st
 
-POLLS_SCHEMA = "feed_url string, poll_id long, polled_ms long, poll_mark_ms long"
+JUDGED_SCHEMA = "poll_id long, known boolean, mark_was_ms long, mark_before_ms long"
 RAISED_SCHEMA = "poll_id long, mark_was_ms long, mark_before_ms long"
 
 
-def judge_batch(rows: DataFrame, polls: st.StateTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Judge one micro-batch and record its polls. Returns ``(judged entries, raised polls)``.
-
-    Judged entries have all input columns plus ``entry_date_ms``,
-    ``mark_value_ms``, ``mark_before_ms`` and ``passes``.
-    """
-    known = polls.before(batch_id)
-    dated = mk.with_dates(mk.distinct_entries(rows.join(known, "poll_id", "left_anti")))
-    new = polls.write(mk.poll_values(dated).drop("entries"), batch_id)
-    starts = new.groupBy("feed_url").agg(F.min("polled_ms").alias("start_ms"))
-    known = known.join(starts, "feed_url")
-    older = known.filter("polled_ms < start_ms").groupBy("feed_url").agg(F.max("poll_mark_ms").alias("older_ms"))
-    later = known.filter("polled_ms >= start_ms").drop("start_ms").withColumn("known_mark_ms", F.col("poll_mark_ms"))
-    scanned = new.withColumn("known_mark_ms", F.lit(None).cast("long")).unionByName(later)
-    scanned = mk.with_greatest_before(scanned, {"now_ms": "poll_mark_ms", "was_ms": "known_mark_ms"})
-    marks = scanned.join(older, "feed_url", "left").select(
-        "poll_id", F.col("known_mark_ms").isNotNull().alias("known"),
-        F.greatest("was_ms", "older_ms").alias("mark_was_ms"), F.greatest("now_ms", "older_ms").alias("mark_before_ms"),
-    )
-    raised = marks.filter(F.col("known") & ~F.col("mark_was_ms").eqNullSafe(F.col("mark_before_ms"))).drop("known")
-    return mk.judge_entries(dated, marks.filter(~F.col("known"))), raised
+class FeedMarks(StatefulProcessor):
+    """Judges the polls of one feed, given the mark value of every entry they list."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", "polled_ms long, poll_id long, mark_ms long")
+        self.polls = handle.getMapState("polls", "poll_id long", "polled_ms long, mark_ms long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        listed: dict[int, tuple[int, int]] = {}
+        for chunk in rows:
+            for poll_id, polled_ms, mark_ms in chunk.groupby("poll_id", as_index=False).max()[["poll_id", "polled_ms", "mark_ms"]].itertuples(index=False):
+                listed[int(poll_id)] = (int(polled_ms), max(int(mark_ms), listed.get(int(poll_id), (0, int(mark_ms)))[1]))
+        new = sorted((ms, i, mark) for i, (ms, mark) in listed.items() if not self.polls.containsKey((i,)))
+        if not new:
+            return
+        newest = self.newest.get()
+        late = newest is not None and new[0][:2] < tuple(newest)[:2]
+        if late:
+            known = [(r[0], k[0], r[1]) for k, r in self.polls.iterator()]
+            was = now = None
+        else:
+            known, was, now = [], newest and newest[2], newest and newest[2]
+        judged = []
+        for (_, poll_id, mark), is_known in sorted([(p, False) for p in new] + [(p, True) for p in known]):
+            if not is_known or was != now:
+                judged.append((poll_id, is_known, was, now))
+            now = mark if now is None else max(now, mark)
+            if is_known:
+                was = mark if was is None else max(was, mark)
+        for ms, poll_id, mark in new:
+            self.polls.updateValue((poll_id,), (ms, mark))
+        last = max(new)[:2] if newest is None else max(max(new)[:2], tuple(newest)[:2])
+        self.newest.update((*last, now))
+        found = pd.DataFrame(judged, columns=["poll_id", "known", "mark_was_ms", "mark_before_ms"])
+        yield found.astype({"mark_was_ms": "Int64", "mark_before_ms": "Int64"})
+
+
+def with_judged_polls(source: DataFrame) -> DataFrame:
+    """A stream of ``entry`` (the source's rows) and ``poll`` (judged polls), one of them null in each row."""
+    dates = source.select("feed_url", "poll_id", "polled_ms", mk.mark_value().alias("mark_ms"))
+    polls = dates.groupBy("feed_url").transformWithStateInPandas(FeedMarks(), JUDGED_SCHEMA, "Append", "None")
+    entry, poll = F.struct(*source.columns), F.struct(*polls.columns)
+    none = lambda df, column: F.lit(None).cast(df.select(column.alias("x")).schema["x"].dataType)
+    return source.select(entry.alias("entry"), none(polls, poll).alias("poll")).union(polls.select(none(source, entry), poll))
 
 
 def standing(entries: DataFrame, raised: DataFrame, date: str = "entry_date_ms") -> DataFrame:
@@ -75,9 +96,7 @@ def withdrawn(entries: DataFrame, raised: DataFrame) -> DataFrame:
 
 def raised_polls(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every poll whose mark a late poll raised, over all batches so far."""
-    path = f"{checkpoint}/raised"
-    found = st.partitions(spark, path, RAISED_SCHEMA, st.written_batches(spark, path))
-    return spark.createDataFrame([], RAISED_SCHEMA) if found is None else found
+    return st.read_batches(spark, f"{checkpoint}/raised", RAISED_SCHEMA)
 
 
 def run_entry_stream(
@@ -89,34 +108,29 @@ def run_entry_stream(
 ) -> StreamingQuery:
     """Start the entry stream; ``handle(new_entries, raised, batch_id)`` receives each batch's passing entries.
 
-    ``raised`` holds the stored polls whose mark the batch raised, or is None
-    when there are none, as in any batch in time order. ``trigger`` defaults to
-    ``{"availableNow": True}``; a service would pass ``{"processingTime": "60 seconds"}``.
+    New entries have all source columns plus ``entry_date_ms``, ``mark_value_ms``
+    and ``mark_before_ms``. ``raised`` holds the known polls whose mark the batch
+    raised, or is None when there are none, as in any batch in time order.
+    ``trigger`` defaults to ``{"availableNow": True}``; a service would pass
+    ``{"processingTime": "60 seconds"}``.
     """
-    polls = st.StateTable(spark, f"{checkpoint}/polls", POLLS_SCHEMA)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            if df.isEmpty():
+            polls = df.filter("poll IS NOT NULL").select("poll.*")
+            if polls.isEmpty():
                 return
-            judged, raised = judge_batch(df, polls, batch_id)
-            judged, raised = judged.persist(), raised.persist()
-            try:
-                late = not raised.isEmpty()
-                if late:
-                    raised.write.mode("overwrite").parquet(f"{checkpoint}/raised/batch={batch_id}")
-                handle(judged.filter("passes"), raised if late else None, batch_id)
-            finally:
-                judged.unpersist()
-                raised.unpersist()
+            raised = polls.filter("known").drop("known")
+            late = not raised.isEmpty()
+            if late:
+                st.write_batch(raised, f"{checkpoint}/raised", batch_id)
+            entries = mk.with_dates(mk.distinct_entries(df.filter("entry IS NOT NULL").select("entry.*")))
+            new = entries.join(polls.filter("NOT known").select("poll_id", "mark_before_ms"), "poll_id")
+            handle(new.filter(mk.passes()), raised if late else None, batch_id)
         finally:
             df.unpersist()
 
-    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint}/offsets")
+    st.use_state_store(spark)
+    writer = with_judged_polls(source).writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint}/query")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def append_partition(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write a batch's rows as the table's partition for that batch id (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")

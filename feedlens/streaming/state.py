@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 COMPACT_EVERY = 16
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def written_batches(spark: SparkSession, path: str) -> list[int]:
@@ -46,6 +47,24 @@ def partitions(spark: SparkSession, path: str, schema: str, ids: list[int]) -> D
     return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows as the table's partition for that batch id; a replay overwrites it."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All completed partitions under ``path`` with their ``batch`` id; empty when there are none."""
+    ids = written_batches(spark, path)
+    if not ids:
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").option("basePath", path).parquet(*[f"{path}/batch={i}" for i in ids])
+
+
+def use_state_store(spark: SparkSession) -> None:
+    """Keyed state needs the RocksDB store, which keeps it on local disk and its changes in the checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 class StateTable:
     """State rows of one running stream, merged on read.
 

@@ -69,7 +69,7 @@ def test_late_poll_takes_back_scored_rows(spark, small_dir):
     feed.add(_items(spark, _entry(2, 2000, 0, 50)))
     work = feed.work
     model = ml.saved_model(spark, small_dir)
-    streams.scoring_stream(spark, feed.stream(), model, f"{work}/ck", f"{work}/scored", f"{work}/rows", f"{work}/text").awaitTermination()
+    streams.scoring_stream(spark, feed.stream(), model, work).awaitTermination()
     changes = spark.read.parquet(f"{work}/scored").select("poll_id", "change").collect()
     assert sorted(map(tuple, changes)) == [(2, 1), (3, -1), (3, 1)]
 

@@ -65,17 +65,9 @@ def test_scoring_stream_equals_batch(spark, small_dir):
 
 
 def test_report_sink_blocks(spark, small_dir):
-    rows = streams.report_sink(spark, small_dir).collect()
-    blocks = {}
-    for r in rows:
-        blocks.setdefault(r.batch, {})[r.line_no] = r.line
-    assert blocks
-    for lines in blocks.values():
-        n = len(lines)
-        assert sorted(lines) == list(range(n))
-        assert lines[0] == "" and lines[2] == "---start-of-stream---"
-        assert lines[n - 2] == "---end-of-stream---" and lines[n - 1] == ""
-        assert all(lines[i].startswith(("[positive] ", "[negative] ")) for i in range(3, n - 2))
+    got = rows_of(streams.report_sink(spark, small_dir))
+    want = rows_of(reports.report_blocks(spark, small_dir))
+    assert got and same_rows(got, want)
 
 
 def test_window_stream_equals_batch_counts(spark, small_dir):
@@ -159,10 +151,7 @@ def _parts_by_time(df, time_col: str, parts: int):
     return out
 
 
-def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir, monkeypatch):
-    from feedlens.streaming import state
-
-    monkeypatch.setattr(state, "COMPACT_EVERY", 3)
+def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir):
     items = read_table(spark, mid_dir, "feed_items")
     work = tempfile.mkdtemp(prefix="run-")
     table = f"{work}/in/feed_items.parquet"
@@ -171,9 +160,6 @@ def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir, monkeypatch
     source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
     streams.new_entries_table(spark, source, f"{work}/ck", f"{work}/out").awaitTermination()
     assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
-    # Eight batches leave one full partition and the changes after it, not one folder per batch.
-    assert state.written_batches(spark, f"{work}/ck/polls_full") == [6]
-    assert state.written_batches(spark, f"{work}/ck/polls") == [7]
     # The whole input delivered again in one more file: every poll was seen, nothing passes twice.
     items.coalesce(1).write.mode("append").parquet(table)
     source = read_stream(spark, f"{work}/in", "feed_items", max_files_per_trigger=1)
