@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Tokenizer
@@ -135,3 +136,10 @@ def vocabulary(model: PipelineModel) -> list[str]:
 def weights(model: PipelineModel) -> tuple[list[float], float]:
     lr = model.stages[-1]
     return [float(x) for x in lr.coefficients.toArray()], float(lr.intercept)
+
+
+def term_pushes(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """``term``, ``push``: what one occurrence of each vocabulary term adds to a text's log-odds."""
+    idf = [float(x) for x in model.stages[2].idf.toArray()]
+    pushes = [i * w for i, w in zip(idf, weights(model)[0])]
+    return spark.createDataFrame(pd.DataFrame({"term": vocabulary(model), "push": pushes}), "term string, push double")

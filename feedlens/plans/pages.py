@@ -152,6 +152,22 @@ def page_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_state.current_pages(spark, work)
 
 
+def changed_words(changed: DataFrame) -> DataFrame:
+    """The words whose counts differ between ``baseline_text`` and ``text``, with both counts, per ``snap_id``."""
+    keys = ["snap_id", "site_url", "url", "baseline_snap_id"]
+    words = lambda text, side: F.transform(F.split(text, " "), lambda w: F.struct(w.alias("word"), F.lit(side).alias("after")))
+    both = changed.select(*keys, F.explode(F.concat(words("baseline_text", 0), words("text", 1))).alias("w")).filter("w.word != ''")
+    counts = both.groupBy(*keys, F.col("w.word").alias("word")).agg(F.count(F.lit(1)).alias("n"), F.sum("w.after").alias("count_after"))
+    counts = counts.withColumn("count_before", F.col("n") - F.col("count_after")).filter("count_before != count_after")
+    return counts.select("snap_id", "word", "site_url", "url", "baseline_snap_id", "count_before", "count_after")
+
+
+def page_change_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed on each changed page: the words it gained or lost against its baseline."""
+    a = _assigned(_texts(spark, data_dir), F.lit(bl.DEFAULT_TTL_MS), F.lit(bl.DEFAULT_THRESHOLD))
+    return changed_words(bl.changes(a).filter("reason = 'changed'"))
+
+
 def page_fetch_latency_by_site(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per site: approximate median and 95th percentile of child fetch delay after the crawl's root."""
     snaps = _snapshots(spark, data_dir)

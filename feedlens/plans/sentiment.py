@@ -28,16 +28,6 @@ def labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).select("item_id", "text", "label")
 
 
-def labelled_csv_file(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows read from a CSV file with a header, every field as text."""
-    posts = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    posts = posts.select(
-        F.col("ItemID").alias("item_id"), F.col("Sentiment").alias("sentiment"),
-        F.col("SentimentSource").alias("sentiment_source"), F.col("SentimentText").alias("sentiment_text"),
-    )
-    return ml.labelled_rows(posts).select("item_id", "text", "label")
-
-
 def labelled_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows that cannot be used for training, with the first reason that applies.
 
@@ -52,19 +42,19 @@ def labelled_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _words(text):
+def split_words(text):
     return F.split(F.lower(text), r"\s")
 
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case word tokens of each used training text, as the model's tokenizer makes them."""
     rows = ml.training_rows(spark, data_dir)
-    return rows.select("item_id", _words(F.col("text")).alias("words"))
+    return rows.select("item_id", split_words(F.col("text")).alias("words"))
 
 
 def vocabulary_table(rows: DataFrame, limit: int = ml.VOCAB_SIZE) -> DataFrame:
     """``(term, term_count, doc_count)`` over the used rows, capped at ``limit`` terms by count."""
-    doc = rows.select(F.monotonically_increasing_id().alias("doc"), _words(F.col("text")).alias("words"))
+    doc = rows.select(F.monotonically_increasing_id().alias("doc"), split_words(F.col("text")).alias("words"))
     per_doc = doc.select("doc", F.explode("words").alias("term")).groupBy("doc", "term").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -76,15 +66,15 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_table(ml.training_rows(spark, data_dir))
 
 
-def _entry_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "feed_items")
     d = mk.distinct_entries(items).filter(F.col("description.value").isNotNull())
     return d.select("poll_id", "position", "feed_url", "polled_ms", tx.normalize(F.col("description.value")).alias("text"))
 
 
 def _term_counts(spark: SparkSession, data_dir: str, vocab: DataFrame) -> DataFrame:
-    e = _entry_texts(spark, data_dir)
-    terms = e.select("poll_id", "position", F.explode(_words(F.col("text"))).alias("term"))
+    e = entry_texts(spark, data_dir)
+    terms = e.select("poll_id", "position", F.explode(split_words(F.col("text"))).alias("term"))
     counts = terms.groupBy("poll_id", "position", "term").agg(F.count(F.lit(1)).alias("count"))
     # The vocabulary is capped at VOCAB_SIZE terms, so broadcasting it is bounded.
     return counts.join(F.broadcast(vocab), "term")
@@ -121,7 +111,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed entry's cleaned description scored with the saved model."""
     model = ml.saved_model(spark, data_dir)
-    scored = ml.score(model, _entry_texts(spark, data_dir))
+    scored = ml.score(model, entry_texts(spark, data_dir))
     return scored.select("poll_id", "position", "text", "p_negative", "p_positive", "prediction", "sentiment")
 
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import rows_of, same_rows
+from feedlens.functions.text import normalize
 from feedlens.ml import sentiment as ml
 from feedlens.operators import marks as mk
 from feedlens.plans import entries, pages, streams
+from feedlens.sources import feeds as fd
 from feedlens.sources.tables import FEED_ITEMS, PAGE_SNAPSHOTS, WATCHED_SITES, read_stream, read_table
 from feedlens.streaming import entry_table
 from feedlens.streaming import pages as ps
+from feedlens.streaming.reports import report_rows
 
 
 class Feed:
@@ -74,6 +77,25 @@ def test_late_poll_takes_back_scored_rows(spark, small_dir):
     assert sorted(map(tuple, changes)) == [(2, 1), (3, -1), (3, 1)]
 
 
+def test_documents_to_scores_in_parts_equal_the_whole(spark, small_dir):
+    polls = read_table(spark, small_dir, "feed_polls")
+    feed, model = Feed(spark, "feed_polls"), ml.saved_model(spark, small_dir)
+    for part in (2, 0, 1):
+        feed.add(polls.filter(F.pmod("poll_id", F.lit(3)) == part))
+        streams.score_documents(spark, feed.stream(), model, feed.work, console=False)  # the same checkpoints each time
+    parsed = fd.parse_polls(polls)
+    new = mk.new_entries(fd.typed_entries(parsed)).filter("description.value IS NOT NULL")
+    want = ml.score(model, new.withColumn("text", normalize(F.col("description.value"))))
+    columns = ["poll_id", "position", "uri", "text", "prediction", "p_positive"]
+    got = rows_of(streams.scored_rows(spark, feed.work).select(*columns))
+    assert got and same_rows(got, rows_of(want.select(*columns)))
+    assert same_rows(rows_of(spark.read.parquet(f"{feed.work}/rejects")), rows_of(fd.rejects(parsed)))
+    lines = report_rows(spark, f"{feed.work}/report").groupBy("batch_start_ms").count().collect()
+    assert sum(r["count"] - 5 for r in lines) == len(got)
+    printed = spark.read.text(f"{feed.work}/report/text").groupBy("batch").count().collect()
+    assert sorted(map(tuple, printed)) == sorted(map(tuple, lines))
+
+
 def test_entries_table_is_the_same_for_any_batches(spark, small_dir):
     items = read_table(spark, small_dir, "feed_items")
     feed = Feed(spark, "feed_items")
