@@ -69,3 +69,22 @@ def blocks(scored: DataFrame, batch_col: str, time_col: str) -> DataFrame:
         )).alias("l"),
     ).select("batch", "l.line_no", "l.line")
     return body.select("batch", F.col("line_no").cast("int").alias("line_no"), "line").unionByName(frame)
+
+
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """The report of emitted pages: ``(batch_start_ms, line_no, line)``, a block per 60-second batch.
+
+    ``pages`` has site_url, url, polled_ms, snap_id, reason and ``batch_start_ms``.
+    """
+    # A block holds a minute of crawls, so its pages can be numbered in one window; hot sites are spread over minutes.
+    order = Window.partitionBy("batch_start_ms").orderBy("site_url", "polled_ms", "snap_id")
+    line = F.concat(F.lit("["), "reason", F.lit("] "), "url")
+    body = pages.select("batch_start_ms", (F.row_number().over(order) + 2).alias("line_no"), line.alias("line"))
+    return body.unionByName(_frames(pages.groupBy("batch_start_ms").agg(F.count(F.lit(1)).alias("n"))))
+
+
+def _frames(batches: DataFrame) -> DataFrame:
+    """The lines around each block of ``n`` rows."""
+    lines = [(0, F.lit("")), (1, utc_time_text(F.col("batch_start_ms"))), (2, F.lit(START)), (F.col("n") + 3, F.lit(END)), (F.col("n") + 4, F.lit(""))]
+    lines = [F.struct((F.lit(n) if isinstance(n, int) else n).cast("int").alias("line_no"), text.alias("line")) for n, text in lines]
+    return batches.select("batch_start_ms", F.explode(F.array(*lines)).alias("l")).select("batch_start_ms", "l.*")

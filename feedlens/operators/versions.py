@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ["feed_url", "uri"]
+VERSION_SCHEMA = (
+    "v struct<dated: boolean, when: long, polled_ms: long, poll_id: long, position: int, "
+    "title: string, description_value: string, published_ms: long, updated_ms: long>"
+)
 
 
-def entry_versions(items: DataFrame) -> DataFrame:
-    """Reduce entry rows to one row per ``(feed_url, uri)``: the newest version and its history.
+def newest_version(entries: DataFrame) -> DataFrame:
+    """One row per ``(feed_url, uri)``: its newest version ``v``, and when it was first and last seen.
 
     The kept version is the row with the greatest (updated_ms, else
-    published_ms; then polled_ms, poll_id, position). The reduction is
-    associative and commutative, so merging batches in any order gives the
-    same table; ``feedlens.streaming.entry_table`` merges them so.
+    published_ms; then polled_ms, poll_id, position).
     """
-    rows = items.filter(F.col("uri").isNotNull())
     version = F.struct(
         F.coalesce("updated_ms", "published_ms").isNotNull().alias("dated"),
         F.coalesce("updated_ms", "published_ms").alias("when"),
         "polled_ms", "poll_id", "position",
         "title", F.col("description.value").alias("description_value"), "published_ms", "updated_ms",
     )
-    return rows.groupBy(*KEYS).agg(
-        F.max(version).alias("v"),
-        F.min("polled_ms").alias("first_seen_ms"),
-        F.max("polled_ms").alias("last_seen_ms"),
-        F.count_distinct("poll_id").alias("polls"),
+    return entries.groupBy(*KEYS).agg(
+        F.max(version).alias("v"), F.min("polled_ms").alias("first_seen_ms"), F.max("polled_ms").alias("last_seen_ms")
     )

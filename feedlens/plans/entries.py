@@ -115,7 +115,7 @@ def entry_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries table keyed by (feed_url, uri): every micro-batch of polled rows is merged into it."""
     work = new_work_dir(spark, "entry_upsert")
-    entry_table.run_entry_table_stream(spark, read_stream(spark, data_dir, "feed_items"), work).awaitTermination()
+    entry_table.merge_entries(spark, read_stream(spark, data_dir, "feed_items"), work)
     return entry_table.current_entries(spark, work).select(
         "feed_url", "uri", "v.title", "v.description_value", "v.published_ms", "v.updated_ms",
         "first_seen_ms", "last_seen_ms", "polls",

@@ -12,7 +12,8 @@ from feedlens.operators.edits import change_ratio, with_edit_distance
 from feedlens.operators.sequence import previous
 from feedlens.session import new_work_dir
 from feedlens.sources import pages as pg
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_stream, read_table
+from feedlens.streaming import pages as ps
 
 DAY_MS = 86_400_000
 DEFAULT_DEPTH = 1
@@ -138,18 +139,14 @@ def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's current baseline, last sight and emitted-change count, merged batch by batch.
 
-    ``page_snapshots`` is read as a stream; every micro-batch upserts the
-    pages it touched into the page-state table (see
-    ``feedlens.streaming.page_state``), and the final table is returned.
+    ``page_snapshots`` is read as a stream; every micro-batch upserts the pages it
+    touched into the page table (see ``feedlens.streaming.pages``).
     """
-    from feedlens.sources.tables import read_stream
-    from feedlens.streaming import page_state
-
     work = new_work_dir(spark, "page_state_merge")
-    query = page_state.run_page_state_stream(spark, read_stream(spark, data_dir, "page_snapshots"), work)
+    query = ps.run_page_table_stream(spark, read_stream(spark, data_dir, "page_snapshots"), work)
     query.awaitTermination()
     query.stop()
-    return page_state.current_pages(spark, work)
+    return ps.current_pages(spark, work)
 
 
 def changed_words(changed: DataFrame) -> DataFrame:

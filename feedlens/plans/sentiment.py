@@ -299,9 +299,9 @@ def entry_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored once. Entries without an id or whose newest version has no
     description value give no row.
     """
-    from feedlens.operators.versions import entry_versions
+    from feedlens.operators.versions import newest_version
 
-    v = entry_versions(read_table(spark, data_dir, "feed_items"))
+    v = newest_version(read_table(spark, data_dir, "feed_items").filter("uri IS NOT NULL"))
     texts = v.filter(F.col("v.description_value").isNotNull()).select(
         "feed_url", "uri", "polls", F.col("v.polled_ms").alias("version_polled_ms"),
         tx.normalize(F.col("v.description_value")).alias("text"),

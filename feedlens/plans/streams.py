@@ -22,7 +22,7 @@ from feedlens.plans.pages import site_settings
 from feedlens.streaming import feeds as fs
 from feedlens.streaming import pages as ps
 from feedlens.streaming import reports as rs
-from feedlens.streaming import state as st
+from feedlens.streaming import batches as st
 
 SCORED_SCHEMA = (
     "poll_id long, position int, feed_url string, polled_ms long, text string, prediction double, "
@@ -210,10 +210,18 @@ def feed_stream_resume(spark: SparkSession, data_dir: str, restart: int | None =
     )
 
 
+def _watch(spark: SparkSession, data_dir: str, kind: str, report: bool) -> str:
+    settings = site_settings(read_table(spark, data_dir, "watched_sites"))
+    work = new_work_dir(spark, kind)
+    _stop_when_done(ps.run_watch_stream(spark, read_stream(spark, data_dir, "page_snapshots"), settings, work, report=report))
+    return work
+
+
 def watch_sites_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch configured sites through the stored crawls, emitting new, expired and changed pages."""
-    settings = site_settings(read_table(spark, data_dir, "watched_sites"))
-    work = new_work_dir(spark, "watch_sites_stream")
-    source = read_stream(spark, data_dir, "page_snapshots")
-    _stop_when_done(ps.run_watch_stream(spark, source, settings, f"{work}/checkpoint", f"{work}/emitted"))
-    return ps.emitted_pages(spark, f"{work}/emitted")
+    return ps.emitted_pages(spark, _watch(spark, data_dir, "watch_sites_stream", report=False))
+
+
+def page_change_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the pages that the watched sites emit, one text block per 60-second batch."""
+    return rs.report_rows(spark, f"{_watch(spark, data_dir, 'page_change_stream_report', report=True)}/report")

@@ -43,3 +43,19 @@ def anchors(read: DataFrame) -> DataFrame:
         "snap_id", F.col("anchor_index").cast("int").alias("anchor_index"),
         F.col("a.href").alias("href"), F.col("a.text").alias("text"),
     )
+
+
+def with_content(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with html, which their ``anchors`` and ``body_text`` replace; other columns stay. Works on streams too."""
+    kept = [f for f in snapshots.schema.fields if f.name != "html"]
+    schema = T.StructType([*kept, *READ.fields[1:]])
+    arrow = to_arrow_schema(T.StructType(READ.fields[1:]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            html = batch.column(batch.schema.get_field_index("html")).to_pylist()
+            read = pa.RecordBatch.from_pylist([read_page(h) for h in html], schema=arrow)
+            columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
+            yield pa.RecordBatch.from_arrays([*columns, *read.columns], names=schema.names)
+
+    return snapshots.mapInArrow(run, schema)

@@ -1,72 +1,44 @@
 """The entries table, keyed by ``(feed_url, uri)`` and merged batch by batch in any order.
 
-A batch adds one row per entry it lists: its newest version, when it was first
-and last seen, and in how many polls it is listed for the first time. Such rows merge by
-greatest, least and sum, so the table is the same for any order and grouping of
-the batches. Which polls listed an entry is kept beside it, so that rows
-delivered again, in the same batch or later, change nothing:
+Two streaming aggregations keep it in Spark's state store. The first holds an entry's
+newest version and when it was first and last seen; greatest and least do not change
+when rows are delivered again. The second counts the polls that list it, each once. A
+micro-batch writes the entries it changed, and ``current_entries`` reads the newest row of each:
 
-    <state>/entries    rows to merge per (feed_url, uri)
-    <state>/listings   (feed_url, uri, poll_id) of every listing counted
+    <out>/versions/batch=N   (feed_url, uri, v, first_seen_ms, last_seen_ms)
+    <out>/listings/batch=N   (feed_url, uri, polls)
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.operators.versions import KEYS, entry_versions
-from feedlens.streaming import state as st
+from feedlens.operators.versions import KEYS, VERSION_SCHEMA, newest_version
+from feedlens.streaming import batches as st
 
-ENTRIES_SCHEMA = (
-    "feed_url string, uri string, v struct<dated: boolean, when: long, polled_ms: long, poll_id: long, position: int, "
-    "title: string, description_value: string, published_ms: long, updated_ms: long>, "
-    "first_seen_ms long, last_seen_ms long, polls long"
-)
-LISTINGS_SCHEMA = "feed_url string, uri string, poll_id long"
+VERSIONS_SCHEMA = f"feed_url string, uri string, {VERSION_SCHEMA}, first_seen_ms long, last_seen_ms long"
+LISTINGS_SCHEMA = "feed_url string, uri string, polls long"
 
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEYS).agg(
-        F.max("v").alias("v"), F.min("first_seen_ms").alias("first_seen_ms"), F.max("last_seen_ms").alias("last_seen_ms"),
-        F.sum("polls").alias("polls"),
-    )
+def merge_entries(spark: SparkSession, source: DataFrame, out: str, trigger: dict | None = None) -> None:
+    """Merge a stream of entry rows into the entries table, as far as it reaches now."""
+    st.use_state_store(spark)
+    named = source.filter("uri IS NOT NULL")
+    listings = named.filter("poll_id IS NOT NULL").dropDuplicates([*KEYS, "poll_id"]).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("polls"))
+    for name, rows in (("versions", newest_version(named)), ("listings", listings)):
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda df, batch_id, path=f"{out}/{name}": st.write_batch(df, path, batch_id))
+        writer = writer.option("checkpointLocation", f"{out}/{name}_checkpoint").trigger(**(trigger or {"availableNow": True}))
+        query = writer.start()
+        query.awaitTermination()
 
 
-def _tables(spark: SparkSession, state_dir: str) -> tuple[st.StateTable, st.StateTable]:
-    return (st.StateTable(spark, f"{state_dir}/entries", ENTRIES_SCHEMA, _merged),
-            st.StateTable(spark, f"{state_dir}/listings", LISTINGS_SCHEMA))
-
-
-def merge_batch(items: DataFrame, entries: st.StateTable, listings: st.StateTable, batch_id: int) -> None:
-    """Merge one batch of ``feed_items`` rows into the table."""
-    listed = items.filter(F.col("uri").isNotNull() & F.col("poll_id").isNotNull()).select(*KEYS, "poll_id").distinct()
-    a, b = listed.alias("a"), listings.before(batch_id).alias("b")
-    same = F.col("a.feed_url").eqNullSafe(F.col("b.feed_url")) & (F.col("a.uri") == F.col("b.uri"))
-    new = listings.write(a.join(b, same & (F.col("a.poll_id") == F.col("b.poll_id")), "left_anti"), batch_id)
-    counts = new.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("polls"))
-    versions = entry_versions(items).withColumn("polls", F.lit(0).cast("long"))
-    entries.write(_merged(versions.unionByName(counts, allowMissingColumns=True)), batch_id)
-
-
-def current_entries(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_entries(spark: SparkSession, out: str) -> DataFrame:
     """The entries table after all merged batches."""
-    entries, _ = _tables(spark, state_dir)
-    return entries.before(2**63 - 1)
-
-
-def run_entry_table_stream(spark: SparkSession, source: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge a stream of entry rows into the entries table, one upsert per micro-batch."""
-    entries, listings = _tables(spark, state_dir)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            if not df.isEmpty():
-                merge_batch(df, entries, listings, batch_id)
-        finally:
-            df.unpersist()
+    def newest(name: str, schema: str, values: list[str]) -> DataFrame:
+        rows = st.read_batches(spark, f"{out}/{name}", schema)
+        return rows.groupBy(*KEYS).agg(F.max_by(F.struct(*values), "batch").alias("n")).select(*KEYS, "n.*")
 
-    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/offsets")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    versions = newest("versions", VERSIONS_SCHEMA, ["v", "first_seen_ms", "last_seen_ms"])
+    return versions.join(newest("listings", LISTINGS_SCHEMA, ["polls"]), KEYS)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from feedlens.operators import marks as mk
-from feedlens.streaming import state as st
+from feedlens.streaming import batches as st
 
 JUDGED_SCHEMA = "poll_id long, known boolean, mark_was_ms long, mark_before_ms long"
 RAISED_SCHEMA = "poll_id long, mark_was_ms long, mark_before_ms long"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.report import BATCH_MS, batch_start
-from feedlens.streaming import state as st
+from feedlens.streaming import batches as st
 
 SCHEMA = "batch_start_ms long, line_no int, line string"
 

@@ -102,7 +102,7 @@ def test_entries_table_is_the_same_for_any_batches(spark, small_dir):
     for part in range(3):
         feed.add(items.filter(F.pmod(F.hash("position", "poll_id"), F.lit(3)) == part))
     feed.add(items.filter("position < 3"))  # delivered again
-    entry_table.run_entry_table_stream(spark, feed.stream(), f"{feed.work}/state").awaitTermination()
+    entry_table.merge_entries(spark, feed.stream(), f"{feed.work}/state")
     got = entry_table.current_entries(spark, f"{feed.work}/state").select("feed_url", "uri", "v.title", "first_seen_ms", "last_seen_ms", "polls")
     want = entries.entry_upsert(spark, small_dir).select("feed_url", "uri", "title", "first_seen_ms", "last_seen_ms", "polls")
     assert same_rows(rows_of(got), rows_of(want))
@@ -112,7 +112,7 @@ def test_entries_table_counts_polls_once(spark):
     feed = Feed(spark, "feed_items")
     feed.add(_items(spark, _entry(2, 2000, 0, 20), _entry(2, 2000, 1, 20), _entry(2, 2000, 2, 20, uri=None)))
     feed.add(_items(spark, _entry(1, 1000, 0, 10), _entry(2, 2000, 0, 20)))
-    entry_table.run_entry_table_stream(spark, feed.stream(), f"{feed.work}/state").awaitTermination()
+    entry_table.merge_entries(spark, feed.stream(), f"{feed.work}/state")
     got = entry_table.current_entries(spark, f"{feed.work}/state").select("uri", "v.title", "first_seen_ms", "last_seen_ms", "polls")
     assert rows_of(got) == [("u", "t2", 1000, 2000, 2)]
 
@@ -143,7 +143,7 @@ def test_split_and_late_crawls_give_the_batch_pages(spark, batches):
     feed = Feed(spark, "page_snapshots")
     for batch in batches:
         feed.add(spark.createDataFrame([CRAWLS[i] for i in batch], PAGE_SNAPSHOTS))
-    ps.run_watch_stream(spark, feed.stream(), pages.site_settings(_site(spark)), f"{feed.work}/ck", f"{feed.work}/out").awaitTermination()
+    ps.run_watch_stream(spark, feed.stream(), pages.site_settings(_site(spark)), f"{feed.work}/out").awaitTermination()
     got = {r.snap_id: r.reason for r in ps.emitted_pages(spark, f"{feed.work}/out").collect()}
     assert got == {1: "new", 2: "new", 4: "changed", 5: "expired", 6: "expired"}
     whole = pages.watched_changes(spark.createDataFrame(CRAWLS, PAGE_SNAPSHOTS), _site(spark))
@@ -155,6 +155,6 @@ def test_restart_with_another_cache_time(spark):
     for batch, minutes in (([0, 1], 30), ([2, 3], 5)):
         feed.add(spark.createDataFrame([CRAWLS[i] for i in batch], PAGE_SNAPSHOTS))
         settings = pages.site_settings(_site(spark, minutes))
-        ps.run_watch_stream(spark, feed.stream(), settings, f"{feed.work}/ck", f"{feed.work}/out").awaitTermination()
+        ps.run_watch_stream(spark, feed.stream(), settings, f"{feed.work}/out").awaitTermination()
     got = {r.snap_id: r.reason for r in ps.emitted_pages(spark, f"{feed.work}/out").collect()}
     assert got == {1: "new", 2: "new", 3: "expired", 4: "expired"}

@@ -195,7 +195,7 @@ def test_state_merge_any_batch_order_equals_whole_table(spark, mid_dir):
     import tempfile
 
     from feedlens.sources.tables import read_stream, read_table
-    from feedlens.streaming import page_state
+    from feedlens.streaming import pages as ps
     from support import rows_of, same_rows
 
     snaps = read_table(spark, mid_dir, "page_snapshots")
@@ -208,8 +208,7 @@ def test_state_merge_any_batch_order_equals_whole_table(spark, mid_dir):
     for g in [*groups, groups[0]]:
         snaps.filter(F.col("crawl_id").isin(g)).coalesce(1).write.mode("append").parquet(table)
     source = read_stream(spark, f"{work}/in", "page_snapshots", max_files_per_trigger=1)
-    page_state.run_page_state_stream(spark, source, f"{work}/state").awaitTermination()
-    got = rows_of(page_state.current_pages(spark, f"{work}/state"))
-    texts = plans._texts(spark, mid_dir).select("site_url", "url", "snap_id", "polled_ms", "text")
-    want = rows_of(page_state.page_rows(texts))
+    ps.run_page_table_stream(spark, source, f"{work}/state").awaitTermination()
+    got = rows_of(ps.current_pages(spark, f"{work}/state"))
+    want = rows_of(plans.page_state_merge(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections import defaultdict
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
+from feedlens.streaming.reports import report_rows
 
 
 def _keys(df):
@@ -126,11 +129,9 @@ def test_watch_stream_in_two_parts_equals_batch(spark, mid_dir):
     table = f"{work}/in/page_snapshots.parquet"
     settings = page_plans.site_settings(read_table(spark, mid_dir, "watched_sites"))
     tagged.filter(F.col("start") <= cut).drop("start").write.parquet(table)
-    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings,
-                        f"{work}/ck", f"{work}/out").awaitTermination()
+    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings, f"{work}/out").awaitTermination()
     tagged.filter(F.col("start") > cut).drop("start").write.mode("append").parquet(table)
-    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings,
-                        f"{work}/ck", f"{work}/out").awaitTermination()
+    ps.run_watch_stream(spark, read_stream(spark, f"{work}/in", "page_snapshots"), settings, f"{work}/out").awaitTermination()
     got = rows_of(ps.emitted_pages(spark, f"{work}/out"))
     want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)
@@ -167,12 +168,10 @@ def test_entry_stream_over_many_batches_equals_batch(spark, mid_dir):
     assert _keys(spark.read.parquet(f"{work}/out")) == _keys(mk.new_entries(items))
 
 
-def test_watch_stream_over_many_batches_with_compaction_equals_batch(spark, mid_dir, monkeypatch):
+def test_watch_stream_over_many_batches_equals_batch(spark, mid_dir):
     from feedlens.plans import pages as page_plans
     from feedlens.streaming import pages as ps
-    from feedlens.streaming import state
 
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
     snaps = read_table(spark, mid_dir, "page_snapshots")
     crawl_start = snaps.groupBy("crawl_id").agg(F.min("polled_ms").alias("start"))
     tagged = snaps.join(crawl_start, "crawl_id").select(*snaps.columns, "start")
@@ -182,8 +181,19 @@ def test_watch_stream_over_many_batches_with_compaction_equals_batch(spark, mid_
         part.drop("start").coalesce(1).write.mode("append").parquet(table)
     settings = page_plans.site_settings(read_table(spark, mid_dir, "watched_sites"))
     source = read_stream(spark, f"{work}/in", "page_snapshots", max_files_per_trigger=1)
-    ps.run_watch_stream(spark, source, settings, f"{work}/ck", f"{work}/out").awaitTermination()
-    assert len(state.written_batches(spark, f"{work}/ck/baselines_full")) <= 2
-    got = rows_of(ps.emitted_pages(spark, f"{work}/out"))
+    ps.run_watch_stream(spark, source, settings, f"{work}/out", report=True, console=False).awaitTermination()
+    emitted = ps.emitted_pages(spark, f"{work}/out")
+    got = rows_of(emitted)
+    lines = defaultdict(list)
+    for r in sorted(emitted.collect(), key=lambda r: (r.site_url, r.polled_ms, r.snap_id)):
+        lines[r.polled_ms // 60_000 * 60_000].append(f"[{r.reason}] {r.url}")
+    blocks = defaultdict(dict)
+    for r in report_rows(spark, f"{work}/out/report").collect():
+        blocks[r.batch_start_ms][r.line_no] = r.line
+    assert blocks.keys() == lines.keys()
+    for start, block in blocks.items():
+        time = datetime.fromtimestamp(start / 1000, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        want = ["", time, "---start-of-stream---", *lines[start], "---end-of-stream---", ""]
+        assert [block[i] for i in range(len(block))] == want
     want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)
