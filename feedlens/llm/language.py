@@ -39,7 +39,12 @@ FIT_TASKS = 48
 MARKS = ".,;:!?()\""
 CACHED_WORDS = 1_000_000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str) -> bool:
+    """Signs such as ``²`` or ``Ⅷ`` count as word characters, but are no letters."""
+    return any(m.group().isalpha() for m in _WORD_CHARACTER.finditer(text))
 
 
 def default_vocabulary() -> str:
@@ -192,7 +197,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
         for b in batches:
             found = []
             for text in b["text"]:
-                if text is None or text_score is None or not _LETTER.search(text):
+                if text is None or text_score is None or not _has_letter(text):
                     found.append((UNDETERMINED, 0.0))
                     continue
                 total = text_score(text)

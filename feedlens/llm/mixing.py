@@ -80,31 +80,31 @@ def mix(
     running = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ends = (
         sums.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
-        .join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+        .join(sources.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
         .filter((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("size")))
-        .select("s", F.col("part").alias("p"), F.col("rest") - F.col("before"))
-        .toDF("s", "p", "left")
+        .select("_s", F.col("part").alias("_p"), F.col("rest") - F.col("before"))
+        .toDF("_s", "_p", "_left")
         .checkpoint()
     )
-    last = keyed.join(_small(ends), F.col("source").eqNullSafe(F.col("s")) & (part == F.col("p")))
-    last = last.groupBy("s", "left", "_key").agg(F.sum(word_count(F.col("text"))).alias("size"))
-    inside = Window.partitionBy("s").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    last = last.withColumn("left", F.col("left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    cuts = last.filter((F.col("left") > 0) & (F.col("left") <= F.col("size"))).select(
-        F.col("s").alias("s2"), F.col("_key").alias("cut"), (F.col("left") / F.col("size")).alias("share")
+    last = keyed.join(_small(ends), F.col("source").eqNullSafe(F.col("_s")) & (part == F.col("_p")))
+    last = last.groupBy("_s", "_left", "_key").agg(F.sum(word_count(F.col("text"))).alias("size"))
+    inside = Window.partitionBy("_s").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("_left", F.col("_left") - F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    cuts = last.filter((F.col("_left") > 0) & (F.col("_left") <= F.col("size"))).select(
+        F.col("_s").alias("_s2"), F.col("_key").alias("_cut"), (F.col("_left") / F.col("size")).alias("_share")
     )
-    plan = sources.join(cuts, F.col("source").eqNullSafe(F.col("s2")), "left").select(
+    plan = sources.join(cuts, F.col("source").eqNullSafe(F.col("_s2")), "left").select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-        "passes", "cut", "share",
+        F.col("passes").alias("_passes"), "_cut", "_share",
     ).checkpoint()
-    rest = F.when(F.col("_key") < F.col("cut"), F.col("_size")).when(
-        F.col("_key") == F.col("cut"), F.round(F.col("_size") * F.col("share")).cast("long")
+    rest = F.when(F.col("_key") < F.col("_cut"), F.col("_size")).when(
+        F.col("_key") == F.col("_cut"), F.round(F.col("_size") * F.col("_share")).cast("long")
     ).otherwise(F.lit(0))
     return (
         keyed.join(_small(plan), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("_size", word_count(F.col("text")))
-        .withColumn("_taken", (F.col("passes") * F.col("_size") + rest).cast("long"))
-        .drop("_key", "_source", "passes", "cut", "share")
+        .withColumn("_taken", (F.col("_passes") * F.col("_size") + rest).cast("long"))
+        .drop("_key", "_source", "_passes", "_cut", "_share")
     )
 
 

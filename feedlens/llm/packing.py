@@ -17,18 +17,22 @@ documents are packed once each; an empty table gives no sequence.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.llm.slices import slices
 from feedlens.session import work_root
 
 WINDOW = 2048
 END_ID = 1
+#: The one special token of the vocabulary; its id follows those of the ordinary tokens.
+END_OF_TEXT = "<|endoftext|>"
 GRAINS = 128
 PIECES_PER_PART = 4096
 #: How a text is split before its parts are encoded; it belongs to the vocabulary.
@@ -40,13 +44,15 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+@functools.lru_cache(1)  # building it costs a worker more than encoding a batch does
 def encoder(ranks: bytes) -> Callable[[str], bytes]:
     """A function from text to token ids as little-endian unsigned 32-bit integers."""
     import tiktoken
 
     vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-    return lambda text: bpe.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+    special = {END_OF_TEXT: len(vocabulary)}
+    bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=special)
+    return lambda text: bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -59,21 +65,21 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = W
         ranks = f.read()
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "doc_tokens")] + [("ids", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks)
-        for b in batches:
+        for b in slices(batches):
             rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
+            for doc_id, text in zip(*(c.to_pylist() for c in b.columns)):
                 ids = encode(text or "") + end
                 n = len(ids) // 4
                 for at in range(0, n, window):
                     piece = ids[4 * at : 4 * (at + window)]
                     rows.append((doc_id, at, len(piece) // 4, n, piece))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, length long, doc_tokens long, ids binary"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def combinations(grains: int = GRAINS) -> list[tuple[int, ...]]:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected
+from feedlens.llm.slices import slices
 from feedlens.session import new_work_dir, work_root
 
 SHINGLE = 4
@@ -61,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keys: tuple[str, ...]
     """The ``keys`` of each row (longs) and its ``fingerprint`` (the 64 bits as a signed long)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             fp = np.array([fingerprint(t, shingle) for t in b.column("text").to_pylist()], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([*(b.column(k) for k in keys), pa.array(fp)], names=[*keys, "fingerprint"])
 

@@ -1,0 +1,17 @@
+"""Record batches in slices, so that a worker turns few long texts into Python objects at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+ROWS = 128
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The non-empty batches in parts of at most ``rows`` rows. Memory that Arrow keeps in reserve is given back after each batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()

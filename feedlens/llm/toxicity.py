@@ -17,7 +17,7 @@ labelled texts per class, drawn by a hash of the text. Every document is then sc
 whole text.
 
 Defined results: a null or empty text has no hits and gets the lowest score; without
-labelled texts of both classes every score is 0.
+labelled texts of both classes, or words that tell them apart, every score is 0.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.sampling import TEXT_ID, distinct_texts
+from feedlens.llm.slices import slices
 from feedlens.llm.words import let, words
 from feedlens.session import work_root
 
@@ -47,6 +48,7 @@ STEMS = (4, 5, 6)
 ERRORS_FROM = 5
 CONTEXT = 6
 CACHED_WORDS = 400_000
+CACHED_STATES = 20_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”„«»‘’"
 REPORTING = {"said", "says", "wrote", "quote", "quoted", "called", "word", "term", "dit", "sagte", "dijo"}
 _QUOTES = re.compile("[\"“”„«»]")
@@ -138,6 +140,8 @@ class Automaton:
             c = c if c in self.letters else ""
             steps = self.steps.setdefault(state, {})
             if c not in steps:
+                if len(self.steps) > CACHED_STATES:
+                    self.steps.clear()  # a cache: what is needed again is worked out again
                 steps[c] = self._step(state, c)
             state = steps[c]
             if not state:
@@ -167,20 +171,19 @@ def _hits(entries: list[tuple[str, bool]], ordinary: frozenset[str]) -> Callable
     """A function from text to the number of its exact hits, plain and quoted, and to its misspelt ones, plain and quoted."""
     automaton = Automaton(entries)
 
-    class Known(dict):
-        def __missing__(self, word: str) -> int:
-            bare = word.strip(MARKS)
-            errors = None if not bare or bare in ordinary else automaton.errors(bare)
-            kind = self[word] = 0 if errors is None else errors + 1
-            return kind
+    known: dict[str, int] = {}
 
-    known = Known()
+    def judge(word: str) -> int:
+        bare = word.strip(MARKS)
+        errors = None if not bare or bare in ordinary else automaton.errors(bare)
+        kind = known[word] = 0 if errors is None else errors + 1
+        return kind
 
     def count(text: str | None) -> tuple[int, int, list[str], list[str]]:
         tokens = (text or "").lower().split()
         if len(known) > CACHED_WORDS:
             known.clear()
-        kinds = [known[w] for w in tokens]
+        kinds = [known[w] if w in known else judge(w) for w in tokens]
         exact, misspelt = [0, 0], ([], [])
         if any(kinds):
             for i in np.flatnonzero(kinds).tolist():
@@ -224,6 +227,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
         return Model([], frozenset(), None)
     drawn = drawn.checkpoint()
     entries = lexicon(drawn)
+    if not entries:
+        return Model([], frozenset(), None)  # nothing tells toxic texts apart, so none is held to be toxic
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = _hits(entries, frozenset())
@@ -262,12 +267,12 @@ def _scorer(model: Model) -> Callable[[list[str | None]], np.ndarray]:
 def scores(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score``, 0 to 1."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = _scorer(model)
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": score(b["text"].tolist())})
+        for b in slices(batches):
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(score(b.column(1).to_pylist()))], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def acceptable(docs: DataFrame, model: Model, below: float = 0.5) -> DataFrame:
@@ -275,7 +280,7 @@ def acceptable(docs: DataFrame, model: Model, below: float = 0.5) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = _scorer(model)
-        for b in batches:
+        for b in slices(batches):
             yield b.filter(pa.array(score(b.column("text").to_pylist()) < below))
 
     return docs.mapInArrow(run, docs.schema)
