@@ -55,11 +55,12 @@ def encoder(ranks: bytes) -> Callable[[str], bytes]:
     return lambda text: bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
-def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_ID,
+                 short: bool = False) -> DataFrame:
     """Every document's ids and the end id, cut at ``window``.
 
     Columns: ``doc_id``, ``start`` (ids before the piece), ``length``, ``doc_tokens``,
-    ``ids`` (binary, little-endian unsigned 32-bit).
+    ``ids`` (binary, little-endian unsigned 32-bit, or 16-bit if ``short``).
     """
     with open(vocabulary or default_vocabulary(), "rb") as f:
         ranks = f.read()
@@ -76,7 +77,8 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = W
                 n = len(ids) // 4
                 for at in range(0, n, window):
                     piece = ids[4 * at : 4 * (at + window)]
-                    rows.append((doc_id, at, len(piece) // 4, n, piece))
+                    length = len(piece) // 4
+                    rows.append((doc_id, at, length, n, np.frombuffer(piece, "<u4").astype("<u2").tobytes() if short else piece))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -189,7 +191,21 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
-    """The packed pieces with their token ids, which are moved once, after the places are known."""
+    """The packed pieces with their token ids, which are moved once, after the places are known.
+
+    Ids below 2^16 are stored and moved in half the space.
+    """
     work_root(docs.sparkSession)
-    pieces = token_pieces(docs, vocabulary, window, end_id).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    return pieces.select("_row", "ids").join(pack(pieces.drop("ids"), window), "_row").drop("_row")
+    with open(vocabulary or default_vocabulary(), "rb") as f:
+        short = max(end_id, sum(1 for _ in f)) < 2**16
+    pieces = token_pieces(docs, vocabulary, window, end_id, short).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    packed = pieces.select("_row", "ids").join(pack(pieces.drop("ids"), window), "_row").drop("_row")
+    return packed.mapInArrow(_widened, packed.schema) if short else packed
+
+
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with 32-bit instead of 16-bit ids."""
+    for b in slices(batches, 1024):
+        at = b.schema.get_field_index("ids")
+        ids = [np.frombuffer(x, "<u2").astype("<u4").tobytes() for x in b.column(at).to_pylist()]
+        yield b.set_column(at, b.schema.field(at), pa.array(ids, pa.binary()))
