@@ -31,6 +31,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.hot_keys import join_summary
+from feedlens.session import work_root
+
 LEAST_SHARED = 1000
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
@@ -48,17 +51,17 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 def with_roles(pages: DataFrame) -> DataFrame:
     """Adds ``keeper``, the id of the page that stores the payload for this one; null if this page stores it."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    hashed = pages.withColumn("_digest", F.when(F.octet_length(payload) >= LEAST_SHARED, F.sha1(payload)))
+    shared = F.octet_length(payload) >= LEAST_SHARED
+    # Pages too short to share a payload go by their own id, so that they spread over the join and match nothing.
+    alone = F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    hashed = pages.drop("keeper").withColumn("_digest", F.when(shared, F.sha1(payload)).otherwise(alone))
     keepers = (
-        hashed.filter(F.col("_digest").isNotNull())
-        .groupBy(F.col("_digest").alias("_d"))
-        .agg(F.max("page_id").alias("keeper"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .drop("n")
+        hashed.filter(shared).groupBy("_digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("_n")).filter("_n > 1")
     )
+    work_root(pages.sparkSession)
+    joined = join_summary(hashed, keepers.checkpoint(), ["_digest"], "_n", F.col("page_id"))
     own = F.col("page_id").eqNullSafe(F.col("keeper"))
-    joined = hashed.join(keepers, F.col("_digest") == F.col("_d"), "left")
-    return joined.withColumn("keeper", F.when(~own, F.col("keeper"))).drop("_digest", "_d")
+    return joined.withColumn("keeper", F.when(~own, F.col("keeper"))).drop("_digest", "_n")
 
 
 def _name(page_id: int | None) -> str:
