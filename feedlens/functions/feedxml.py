@@ -14,8 +14,8 @@ Dialects: RSS 0.9x/2.0 (root ``rss``, entries ``channel/item`` or root-level
 
 from __future__ import annotations
 
-import re
 import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 ATOM = "http://www.w3.org/2005/Atom"
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -24,9 +24,6 @@ CONTENT = "http://purl.org/rss/1.0/modules/content/"
 BOM = "﻿"
 
 ANY = "*"
-XHTML_CONTENT = re.compile(
-    r"<(?:[\w.-]+:)?content\b[^>]*\btype\s*=\s*[\"']xhtml[\"'][^>]*(?<!/)>(?!\s*</)(.*?)</(?:[\w.-]+:)?content\s*>", re.S
-)
 
 
 def _ns(tag: str) -> tuple[str, str]:
@@ -144,14 +141,38 @@ def _alternate(links: list[ET.Element]) -> str | None:
     return None
 
 
+def _xhtml_markup(body: str) -> list[str]:
+    """The inner markup of the entries' xhtml contents as it stands in the document, in document order."""
+    data, path, found, begun = body.encode("utf-8", "replace"), [], [], []
+    parser = expat.ParserCreate("utf-8", "}")
+
+    def inside(*_) -> None:
+        """What follows a start tag shows where the tag ended."""
+        if begun and begun[-1] is None:
+            begun[-1] = parser.CurrentByteIndex
+
+    def start(name: str, attributes: dict) -> None:
+        inside()
+        if name == f"{ATOM}}}content" and path == [f"{ATOM}}}feed", f"{ATOM}}}entry"] and attributes.get("type", "").strip() == "xhtml":
+            begun.append(None)
+        path.append(name)
+
+    def end(name: str) -> None:
+        inside()
+        path.pop()
+        if begun and len(path) == 2:
+            found.append(data[begun.pop() : parser.CurrentByteIndex].decode().strip())
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.CharacterDataHandler = parser.CommentHandler = parser.ProcessingInstructionHandler = parser.StartCdataSectionHandler = inside
+    parser.Parse(data, True)
+    return found
+
+
 def _atom_content(el: ET.Element, xhtml: list[str]) -> dict:
-    """An xhtml content has its inner markup as value; one without markup, such as a mere link, has none in ``xhtml``."""
+    """An xhtml content has its inner markup as value, the next in ``xhtml``."""
     kind = (el.get("type") or "text").strip()
-    if kind == "xhtml":
-        value = xhtml.pop(0).strip() if xhtml and (len(el) or (el.text or "").strip()) else _text(el)
-    else:
-        value = _text(el)
-    return {"content_type": kind, "mode": None, "value": value}
+    return {"content_type": kind, "mode": None, "value": xhtml.pop(0) if kind == "xhtml" else _text(el)}
 
 
 def _atom_entry(entry: ET.Element, xhtml: list[str]) -> dict:
@@ -187,7 +208,7 @@ def read_feed(body: str | None, error: str | None) -> dict:
         return {"status": status, "feed": None, "entries": []}
     uri, local = _ns(root.tag)
     if local == "feed":
-        xhtml = [m.group(1) for m in XHTML_CONTENT.finditer(body)]
+        xhtml = _xhtml_markup(strip_prolog(body)) if "xhtml" in body else []
         feed = {
             "feed_type": "atom_1.0",
             "title": _text(_first(root, "title", ATOM)),

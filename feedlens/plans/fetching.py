@@ -73,8 +73,8 @@ def feed_poll_schedule(spark: SparkSession, data_dir: str, start_ms: int = 1_772
     due = sources.select("*", tick.alias("tick_ms")).filter(_due(F.col("tick_ms") - TICK_MS, F.col("tick_ms"), F.lit(start_ms + 1000)))
     return due.join(feed_urls(sources).select("source_id", "feed_url"), "source_id").select(
         "source_id", "tick_ms", "feed_url", _period_seconds().cast("int").alias("period_seconds"),
-        F.coalesce("connect_timeout_ms", F.lit(5000)).alias("connect_timeout_ms"),
-        F.coalesce("read_timeout_ms", F.lit(5000)).alias("read_timeout_ms"),
+        F.coalesce("connect_timeout_ms", F.lit(ft.DEFAULT_CONNECT_MS)).alias("connect_timeout_ms"),
+        F.coalesce("read_timeout_ms", F.lit(ft.DEFAULT_READ_MS)).alias("read_timeout_ms"),
         (F.col("source_id") == F.min("source_id").over(Window.partitionBy("feed_url", "tick_ms"))).alias("fetch"),
     )
 

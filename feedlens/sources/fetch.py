@@ -29,8 +29,9 @@ from feedlens.functions.urls import host
 Transport = Callable[[str, list, float, float], tuple]
 
 RESPONSE_SCHEMA = "request_id long, url string, polled_ms long, http_status int, body string, error string"
-DEFAULT_CONNECT_MS = 1000
-DEFAULT_READ_MS = 1000
+DEFAULT_CONNECT_MS = 5000
+DEFAULT_READ_MS = 5000
+RESPONSES_HELD = 16
 
 
 def _decode(raw: bytes, charset: str | None) -> str:
@@ -82,7 +83,8 @@ def fetch(requests: DataFrame, transport: Transport | None = None, tasks: int |
     get = transport or http_get
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        held = lambda pdf: (pdf.iloc[at : at + RESPONSES_HELD] for at in range(0, len(pdf), RESPONSES_HELD))
+        for pdf in (part for batch in batches for part in held(batch)):
             out = []
             for r in pdf.itertuples(index=False):
                 headers = list(r.headers) if r.headers is not None else []

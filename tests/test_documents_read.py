@@ -33,6 +33,14 @@ def test_xhtml_content_belongs_to_its_own_entry_and_a_summary_is_text():
     assert second["description"]["value"] == "short text"
 
 
+def test_xhtml_content_is_the_markup_between_its_own_tags():
+    wrap = "<?xml version='1.0' encoding='iso-8859-1'?><feed xmlns='http://www.w3.org/2005/Atom'>{}</feed>"
+    contents = ["<!-- note -->", "<b>ü</b> &amp; <i/>", "", " <content type='xhtml'>inner</content> ", "<![CDATA[<b>]]>x"]
+    entries = "".join(f"<entry><summary><![CDATA[<content type='xhtml'>no</content>]]></summary><content a='>' type='xhtml'>{c}</content></entry>" for c in contents)
+    found = read_feed("\ufeff\n" + wrap.format(entries), None)["entries"]
+    assert [e["content"][0]["value"] for e in found] == [c.strip() for c in contents]
+
+
 def test_two_digit_years(spark):
     row = spark.range(1).select(epoch_ms(F.lit("Sun, 01 Mar 26 12:00:00 GMT")), epoch_ms(F.lit("Sun, 01 Mar 2026 12:00:00 GMT"))).first()
     assert row[0] == row[1] is not None
