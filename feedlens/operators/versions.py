@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ["feed_url", "uri"]
@@ -12,8 +12,8 @@ VERSION_SCHEMA = (
 )
 
 
-def newest_version(entries: DataFrame) -> DataFrame:
-    """One row per ``(feed_url, uri)``: its newest version ``v``, and when it was first and last seen.
+def newest_version(entries: DataFrame, *more: Column) -> DataFrame:
+    """One row per ``(feed_url, uri)``: its newest version ``v``, when it was first and last seen, and ``more`` aggregates.
 
     The kept version is the row with the greatest (updated_ms, else
     published_ms; then polled_ms, poll_id, position).
@@ -25,5 +25,5 @@ def newest_version(entries: DataFrame) -> DataFrame:
         "title", F.col("description.value").alias("description_value"), "published_ms", "updated_ms",
     )
     return entries.groupBy(*KEYS).agg(
-        F.max(version).alias("v"), F.min("polled_ms").alias("first_seen_ms"), F.max("polled_ms").alias("last_seen_ms")
+        F.max(version).alias("v"), F.min("polled_ms").alias("first_seen_ms"), F.max("polled_ms").alias("last_seen_ms"), *more
     )

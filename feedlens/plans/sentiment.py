@@ -301,7 +301,7 @@ def entry_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from feedlens.operators.versions import newest_version
 
-    v = newest_version(read_table(spark, data_dir, "feed_items").filter("uri IS NOT NULL"))
+    v = newest_version(read_table(spark, data_dir, "feed_items").filter("uri IS NOT NULL"), F.count_distinct("poll_id").alias("polls"))
     texts = v.filter(F.col("v.description_value").isNotNull()).select(
         "feed_url", "uri", "polls", F.col("v.polled_ms").alias("version_polled_ms"),
         tx.normalize(F.col("v.description_value")).alias("text"),

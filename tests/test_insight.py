@@ -95,3 +95,12 @@ def test_csv_fields_come_back_as_written(spark, tmp_path):
         ("1", "1.0", " s ", 'a "b", c\r\nd\\'), ("2", "", None, None), ("3", "\t0", "\\", " \rx\n\n"),
         ("4", "1", "é", "#no comment"), (None, None, None, None),
     ]
+
+
+def test_one_sentiment_per_entry(spark, small_dir):
+    got = sentiment.entry_sentiment(spark, small_dir).collect()
+    want = duck(small_dir, ["feed_items"]).execute(
+        "SELECT feed_url, uri, count(DISTINCT poll_id) FROM feed_items WHERE uri IS NOT NULL GROUP BY ALL").fetchall()
+    polls = {(f, u): n for f, u, n in want}
+    assert got and len({(r.feed_url, r.uri) for r in got}) == len(got)
+    assert all(r.polls == polls[r.feed_url, r.uri] for r in got)
