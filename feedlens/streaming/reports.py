@@ -39,9 +39,10 @@ def write_blocks(lines: DataFrame, touched: DataFrame, report: str, batch_id: in
     st.write_batch(lines.select("batch_start_ms", "line_no", "line").union(emptied), f"{report}/rows", batch_id)
     spark = lines.sparkSession
     written = spark.read.schema(SCHEMA).parquet(f"{report}/rows/batch={batch_id}").filter("line_no >= 0")
-    # Ranges of lines become part files in order, so a block of any length is written by many tasks.
+    # Ranges of lines become part files in order, so a block of any length is written by many tasks. A backlog
+    # has thousands of small blocks, each a folder; a fixed number of ranges keeps them from being written one by one.
     order = ["batch_start_ms", "line_no"]
-    text = written.repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("batch_start_ms").alias("batch"), "line")
+    text = written.repartitionByRange(spark.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order).select(F.col("batch_start_ms").alias("batch"), "line")
     text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(f"{report}/text")
     if console:
         for r in written.orderBy(*order).select("line").toLocalIterator():
