@@ -50,6 +50,9 @@ PAGE_SNAPSHOTS = _struct(
     ("http_status", I), ("html", S), ("error", S),
 )
 LABELLED_POSTS = _struct(("item_id", S), ("sentiment", S), ("sentiment_source", S), ("sentiment_text", S))
+LABELLED_ENTRIES = _struct(
+    ("label_id", L), ("feed_url", S), ("uri", S), ("language", S), ("text", S), ("sentiment", I), ("published_ms", L), ("labelled_ms", L),
+)
 DOCUMENTS = _struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 LABELS = _struct(("doc_id", L), ("quality", I), ("toxic", I))
 CONVERSATIONS = _struct(("conv_id", L), ("turn", L), ("role", S), ("text", S))
@@ -61,6 +64,7 @@ SCHEMAS = {
     "feed_polls": FEED_POLLS,
     "page_snapshots": PAGE_SNAPSHOTS,
     "labelled_posts": LABELLED_POSTS,
+    "labelled_entries": LABELLED_ENTRIES,
     "documents": DOCUMENTS,
     "labels": LABELS,
     "conversations": CONVERSATIONS,
