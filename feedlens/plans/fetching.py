@@ -21,8 +21,7 @@ from feedlens.session import new_work_dir
 from feedlens.sources import fetch as ft
 from feedlens.sources import pages as pg
 from feedlens.sources.tables import FEED_POLLS, PAGE_SNAPSHOTS, read_table
-
-TICK_MS = 60_000
+from feedlens.sources.ticks import TICK_MS, read_ticks
 
 
 def _written(df: DataFrame, path: str, schema) -> DataFrame:
@@ -103,19 +102,17 @@ def schedule_feed_polls(spark: SparkSession, sources: DataFrame, table: str, che
                         every: str = "60 seconds", transport=None) -> StreamingQuery:
     """Poll the feeds that are due on every tick of a processing-time trigger, appending poll rows.
 
-    A source is due when a poll was planned since the tick before, however late
-    this tick comes. At the first tick after a start every source is due.
+    A source is due when a poll was planned since the last finished tick, however late this
+    one comes. The position is kept in the checkpoint, so a restart continues the schedule.
     """
-    previous = 0
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
-    def on_tick(df: DataFrame, batch_id: int) -> None:
-        nonlocal previous
-        now = int(time.time() * 1000)
-        poll_feeds(spark, sources, f"{table}/batch={batch_id}", transport, due_at_ms=now, since_ms=previous)
-        previous = now
+    def on_ticks(ticks: DataFrame, batch_id: int) -> None:
+        first, last = ticks.agg(F.min("tick_ms"), F.max("tick_ms")).first()
+        if first is not None:
+            poll_feeds(spark, sources, f"{table}/batch={batch_id}", transport, due_at_ms=last, since_ms=first - TICK_MS)
 
-    return (ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", checkpoint)
+    start_ms = (int(time.time() * 1000) // TICK_MS - 1) * TICK_MS
+    return (read_ticks(spark, start_ms).writeStream.foreachBatch(on_ticks).option("checkpointLocation", checkpoint)
             .trigger(processingTime=every).start())
 
 

@@ -71,3 +71,16 @@ def test_crawl_one_hop(spark, tmp_path):
     ]
     crawl = {r.crawl_id for r in rows if r.site_url == "http://s.example/home"}
     assert len(crawl) == 1
+
+
+def test_scheduled_polls_run_on_the_stored_ticks(spark, tmp_path):
+    # A made-up feed endpoint for the test.
+    sources = spark.createDataFrame([(1, "http://f.example/s?q=", "cats", [], None, None, 60)], FEED_SOURCES)
+    transport = _transport({"http://f.example/s?q=cats": (200, "<rss version='2.0'><channel/></rss>")})
+    query = fetching.schedule_feed_polls(spark, sources, str(tmp_path / "polls"), str(tmp_path / "state"), "1 second", transport)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(str(tmp_path / "polls")).collect()
+    assert rows and all(r.http_status == 200 for r in rows)
