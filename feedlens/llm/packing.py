@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.slices import slices
 from feedlens.session import work_root
+from feedlens.sources.slices import slices
 
 WINDOW = 2048
 END_ID = 1

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected
-from feedlens.llm.slices import slices
 from feedlens.session import new_work_dir, work_root
+from feedlens.sources.slices import slices
 
 SHINGLE = 4
 RADIUS = 4

@@ -35,9 +35,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.sampling import TEXT_ID, distinct_texts
-from feedlens.llm.slices import slices
 from feedlens.llm.words import let, words
 from feedlens.session import work_root
+from feedlens.sources.slices import slices
 
 SAMPLE = 4000
 LEXICON = 5000

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens.functions.dates import epoch_ms
 from feedlens.functions.feedxml import read_feed
+from feedlens.sources.slices import slices
 from feedlens.sources.tables import CONTENT, LINK, PERSON
 
 S = T.StringType()
@@ -41,7 +42,7 @@ _ARROW_SCHEMA = to_arrow_schema(PARSED_POLL)
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for r in batch.to_pylist():
             doc = read_feed(r["body"], r["error"])

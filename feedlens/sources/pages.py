@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens.functions.htmldoc import read_page
+from feedlens.sources.slices import slices
 
 S = T.StringType()
 ANCHOR = T.StructType([T.StructField("href", S), T.StructField("text", S)])
@@ -23,7 +24,7 @@ _ARROW = to_arrow_schema(READ)
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for r in batch.to_pylist():
             page = read_page(r["html"])
@@ -52,7 +53,7 @@ def with_content(snapshots: DataFrame) -> DataFrame:
     arrow = to_arrow_schema(T.StructType(READ.fields[1:]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             html = batch.column(batch.schema.get_field_index("html")).to_pylist()
             read = pa.RecordBatch.from_pylist([read_page(h) for h in html], schema=arrow)
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedlens.plans import feeds as plans
@@ -126,3 +127,11 @@ def test_ingest_writes_entry_schema(spark, mid_dir):
     assert entries.filter(F.col("links").isNull() | F.col("authors").isNull()).count() == 0
     health = plans.feed_poll_health(spark, mid_dir).agg(F.sum("entries")).first()[0]
     assert health == entries.count()
+
+
+def test_documents_are_parsed_a_few_at_a_time():
+    """However many documents a batch holds, a worker has few of them as Python objects."""
+    rows = [{"poll_id": i, "feed_url": "http://f.example/feed", "polled_ms": i, "http_status": 200, "body": RSS2, "error": None} for i in range(300)]
+    found = list(fd._read_batches(iter([pa.RecordBatch.from_pylist(rows)])))
+    assert max(b.num_rows for b in found) <= 128
+    assert [i for b in found for i in b.column("poll_id").to_pylist()] == list(range(300))
