@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import text as tx
 from feedlens.ml import sentiment as ml
-from feedlens.plans.sentiment import entry_texts, scored_new_entries, sentiment_tune, split_words, vocabulary
+from feedlens.plans.sentiment import entry_texts, scored_new_entries, sentiment_tune, term_uses, vocabulary
 from feedlens.plans.text import normalize_sql
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
@@ -26,8 +26,7 @@ def feed_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     term, so the pushes of a feed's day add up to its log-odds.
     """
     terms = ml.term_pushes(spark, ml.saved_model(spark, data_dir))
-    entries = scored_new_entries(spark, data_dir).select("feed_url", _day(F.col("polled_ms")), "poll_id", "position", F.explode(split_words(F.col("text"))).alias("term"))
-    counts = entries.groupBy("feed_url", "day_ms", "poll_id", "position", "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = scored_new_entries(spark, data_dir).select("feed_url", _day(F.col("polled_ms")), F.inline(term_uses(F.col("text"))))
     # At most VOCAB_SIZE terms, so the broadcast is bounded.
     return counts.join(F.broadcast(terms), "term").groupBy("feed_url", "day_ms", "term").agg(
         F.count(F.lit(1)).alias("entries"), F.sum("n").alias("occurrences"), F.sum(F.col("n") * F.col("push")).alias("push")

@@ -158,3 +158,10 @@ def test_entry_sentiment_scores_each_newest_version_once(spark, small_dir):
     texts = upsert.select("feed_url", "uri", tx.normalize(F.col("description_value")).alias("text"))
     want = ml.score(ml.saved_model(spark, small_dir), texts).select("feed_url", "uri", "text", "prediction").collect()
     assert sorted((r.feed_url, r.uri, r.text, r.prediction) for r in got) == sorted(tuple(r) for r in want)
+
+
+def test_terms_are_counted_within_their_text(spark):
+    rows = spark.createDataFrame([(1, "b a b A"), (2, ""), (3, None), (4, " q  q")], "id long, text string")
+    uses = rows.select("id", F.inline(plans.term_uses(F.col("text"))))
+    assert sorted(rows_of(uses)) == [(1, "a", 2), (1, "b", 2), (2, "", 1), (4, "", 2), (4, "q", 2)]
+    assert "Aggregate" not in uses._jdf.queryExecution().sparkPlan().toString()
