@@ -72,13 +72,14 @@ def periods(snaps: DataFrame) -> DataFrame:
     """
     ids = baseline_ids(snaps)
     width = F.greatest(F.col("ttl_ms"), F.lit(1))
-    bases = snaps.join(ids, "snap_id").select(
+    # Both joins carry texts, which must not be collected for a broadcast.
+    bases = snaps.hint("merge").join(ids, "snap_id").select(
         *KEYS, F.col("snap_id").alias("baseline_snap_id"), F.col("polled_ms").alias("baseline_ms"),
         F.col("text").alias("baseline_text"), F.col("ttl_ms").alias("b_ttl"), "is_first",
         F.explode(F.array(_bucket(F.col("polled_ms"), width), _bucket(F.col("polled_ms"), width) + 1)).alias("bucket"),
     )
     rows = snaps.withColumn("bucket", _bucket(F.col("polled_ms"), width))
-    joined = rows.join(bases, [*KEYS, "bucket"]).filter(
+    joined = rows.hint("merge").join(bases, [*KEYS, "bucket"]).filter(
         (F.col("polled_ms") >= F.col("baseline_ms")) & (F.col("polled_ms") <= F.col("baseline_ms") + F.col("b_ttl"))
     )
     return joined.select(

@@ -55,12 +55,13 @@ def one_hop(snapshots: DataFrame, links: DataFrame) -> DataFrame:
         "crawl_id", F.col("url").alias("target_url"), F.col("snap_id"), "polled_ms", "html"
     )
     targets = followed_targets(links)
-    children = targets.join(fetched, ["crawl_id", "target_url"]).select(
+    # Joins that carry HTML sort it; a broadcast would collect it on the driver.
+    children = targets.join(fetched.hint("merge"), ["crawl_id", "target_url"]).select(
         "crawl_id", F.col("target_url").alias("url"), "site_url", "snap_id", "polled_ms", "html", F.lit(1).alias("depth")
     )
     both = roots.unionByName(children)
     # A URL fetched twice in one crawl keeps its earliest snapshot.
     first = both.groupBy("crawl_id", "url").agg(F.min(F.struct("depth", "snap_id")).alias("k"))
-    return both.join(
+    return both.hint("merge").join(
         first.select("crawl_id", "url", F.col("k.snap_id").alias("snap_id")), ["crawl_id", "url", "snap_id"]
     ).select("crawl_id", "url", "site_url", "snap_id", "polled_ms", F.col("depth").cast("int").alias("depth"), "html")

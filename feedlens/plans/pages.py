@@ -100,7 +100,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed again for every branch of the plan.
     """
     snaps, read = _read(spark, data_dir)
-    texts = snaps.filter(F.col("html").isNotNull()).join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
+    # Cached and parsed texts look smaller to the planner than they are, so texts are joined by sorting: a broadcast
+    # would collect them on the driver.
+    texts = snaps.filter(F.col("html").isNotNull()).hint("merge").join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id")
     return texts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -109,8 +111,8 @@ def page_change_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _texts(spark, data_dir)
     rows = t.select("site_url", "url", F.col("polled_ms").alias("t"), F.col("snap_id").alias("sid"))
     pairs = previous(rows, ["site_url", "url"]).filter(F.col("prev").isNotNull())
-    pairs = pairs.join(t.select(F.col("snap_id").alias("sid"), "text"), "sid").join(
-        t.select(F.col("snap_id").alias("prev"), F.col("text").alias("prev_text")), "prev"
+    pairs = pairs.join(t.select(F.col("snap_id").alias("sid"), "text").hint("merge"), "sid").join(
+        t.select(F.col("snap_id").alias("prev"), F.col("text").alias("prev_text")).hint("merge"), "prev"
     )
     d = with_edit_distance(pairs, "prev_text", "text", "distance")
     return d.select(
@@ -195,7 +197,7 @@ def watched_changes(snaps: DataFrame, sites: DataFrame) -> DataFrame:
     # adaptive execution, which broadcasts it only when its measured size is small.
     cand = cand.join(site_settings(sites), "site_url")
     cand = cand.filter((F.col("depth") == 0) | (F.col("max_depth") >= 1))
-    texts = cand.join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").persist(StorageLevel.MEMORY_AND_DISK)
+    texts = cand.hint("merge").join(read.select("snap_id", F.col("body_text").alias("text")), "snap_id").persist(StorageLevel.MEMORY_AND_DISK)
     a = bl.periods(texts.select("snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "text", "ttl_ms", "threshold"))
     return bl.changes(a).select("snap_id", "crawl_id", "site_url", "url", "polled_ms", "html", "reason")
 

@@ -212,3 +212,9 @@ def test_state_merge_any_batch_order_equals_whole_table(spark, mid_dir):
     got = rows_of(ps.current_pages(spark, f"{work}/state"))
     want = rows_of(plans.page_state_merge(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)
+
+
+def test_page_texts_are_not_collected_for_joins(spark, small_dir):
+    """Small as the table is here, texts are joined by sorting and not by a broadcast through the driver."""
+    plan = plans.page_change_ratio(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [sid#" in plan and "SortMergeJoin [prev#" in plan
