@@ -163,7 +163,7 @@ def tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """
     work_root(turns.sparkSession)
     every = openings(turns)
-    cells = min(MAX_CELLS, max(MIN_CELLS, 1 << (CELLS_PER_TURN * turns.count()).bit_length()))
+    cells = min(MAX_CELLS, max(MIN_CELLS, 1 << (CELLS_PER_TURN * every.count()).bit_length()))
     every = screened(every, cells).checkpoint()
     alone = every.filter(~F.col("shared"))
 
