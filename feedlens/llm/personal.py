@@ -4,11 +4,11 @@ Strict rules find what is certain: a format, and a checksum or value range where
 kind has one. For what they miss (a phone number without its country code, an
 address spelled with "at"), wide patterns propose candidate spans, which may overlap.
 Boosted trees judge each candidate by its format and its surroundings.
-They learn from a sample of about ``SAMPLE`` texts with candidates. Right ones are what the strict
-rules confirm, as it stands and rewritten into the looser forms; wrong ones are candidates that fail
-the check of their kind, such as a checksum or value range. Others are not known to be either and are
-left out. A threshold per kind keeps ``PRECISION`` of the selected ones right on the part of the
-sample that the trees have not seen.
+They learn from the candidates of all texts. Right ones are what the strict rules confirm, as it
+stands and rewritten into the looser forms; wrong ones are candidates that fail the check of their
+kind, such as a checksum or value range. Others are not known to be either and are left out. A
+threshold per kind keeps ``PRECISION`` of the selected ones right on the quarter of the candidates that
+the trees have not seen. Candidates with equal features are counted, so few rows are learned from.
 
 The trees are then turned into one column expression, so texts are searched, judged
 and redacted in place, in the JVM, without a shuffle.
@@ -31,7 +31,6 @@ from feedlens.llm.words import let
 from feedlens.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 5000
 PRECISION = 0.98
 TREES, DEPTH = 10, 3
 AROUND = 24
@@ -195,27 +194,25 @@ def _examples(texts: DataFrame, kind: str) -> DataFrame:
     return right.union(failed.select("text", "c", F.lit(0.0).alias("label"), test("c")))
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learns from a sample of the texts of ``docs``."""
+def fit(docs: DataFrame) -> Model:
+    """Learns from all texts of ``docs``."""
     work_root(docs.sparkSession)
     texts = docs.select("text").filter(F.col("text").rlike("[0-9]{2}|@"))
-    slots = 1 << 30
-    drawn = F.pmod(F.xxhash64("text"), F.lit(slots)) < round(slots * min(1.0, sample / max(1, texts.count())))
     rows = None
-    picked = texts.filter(drawn).checkpoint()
     for kind in KINDS:
         features = [f.alias(n) for f, n in zip(_features(F.col("text"), kind, F.col("c")), FEATURES)]
-        found = _examples(picked, kind).select(F.lit(kind).alias("kind"), "label", "test", *features)
+        found = _examples(texts, kind).select(F.lit(kind).alias("kind"), "label", "test", *features)
         rows = found if rows is None else rows.union(found)
+    rows = rows.groupBy("kind", "label", "test", *FEATURES).agg(F.count("*").cast("double").alias("n"))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).checkpoint()
     learn = rows.filter(~F.col("test"))
     if learn.select("label").distinct().count() < 2:
         return Model([], {})
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(learn)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7, weightCol="n").fit(learn)
     trees = [(float(w), _nodes(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)]
     model = Model(trees, {})
     margin = F.round(model.margin([F.col(n) for n in FEATURES]), 2)
-    tested = rows.filter("test").groupBy("kind", margin.alias("m")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    tested = rows.filter("test").groupBy("kind", margin.alias("m")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     for kind in KINDS:
         right = n = 0
         for r in tested.filter(F.col("kind") == kind).orderBy(F.desc("m")).collect():

@@ -115,6 +115,15 @@ def test_personal_data_in_loose_forms_is_found_where_it_is_common(spark):
     assert not any("2024-01-12" not in r["got"] for r in got if r["want"].startswith("order"))
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    # Numbers made up for the test. Texts without candidates teach nothing, however many there are.
+    rows = [(f"call +1 {200 + i}-{300 + i}-{4000 + i} now or {i}.999.1.{i}, {1000 + i} 2222 3333 {4000 + i}",) for i in range(60)]
+    few = spark.createDataFrame(rows, "text string")
+    many = few.union(spark.range(60_000).select(F.concat(F.lit("no "), F.col("id") + 10)))
+    want = personal.fit(few)
+    assert want.least and personal.fit(many).least == want.least
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     v = np.round(rng.normal(size=(300, 8)) * 20).astype(int)
