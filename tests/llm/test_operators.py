@@ -241,6 +241,15 @@ def test_likelihood_of_new_texts_beats_word_frequencies_and_depends_on_word_orde
     assert all(found[i]["score"] > found[i + 1000]["score"] for i in new)
 
 
+def test_likelihood_mix_learns_from_every_training_text(spark):
+    """Made-up texts: each bit of them is seen by the mix, copies included."""
+    rows = [(f"w{i % 50} w{i % 7} w{i % 3}",) for i in range(3000)]
+    texts = spark.createDataFrame(rows, "text string").repartition(4)
+    uses = Counter(w for t, in rows for w in likelihood.tokens(t))
+    run, _ = likelihood.fit(spark.createDataFrame([], "word string, n long"), texts, vocabulary := likelihood.Vocabulary(uses, 0))
+    assert run.seen == sum(n * run.code.length[vocabulary.number[w]] for w, n in uses.items())
+
+
 def test_mixing_stands_columns_of_any_name(docs):
     names = ["share", "cut", "passes", "s", "p", "left", "part", "size", "before", "rest"]
     clashing = docs.select("doc_id", "text", "source", *(F.lit("clash").alias(n) for n in names))
