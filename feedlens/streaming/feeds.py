@@ -80,6 +80,11 @@ def with_judged_polls(source: DataFrame) -> DataFrame:
     return source.select(entry.alias("entry"), none(polls, poll).alias("poll")).union(polls.select(none(source, entry), poll))
 
 
+def by_poll(rows: DataFrame) -> DataFrame:
+    """The rows of ``with_judged_polls`` dealt out by poll, a small unit, whatever files they came in."""
+    return rows.repartition(F.coalesce("poll.poll_id", "entry.poll_id"))
+
+
 def standing(entries: DataFrame, raised: DataFrame, date: str = "entry_date_ms") -> DataFrame:
     """The entries that passed and that no poll raised later has withdrawn."""
     highest = raised.groupBy("poll_id").agg(F.max("mark_before_ms").alias("_mark"))
@@ -116,7 +121,8 @@ def run_entry_stream(
     """
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        # Kept as they were read, the entries of a large file would be one part, read whole by one task in each step.
+        df = by_poll(df).persist()
         try:
             polls = df.filter("poll IS NOT NULL").select("poll.*")
             if polls.isEmpty():

@@ -14,6 +14,7 @@ from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
+from feedlens.streaming.feeds import by_poll
 from feedlens.streaming.reports import report_rows
 
 
@@ -197,3 +198,15 @@ def test_watch_stream_over_many_batches_equals_batch(spark, mid_dir):
         assert [block[i] for i in range(len(block))] == want
     want = rows_of(page_plans.watch_sites_batch(spark, mid_dir))
     assert len(got) == len(want) and same_rows(got, want)
+
+
+def test_entries_of_one_file_are_dealt_out_by_poll(spark):
+    rows = spark.range(400, numPartitions=1).select(F.col("id") % 40, F.col("id")).toDF("poll_id", "position")
+    entry, none = F.struct("poll_id", "position"), F.lit(None).cast("struct<poll_id: long>")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        dealt = by_poll(rows.select(entry.alias("entry"), none.alias("poll"))).select("entry.poll_id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len({r.part for r in dealt}) > 1
+    assert len({(r.poll_id, r.part) for r in dealt}) == 40
