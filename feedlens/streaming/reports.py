@@ -13,6 +13,10 @@ withdrawn leaves a row without a line there, and its text stays as it was printe
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,17 @@ def touched_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return near.withColumn("batch_start_ms", batch_start()).join(touched, "batch_start_ms", "left_semi")
 
 
+def packed_lines(lines: DataFrame) -> DataFrame:
+    """The ``line`` column in order, many lines to a row and compressed: the console's process receives every line."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield pa.RecordBatch.from_pydict({"lines": [zlib.compress("\n".join(map(str, b.column(0).to_pylist())).encode())]})
+
+    return lines.select("line").mapInArrow(pack, "lines binary")
+
+
 def write_blocks(lines: DataFrame, touched: DataFrame, report: str, batch_id: int, console: bool) -> None:
     """Write the blocks ``lines`` (``batch_start_ms``, ``line_no``, ``line``) of the ``touched`` batches."""
     emptied = touched.join(lines.select("batch_start_ms").distinct(), "batch_start_ms", "left_anti").select(
@@ -45,8 +60,8 @@ def write_blocks(lines: DataFrame, touched: DataFrame, report: str, batch_id: in
     text = written.repartitionByRange(spark.sparkContext.defaultParallelism, *order).sortWithinPartitions(*order).select(F.col("batch_start_ms").alias("batch"), "line")
     text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").text(f"{report}/text")
     if console:
-        for r in written.orderBy(*order).select("line").toLocalIterator():
-            print(r.line)
+        for chunk in packed_lines(written.orderBy(*order)).toLocalIterator():
+            print(zlib.decompress(chunk.lines).decode())
 
 
 def report_rows(spark: SparkSession, report: str) -> DataFrame:

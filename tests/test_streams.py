@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import zlib
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -15,7 +16,7 @@ from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
 from feedlens.streaming.feeds import by_poll
-from feedlens.streaming.reports import report_rows
+from feedlens.streaming.reports import packed_lines, report_rows
 
 
 def _keys(df):
@@ -210,3 +211,11 @@ def test_entries_of_one_file_are_dealt_out_by_poll(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len({r.part for r in dealt}) > 1
     assert len({(r.poll_id, r.part) for r in dealt}) == 40
+
+
+def test_console_lines_travel_compressed_and_in_order(spark):
+    lines = [f"[positive] words that many lines share {i}" for i in range(5000)] + [""]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string").orderBy("n")
+    packed = [r.lines for r in packed_lines(df).collect()]
+    assert "\n".join(zlib.decompress(p).decode() for p in packed).split("\n") == lines
+    assert sum(map(len, packed)) < sum(map(len, lines)) / 3
