@@ -35,6 +35,11 @@ def test_feature_jobs_match_sql(spark, name, sql, folder):
     assert same_rows(got, want)
 
 
+def test_training_texts_are_cleaned_once(spark, small_dir):
+    plan = ml.training_rows(spark, small_dir).select("text", "label")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_label_reading(spark):
     df = spark.createDataFrame([(" 1 ",), ("1.0",), ("2",), ("positive",), ("",), (None,), ("0",)], "s string")
     got = [r[0] for r in df.select(ml.read_label(F.col("s"))).collect()]

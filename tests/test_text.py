@@ -97,6 +97,12 @@ def test_cleaning_is_not_idempotent(spark):
     assert _one(spark, tx.normalize, once) == ""
 
 
+def test_tokens_are_the_words_of_the_cleaned_text(spark):
+    # Made-up posts for the test.
+    df = spark.createDataFrame([("Soooo GOOD, abc1def naïve words",), ("a 1 !",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(tx.normalize_tokens("s")).collect()] == [["so", "good", "words"], [], [], None]
+
+
 def test_normalize_has_no_python_node(spark, small_dir):
     df = plans.text_normalize(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
