@@ -37,7 +37,7 @@ def _stop_when_done(query) -> None:
     query.stop()
 
 
-def new_entries_table(spark: SparkSession, source: DataFrame, checkpoint: str, table: str, trigger=None):
+def new_entries_table(spark: SparkSession, source: DataFrame, checkpoint: str, table: str, trigger=None, least_parts: int = 1):
     """Append each batch's passing entries, with all entry columns, to ``table``.
 
     ``new_entries_in`` reads the table without the entries that late polls withdrew.
@@ -46,7 +46,7 @@ def new_entries_table(spark: SparkSession, source: DataFrame, checkpoint: str, t
     def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
         st.write_batch(new.select(*FEED_ITEMS.fieldNames()), table, batch_id)
 
-    return fs.run_entry_stream(spark, source, checkpoint, handle, trigger)
+    return fs.run_entry_stream(spark, source, checkpoint, handle, trigger, least_parts)
 
 
 def new_entries_in(spark: SparkSession, checkpoint: str, table: str) -> DataFrame:
@@ -58,11 +58,12 @@ def new_entries_in(spark: SparkSession, checkpoint: str, table: str) -> DataFram
 def new_entries_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new entries of every feed into an entries table; marks survive restarts."""
     work = new_work_dir(spark, "new_entries_to_table")
-    _stop_when_done(new_entries_table(spark, read_stream(spark, data_dir, "feed_items"), f"{work}/checkpoint", f"{work}/entries"))
+    source, parts = read_stream(spark, data_dir, "feed_items"), fs.parts_for(read_table(spark, data_dir, "feed_items").count())
+    _stop_when_done(new_entries_table(spark, source, f"{work}/checkpoint", f"{work}/entries", least_parts=parts))
     return new_entries_in(spark, f"{work}/checkpoint", f"{work}/entries")
 
 
-def scoring_stream(spark: SparkSession, source: DataFrame, model, out: str, trigger=None, console: bool = True):
+def scoring_stream(spark: SparkSession, source: DataFrame, model, out: str, trigger=None, console: bool = True, least_parts: int = 1):
     """Score each batch's new entries, append them, and write the report blocks they belong to.
 
     The model is loaded once, before the stream starts. A batch with no scored
@@ -73,8 +74,8 @@ def scoring_stream(spark: SparkSession, source: DataFrame, model, out: str, trig
     """
 
     def handle(new: DataFrame, raised: DataFrame | None, batch_id: int) -> None:
-        texts = new.filter(F.col("description.value").isNotNull()).select(
-            "poll_id", "position", "feed_url", "polled_ms", F.col("uri"), tx.normalize(F.col("description.value")).alias("text"), "entry_date_ms"
+        texts = new.filter(F.col("description").isNotNull()).select(
+            "poll_id", "position", "feed_url", "polled_ms", "uri", tx.normalize(F.col("description")).alias("text"), "entry_date_ms"
         )
         changes = ml.score(model, texts).select(*SCORED_COLUMNS, "uri", "entry_date_ms", F.lit(1).alias("change"))
         if raised is not None:
@@ -93,7 +94,11 @@ def scoring_stream(spark: SparkSession, source: DataFrame, model, out: str, trig
         finally:
             changes.unpersist()
 
-    return fs.run_entry_stream(spark, source, f"{out}/checkpoint", handle, trigger)
+    # Each batch is kept while it is judged and scored; contents, links and people take no part in that.
+    source = source.select(
+        "poll_id", "position", "feed_url", "polled_ms", "uri", F.col("description.value").alias("description"), "published_ms", "updated_ms"
+    )
+    return fs.run_entry_stream(spark, source, f"{out}/checkpoint", handle, trigger, least_parts)
 
 
 def scored_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -106,7 +111,8 @@ def _run_scoring(spark: SparkSession, data_dir: str, kind: str) -> str:
     work = new_work_dir(spark, kind)
     # An empty first partition lets readers of the scored table start before any batch is scored.
     st.write_batch(spark.createDataFrame([], SCORED_SCHEMA), f"{work}/scored", -1)
-    _stop_when_done(scoring_stream(spark, read_stream(spark, data_dir, "feed_items"), ml.saved_model(spark, data_dir), work))
+    source, parts = read_stream(spark, data_dir, "feed_items"), fs.parts_for(read_table(spark, data_dir, "feed_items").count())
+    _stop_when_done(scoring_stream(spark, source, ml.saved_model(spark, data_dir), work, least_parts=parts))
     return work
 
 
@@ -135,7 +141,9 @@ def score_documents(spark: SparkSession, polls: DataFrame, model, out: str, cons
     append(fd.parse_polls(polls), "parsed")
     parsed = spark.readStream.schema(fd.PARSED_POLL).parquet(f"{out}/parsed")
     append(fd.rejects(parsed), "rejects")
-    _stop_when_done(scoring_stream(spark, fd.typed_entries(parsed).select(*FEED_ITEMS.fieldNames()), model, out, console=console))
+    listed = spark.read.schema(fd.PARSED_POLL).parquet(f"{out}/parsed").agg(F.sum(F.size("entries.uri"))).first()[0]
+    entries = fd.typed_entries(parsed).select(*FEED_ITEMS.fieldNames())
+    _stop_when_done(scoring_stream(spark, entries, model, out, console=console, least_parts=fs.parts_for(listed or 0)))
 
 
 def score_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +207,8 @@ def feed_stream_resume(spark: SparkSession, data_dir: str, restart: int | None =
 
     def run(kind: str) -> DataFrame:
         source, checkpoint, table = read_stream(spark, f"{work}/{kind}", "feed_items"), f"{work}/{kind}_state", f"{work}/{kind}_out"
-        _stop_when_done(new_entries_table(spark, source, checkpoint, table))
+        parts = fs.parts_for(read_table(spark, f"{work}/{kind}", "feed_items").count())
+        _stop_when_done(new_entries_table(spark, source, checkpoint, table, least_parts=parts))
         return new_entries_in(spark, checkpoint, table)
 
     run("resumed")

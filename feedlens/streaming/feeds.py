@@ -32,6 +32,7 @@ from feedlens.streaming import batches as st
 
 JUDGED_SCHEMA = "poll_id long, known boolean, mark_was_ms long, mark_before_ms long"
 RAISED_SCHEMA = "poll_id long, mark_was_ms long, mark_before_ms long"
+ENTRIES_PER_PART = 50_000
 
 
 class FeedMarks(StatefulProcessor):
@@ -80,9 +81,15 @@ def with_judged_polls(source: DataFrame) -> DataFrame:
     return source.select(entry.alias("entry"), none(polls, poll).alias("poll")).union(polls.select(none(source, entry), poll))
 
 
-def by_poll(rows: DataFrame) -> DataFrame:
+def parts_for(entries: int) -> int:
+    """How many parts a backlog of that many entries is kept in, so that a part does not grow with the backlog."""
+    return max(1, -(-entries // ENTRIES_PER_PART))
+
+
+def by_poll(rows: DataFrame, least_parts: int = 1) -> DataFrame:
     """The rows of ``with_judged_polls`` dealt out by poll, a small unit, whatever files they came in."""
-    return rows.repartition(F.coalesce("poll.poll_id", "entry.poll_id"))
+    parts = max(least_parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(parts, F.coalesce("poll.poll_id", "entry.poll_id"))
 
 
 def standing(entries: DataFrame, raised: DataFrame, date: str = "entry_date_ms") -> DataFrame:
@@ -110,6 +117,7 @@ def run_entry_stream(
     checkpoint: str,
     handle: Callable[[DataFrame, DataFrame | None, int], None],
     trigger: dict | None = None,
+    least_parts: int = 1,
 ) -> StreamingQuery:
     """Start the entry stream; ``handle(new_entries, raised, batch_id)`` receives each batch's passing entries.
 
@@ -117,12 +125,13 @@ def run_entry_stream(
     and ``mark_before_ms``. ``raised`` holds the known polls whose mark the batch
     raised, or is None when there are none, as in any batch in time order.
     ``trigger`` defaults to ``{"availableNow": True}``; a service would pass
-    ``{"processingTime": "60 seconds"}``.
+    ``{"processingTime": "60 seconds"}``. A batch is kept in as many parts as a shuffle has, or in
+    ``least_parts`` (see ``parts_for``) if these are more, as for a large backlog.
     """
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         # Kept as they were read, the entries of a large file would be one part, read whole by one task in each step.
-        df = by_poll(df).persist()
+        df = by_poll(df, least_parts).persist()
         try:
             polls = df.filter("poll IS NOT NULL").select("poll.*")
             if polls.isEmpty():

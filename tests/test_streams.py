@@ -15,7 +15,7 @@ from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
-from feedlens.streaming.feeds import by_poll
+from feedlens.streaming.feeds import by_poll, parts_for
 from feedlens.streaming.reports import packed_lines, report_rows
 
 
@@ -219,3 +219,12 @@ def test_console_lines_travel_compressed_and_in_order(spark):
     packed = [r.lines for r in packed_lines(df).collect()]
     assert "\n".join(zlib.decompress(p).decode() for p in packed).split("\n") == lines
     assert sum(map(len, packed)) < sum(map(len, lines)) / 3
+
+
+def test_parts_of_a_backlog_do_not_grow_with_it(spark):
+    rows = spark.range(1000).select(F.struct(F.col("id").alias("poll_id")).alias("entry"), F.lit(None).cast("struct<poll_id: long>").alias("poll"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert by_poll(rows, parts_for(1000)).rdd.getNumPartitions() <= usual
+    for entries in (1_000_000, 20_000_000):
+        parts = by_poll(rows, parts_for(entries)).rdd.getNumPartitions()
+        assert parts > usual and entries / parts <= 50_000
