@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 BUCKET_MS = 3_600_000
 
 
-def distinct_entries(items: DataFrame) -> DataFrame:
+def distinct_entries(items: DataFrame, placed: bool = False) -> DataFrame:
     """Rows equal in (poll_id, position) are copies of one entry listing: keep one.
 
     Rows are placed by ``poll_id`` (one feed document, a small unit, never a hot
     key). That one shuffle serves the deduplication, the per-poll aggregation of
     the mark rule and the join of entries with their poll's mark, none of which
-    then moves the entry rows again.
+    then moves the entry rows again. Rows that lie by ``poll_id`` already (``placed``) stay where they are.
     """
-    return items.repartition("poll_id").dropDuplicates(["poll_id", "position"])
+    return (items if placed else items.repartition("poll_id")).dropDuplicates(["poll_id", "position"])
 
 
 def entry_date(published_ms: Column | str = "published_ms", updated_ms: Column | str = "updated_ms",

@@ -87,9 +87,17 @@ def parts_for(entries: int) -> int:
 
 
 def by_poll(rows: DataFrame, least_parts: int = 1) -> DataFrame:
-    """The rows of ``with_judged_polls`` dealt out by poll, a small unit, whatever files they came in."""
+    """The rows of ``with_judged_polls`` with their ``poll_id``, dealt out by it, a small unit, whatever files they came in."""
     parts = max(least_parts, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(parts, F.coalesce("poll.poll_id", "entry.poll_id"))
+    return rows.withColumn("poll_id", F.coalesce("poll.poll_id", "entry.poll_id")).repartition(parts, "poll_id")
+
+
+def new_entries_of(batch: DataFrame) -> DataFrame:
+    """The passing entries of a batch laid out ``by_poll``; as judged polls lie beside their entries, no row moves."""
+    entry = [f"entry.{c}" for c in batch.select("entry.*").columns if c != "poll_id"]
+    listed = batch.filter("entry IS NOT NULL").select("poll_id", *entry)
+    judged = batch.filter("poll IS NOT NULL AND NOT poll.known").select("poll_id", "poll.mark_before_ms")
+    return mk.with_dates(mk.distinct_entries(listed, placed=True)).join(judged, "poll_id").filter(mk.passes())
 
 
 def standing(entries: DataFrame, raised: DataFrame, date: str = "entry_date_ms") -> DataFrame:
@@ -140,9 +148,7 @@ def run_entry_stream(
             late = not raised.isEmpty()
             if late:
                 st.write_batch(raised, f"{checkpoint}/raised", batch_id)
-            entries = mk.with_dates(mk.distinct_entries(df.filter("entry IS NOT NULL").select("entry.*")))
-            new = entries.join(polls.filter("NOT known").select("poll_id", "mark_before_ms"), "poll_id")
-            handle(new.filter(mk.passes()), raised if late else None, batch_id)
+            handle(new_entries_of(df), raised if late else None, batch_id)
         finally:
             df.unpersist()
 

@@ -15,7 +15,7 @@ from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
-from feedlens.streaming.feeds import by_poll, parts_for
+from feedlens.streaming.feeds import by_poll, new_entries_of, parts_for
 from feedlens.streaming.reports import packed_lines, report_rows
 
 
@@ -213,6 +213,20 @@ def test_entries_of_one_file_are_dealt_out_by_poll(spark):
     assert len({(r.poll_id, r.part) for r in dealt}) == 40
 
 
+def test_a_batch_is_judged_where_it_lies(spark):
+    # Entries and judgements made up for the test: poll 2 lists a place twice and one without a number, poll 3 was judged before.
+    schema = "entry struct<poll_id: long, position: int, polled_ms: long, published_ms: long, updated_ms: long>, poll struct<poll_id: long, known: boolean, mark_before_ms: long>"
+    listed = [(1, 0, 50, 10, None), (2, 0, 60, 70, 5), (2, 0, 60, 70, 5), (2, None, 60, 80, 5), (2, 1, 60, 20, 5), (3, 0, 70, 90, 90), (4, 0, 80, 90, 90)]
+    judged = [(1, False, None), (2, False, 60), (3, True, 10)]
+    rows = spark.createDataFrame([(e, None) for e in listed] + [(None, p) for p in judged], schema)
+    batch = by_poll(rows, 20).persist()
+    new = new_entries_of(batch)
+    places = lambda df: {(r.poll_id, r.part) for r in df.select("poll_id", F.spark_partition_id().alias("part")).collect()}
+    assert sorted((r.poll_id, str(r.position), r.entry_date_ms) for r in new.collect()) == [(1, "0", 50), (2, "0", 70), (2, "None", 80)]
+    assert places(new) <= places(batch)
+    batch.unpersist()
+
+
 def test_console_lines_travel_compressed_and_in_order(spark):
     lines = [f"[positive] words that many lines share {i}" for i in range(5000)] + [""]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string").orderBy("n")
