@@ -38,7 +38,8 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All completed partitions under ``path`` with their ``batch`` id; empty when there are none."""
     ids = written_batches(spark, path)
     if not ids:
-        return spark.createDataFrame([], f"{schema}, batch long")
+        # The limit tells the optimizer that there are no rows, so a join with them moves nothing.
+        return spark.createDataFrame([], f"{schema}, batch long").limit(0)
     return spark.read.schema(f"{schema}, batch long").option("basePath", path).parquet(*[f"{path}/batch={i}" for i in ids])
 
 

@@ -15,7 +15,7 @@ from feedlens.plans import entries as entry_plans
 from feedlens.plans import reports, streams
 from feedlens.plans import sentiment as sentiment_plans
 from feedlens.sources.tables import FEED_ITEMS, read_stream, read_table
-from feedlens.streaming.feeds import by_poll, new_entries_of, parts_for
+from feedlens.streaming.feeds import by_poll, new_entries_of, parts_for, raised_polls, standing
 from feedlens.streaming.reports import packed_lines, report_rows
 
 
@@ -227,6 +227,14 @@ def test_a_batch_is_judged_where_it_lies(spark):
     batch.unpersist()
 
 
+def test_entries_stay_in_place_when_no_poll_was_raised(spark, tmp_path):
+    entries = spark.range(20).select(F.col("id").alias("poll_id"), F.col("id").alias("entry_date_ms"))
+    kept = standing(entries, raised_polls(spark, str(tmp_path)))
+    assert sorted(map(tuple, kept.collect())) == [(i, i) for i in range(20)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_console_lines_travel_compressed_and_in_order(spark):
     lines = [f"[positive] words that many lines share {i}" for i in range(5000)] + [""]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string").orderBy("n")
