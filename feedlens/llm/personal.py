op4_personal_data: search texts for IP and card numbers only if they can hold one

Symptom: op4_personal_data spent most of its CPU time on patterns for IP addresses and card numbers in texts that hold neither.
Evidence: These two slow patterns ran twice over every text that has a dot, or over every text at all. Timed alone, they took most of the time of the whole search.
Fix: A text is first tested for a short part that any match must hold. The filter before learning looks for "@" and for digits separately, which is quicker than one pattern with a choice.
Effect: at 0.6 GB of input CPU 751 -> 580 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.82 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5389 -> 3086 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 48.20 -> 48.20 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 406 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -49,8 +49,8 @@ WIDE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20./-]?[0-9]{2,6}){2,4}(?![0-9])",
     "phone": r"(?<![0-9])(?<![0-9]\.)\(?[0-9]{1,4}\)?(?:[\x20./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?!\.?[0-9])",
 }
-#: What a text must hold for a kind to be searched at all.
-NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: What a text must hold for a kind to be searched at all: a part of any match of its strict format that is quick to look for.
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": "+"}
 #: Digit groups that have the length of a phone number but are dates, rows of years or IP addresses.
 NO_PHONE = (
     r"(?<![0-9])(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2})(?![0-9])"
@@ -123,7 +123,8 @@ def _forms(kind: str, found: Column) -> list[Column]:
 def certain(text: Column, kind: str) -> Column:
     """The spans of a kind that its strict rule confirms, in order."""
     spans = F.filter(_located(text, STRICT[kind]), lambda s: _is_sound(kind, s["found"]))
-    return F.when(F.contains(text, F.lit(NEEDS[kind])), spans).otherwise(F.array().cast(_SPANS))
+    likely = text.rlike(NEEDS[kind]) if kind in ("ip", "card") else F.contains(text, F.lit(NEEDS[kind]))
+    return F.when(likely, spans).otherwise(F.array().cast(_SPANS))
 
 
 def _overlaps(spans: Column, c: Column) -> Column:
@@ -197,7 +198,7 @@ def _examples(texts: DataFrame, kind: str) -> DataFrame:
 def fit(docs: DataFrame) -> Model:
     """Learns from all texts of ``docs``."""
     work_root(docs.sparkSession)
-    texts = docs.select("text").filter(F.col("text").rlike("[0-9]{2}|@"))
+    texts = docs.select("text").filter(F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]{2}"))
     rows = None
     for kind in KINDS:
         features = [f.alias(n) for f, n in zip(_features(F.col("text"), kind, F.col("c")), FEATURES)]

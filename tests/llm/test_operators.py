@@ -96,6 +96,14 @@ def test_personal_data_spans_and_redaction(spark):
     assert all(r["s"] == [] and r["r"] == r["text"] for r in rows[1:])
 
 
+def test_only_texts_that_can_hold_a_number_are_searched_for_it():
+    # Addresses and numbers made up for the test.
+    held = {"ip": ["1.2.3.4", "x010.0.0.1.", "1.22.333.4444.5"], "card": ["4111 1111-1111 1", "a4111111111111111111111", "1 2 3 4 5 6 7 8 9 0 1 2 3"]}
+    for kind, texts in held.items():
+        assert all(re.search(personal.STRICT[kind], t) and re.search(personal.NEEDS[kind], t) for t in texts)
+        assert not re.search(personal.NEEDS[kind], "In 2024 it took 3.5 hours, 12 of 1,000 people and 555-0199 calls.")
+
+
 def test_personal_data_in_loose_forms_is_found_where_it_is_common(spark):
     # Addresses and numbers made up for the test.
     rng = np.random.default_rng(2)
